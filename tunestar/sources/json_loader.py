@@ -32,29 +32,26 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def _typed_field(obj: Column, name: str, dtype: T.DataType, width: int | None):
-    """(value, reason) for one key of a parsed object."""
-    field = F.variant_get(obj, f"$.{name}", "variant")
-    kind = F.schema_of_variant(field)
-    absent = field.isNull() | (kind == "VOID")
+def _typed_field(name: str, dtype: T.DataType, width: int | None):
+    """(value, reason) of one column from its extracted ``_k_`` kind and
+    ``_x_`` value (text for text columns, a wide decimal for numbers)."""
+    kind, x = F.col(f"_k_{name}"), F.col(f"_x_{name}")
+    absent = kind.isNull() | (kind == "VOID")
     if isinstance(dtype, T.StringType):
-        value = F.variant_get(field, "$", "string")
-        reason = F.when(~absent & (F.char_length(value) > width), F.lit(f"{name}: longer than {width} characters"))
-        return F.when(~absent, value), reason
-    number = F.try_variant_get(field, "$", _WIDE_DECIMAL)
+        reason = F.when(~absent & (F.char_length(x) > width), F.lit(f"{name}: longer than {width} characters"))
+        return F.when(~absent, x), reason
     wrong_kind = ~absent & ~_is_number(kind)
     if isinstance(dtype, (T.ShortType, T.IntegerType, T.LongType)):
-        fraction = number != F.floor(number)
-        fits = number.try_cast(dtype).isNotNull()
+        fitted = x.try_cast(dtype)
         reason = (
             F.when(wrong_kind, F.lit(f"{name}: not a number"))
-            .when(~absent & number.isNull(), F.lit(f"{name}: out of range"))
-            .when(~absent & fraction, F.lit(f"{name}: fraction in an integer column"))
-            .when(~absent & ~fits, F.lit(f"{name}: outside {dtype.simpleString()}"))
+            .when(~absent & x.isNull(), F.lit(f"{name}: out of range"))
+            .when(~absent & (x != F.floor(x)), F.lit(f"{name}: fraction in an integer column"))
+            .when(~absent & fitted.isNull(), F.lit(f"{name}: outside {dtype.simpleString()}"))
         )
-        return F.when(~absent & ~wrong_kind, number.try_cast(dtype)), reason
+        return F.when(~absent & ~wrong_kind, fitted), reason
     if isinstance(dtype, T.DecimalType):
-        fitted = number.try_cast(dtype)
+        fitted = x.try_cast(dtype)
         reason = (
             F.when(wrong_kind, F.lit(f"{name}: not a number"))
             .when(~absent & fitted.isNull(), F.lit(f"{name}: outside {dtype.simpleString()}"))
@@ -63,33 +60,58 @@ def _typed_field(obj: Column, name: str, dtype: T.DataType, width: int | None):
     raise TypeError(f"unsupported column type {dtype}")
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound: give an input with fewer partitions than task
+    slots (a few large files) one partition per slot.  Inputs that already
+    arrive in many splits are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]) -> DataFrame:
     """Parse ``text_col`` of every row into ``spec``'s typed columns.
 
     Returns ``keep`` columns, the typed columns, ``reason`` (null for a good
-    document) and ``blank`` (text empty or only white space).
+    document) and ``blank`` (text empty or only white space).  The document
+    is parsed once and each key extracted once, in successive projections.
     """
     text = F.col(text_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
-    obj = F.variant_get(wrapped, "$[0]", "variant")
+    parsed = _spread(df).select(*keep, text.alias("_text"), wrapped.alias("_wrapped"))
+    w = F.col("_wrapped")
     one_object = (
-        wrapped.isNotNull()
-        & (F.variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
-        & F.schema_of_variant(obj).startswith("OBJECT")
+        w.isNotNull()
+        & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+        & F.variant_get(w, "$[2]", "variant").isNull()
+        & F.schema_of_variant(F.variant_get(w, "$[0]", "variant")).startswith("OBJECT")
+    )
+    fields = ",".join(f"{c.name}:variant" for c in spec.columns)
+    objects = parsed.select(
+        *keep, "_text",
+        F.when(one_object, F.variant_get(w, "$[0]", f"struct<{fields}>")).alias("_obj"),
+    )
+    extracted = objects.select(
+        *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
+        *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in spec.columns],
     )
-    staged = df.select(
-        *[F.col(c) for c in keep],
-        text.alias("_text"),
-        F.when(one_object, obj).alias("_obj"),
+    kinds = extracted.select(
+        *keep, "_text", "_not_object",
+        *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in spec.columns],
+        *[
+            (F.variant_get(F.col(f"_f_{c.name}"), "$", "string") if isinstance(c.dtype, T.StringType)
+             else F.try_variant_get(F.col(f"_f_{c.name}"), "$", _WIDE_DECIMAL)).alias(f"_x_{c.name}")
+            for c in spec.columns
+        ],
     )
     values, reasons = [], []
     for c in spec.columns:
-        v, r = _typed_field(F.col("_obj"), c.name, c.dtype, c.width)
+        v, r = _typed_field(c.name, c.dtype, c.width)
         values.append(v.cast(c.dtype).alias(c.name))
         reasons.append(r)
     blank = F.coalesce(F.col("_text").rlike(r"^\s*$"), F.lit(True))
-    reason = F.when(blank, F.lit(None)).when(F.col("_obj").isNull(), F.lit(NOT_ONE_OBJECT)).otherwise(
+    reason = F.when(blank, F.lit(None)).when(F.col("_not_object"), F.lit(NOT_ONE_OBJECT)).otherwise(
         F.coalesce(*reasons)
     )
-    return staged.select(*[F.col(c) for c in keep], *values, reason.alias("reason"), blank.alias("blank"))
+    return kinds.select(*[F.col(c) for c in keep], *values, reason.alias("reason"), blank.alias("blank"))

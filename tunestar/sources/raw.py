@@ -43,25 +43,26 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_files")
 
 
+def _whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, text) per file under ``root`` at any depth, decoded as UTF-8."""
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    )
+
+
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON log files under ``root`` (any depth) as (path, line_no, text).
 
     Each file is read whole and split into numbered lines; a final line
     break does not create an extra line.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return files.select("path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text")).select(
-        "path", (F.col("pos") + 1).cast(T.LongType()).alias("line_no"), "text"
-    )
+    body = F.regexp_replace(F.col("text"), r"\r?\n\z", "")
+    return _whole_files(spark, root).select(
+        "path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text")
+    ).select("path", (F.col("pos") + 1).cast(T.LongType()).alias("line_no"), "text")
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw song JSON files under ``root`` (any folder depth) as (path, body)."""
-    return (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    )
+    return _whole_files(spark, root).withColumnRenamed("text", "body")
