@@ -18,6 +18,7 @@ from tunestar.operators.identity import assign_dense_ids
 from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS
 from tunestar.operators.star import artist_rows, conform, song_rows, songplay_rows, time_rows, user_rows
 from tunestar.plans import reports
+from tunestar.plans.runlog import RunLog
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
 from tunestar.sources.json_loader import parse_documents
@@ -89,44 +90,78 @@ def load_staging(wh: Warehouse, lines: DataFrame, files: DataFrame, strict: bool
 
 def stage_parsed(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None:
     """Append already-parsed events and song documents to staging, types enforced."""
-    wh.append(EVENTS_STAGING, conform(events, EVENTS_STAGING))
-    wh.append(SONGS_STAGING, conform(songs, SONGS_STAGING))
+    stage_run(wh, events, songs)
 
 
-def next_songplay_id(wh: Warehouse) -> int:
-    top = wh.read(SONGPLAYS).agg(F.max("songplay_id").alias("m")).first()["m"]
+def next_songplay_id(wh: Warehouse, excluding_batch: str | None = None) -> int:
+    """One more than the largest stored songplay id (0 for an empty table)."""
+    fact = wh.read(SONGPLAYS)
+    if excluding_batch is not None:
+        fact = fact.where(~F.col("_metadata.file_path").contains(f"/batch-{excluding_batch}/"))
+    top = fact.agg(F.max("songplay_id").alias("m")).first()["m"]
     return 0 if top is None else int(top) + 1
 
 
-def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> int:
-    """Append the title-matched fact with ids continuing after the stored maximum."""
-    rows = songplay_rows(wh.read(EVENTS_STAGING), wh.read(SONGS_STAGING), max_broadcast_rows)
-    with_ids, n = assign_dense_ids(rows, "songplay_id", next_songplay_id(wh), SONGPLAY_ORDER)
-    wh.append(SONGPLAYS, with_ids)
+def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    events: DataFrame | None = None, batch: str | None = None,
+                    start: int | None = None) -> int:
+    """Append the title-matched fact with ids continuing after the stored maximum.
+
+    ``events`` defaults to all of events_staging.  With ``batch`` the rows
+    replace that batch's folder on a repeat; ``start`` fixes the first id.
+    """
+    events = wh.read(EVENTS_STAGING) if events is None else events
+    rows = songplay_rows(events, wh.read(SONGS_STAGING), max_broadcast_rows)
+    first = next_songplay_id(wh, batch) if start is None else start
+    with_ids, n = assign_dense_ids(rows, "songplay_id", first, SONGPLAY_ORDER)
+    wh.append(SONGPLAYS, with_ids, batch)
     return n
 
 
-def _append_counted(wh: Warehouse, spec, df: DataFrame) -> int:
-    before = wh.count(spec)
-    wh.append(spec, df)
-    return wh.count(spec) - before
+def _append_counted(wh: Warehouse, spec, df: DataFrame, batch: str | None = None) -> int:
+    name = wh.append(spec, df, batch)
+    return wh.spark.read.schema(spec.struct).parquet(f"{wh.path(spec)}/{name}").count()
+
+
+STAR_STEPS = ("songplays", "users", "songs", "artists", "time")
 
 
 def build_star(wh: Warehouse, weekday_days=DEFAULT_WEEKDAY_DAYS,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, run: str | None = None) -> DataFrame:
     """Append songplays, users, songs, artists and time, in that order.
 
     time is built from the stored songplays.  A failing build raises; tables
-    built before it keep their rows and later ones are not built.
+    built before it keep their rows and later ones are not built.  With
+    ``run`` every step is recorded in the run log and a repeated call skips
+    finished steps and redoes the others in place.
     Returns one (table_name, rows_added) row per star table.
     """
-    added = [(SONGPLAYS.name, build_songplays(wh, max_broadcast_rows))]
+    log = RunLog(wh) if run is not None else None
+    done = log.steps(run) if log else {}
     events = wh.read(EVENTS_STAGING)
     songs = wh.read(SONGS_STAGING)
-    added.append((USERS.name, _append_counted(wh, USERS, user_rows(events))))
-    added.append((SONGS.name, _append_counted(wh, SONGS, song_rows(songs))))
-    added.append((ARTISTS.name, _append_counted(wh, ARTISTS, artist_rows(songs))))
-    added.append((TIME.name, _append_counted(wh, TIME, time_rows(wh.read(SONGPLAYS), weekday_days))))
+    added = []
+    for step in STAR_STEPS:
+        if step in done:
+            added.append((step, done[step]))
+            continue
+        if step == "songplays":
+            start = done.get("songplays_start")
+            if log is not None and start is None:
+                start = next_songplay_id(wh, run)
+                log.mark(run, "songplays_start", start)
+            n = build_songplays(wh, max_broadcast_rows, batch=run, start=start)
+        elif step == "users":
+            n = _append_counted(wh, USERS, user_rows(events), run)
+        elif step == "songs":
+            n = _append_counted(wh, SONGS, song_rows(songs), run)
+        elif step == "artists":
+            n = _append_counted(wh, ARTISTS, artist_rows(songs), run)
+        else:
+            n = _append_counted(wh, TIME, time_rows(wh.read(SONGPLAYS), weekday_days), run)
+        if log is not None:
+            log.mark(run, step, n)
+        added.append((step, n))
     return wh.spark.createDataFrame(added, "table_name string, rows_added bigint")
 
 
@@ -142,19 +177,36 @@ class RunResult:
     top_songs: DataFrame
 
 
+def stage_run(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str | None = None) -> None:
+    """Append parsed events, then song documents, to staging; with ``run``
+    each table's step is logged and skipped when repeated."""
+    log = RunLog(wh) if run is not None else None
+    done = log.steps(run) if log else {}
+    for spec, df in ((EVENTS_STAGING, events), (SONGS_STAGING, songs)):
+        if spec.name in done:
+            continue
+        wh.append(spec, conform(df, spec), run)
+        if log is not None:
+            log.mark(run, spec.name)
+
+
 def run_etl(wh: Warehouse, events: DataFrame, songs: DataFrame, reset: bool = False,
             gender: str = "F", artists_k: int = 3, location: str | None = None, songs_k: int = 1,
-            weekday_days=DEFAULT_WEEKDAY_DAYS) -> RunResult:
+            weekday_days=DEFAULT_WEEKDAY_DAYS, run: str | None = None) -> RunResult:
     """Whole run over parsed inputs: optional reset, staging, star, audit, reports.
 
-    Without ``location`` the song report uses the location with the most
-    songplays rows (ties to the smallest name).
+    With a ``run`` name the run is resumable: calling it again with the same
+    name after a stop finishes the remaining steps and leaves the tables as
+    one clean run would.  Without ``location`` the song report uses the
+    location with the most songplays rows (ties to the smallest name).
     """
     wh.create_all()
     if reset:
         reset_schema(wh)
-    stage_parsed(wh, events, songs)
-    build_star(wh, weekday_days)
+    stage_run(wh, events, songs, run)
+    build_star(wh, weekday_days, run=run)
+    if run is not None:
+        RunLog(wh).mark(run, "complete")
     audit = row_count_audit(wh)
     fact = wh.read(SONGPLAYS)
     if location is None:
@@ -165,11 +217,11 @@ def run_etl(wh: Warehouse, events: DataFrame, songs: DataFrame, reset: bool = Fa
     return RunResult(audit, top_artists, top_songs)
 
 
-def restart_after_stop(wh: Warehouse, events: DataFrame, songs: DataFrame, **run_args) -> RunResult:
-    """Bring a stopped run's tables to the state of one clean run.
+def restart_after_stop(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str, **run_args) -> RunResult:
+    """Finish a stopped run so the tables equal one clean run.
 
-    A stopped run may have left any prefix of its steps applied.  Appends
-    commit whole or not at all, so the only leftovers are complete appends of
-    some steps; the restart discards them by resetting, then runs once.
+    Steps recorded in the run log are kept; every other step is redone in its
+    own batch folder, replacing anything a stopped attempt had committed
+    there.  Restarting a finished run changes nothing.
     """
-    return run_etl(wh, events, songs, reset=True, **run_args)
+    return run_etl(wh, events, songs, run=run, **run_args)

@@ -1,18 +1,24 @@
 """A folder of Parquet tables addressed by name: the staging and star store.
 
-Each table lives in ``<root>/<name>`` and is read with its declared schema.
-Appends add files through Spark's job commit, so a failed job leaves the
-table as it was.  ``reset`` replaces a table's content with no rows, which is
-how the schema is dropped and recreated.
+Each table lives in ``<root>/<name>``; every append writes one new sub-folder
+(a *batch*) through Spark's job commit, and readers take all files below the
+table folder.  A failed append therefore leaves the table as it was, and an
+append with a fixed batch name can be repeated: the repeat replaces that
+batch's folder instead of adding rows twice.  ``reset`` replaces a table's
+content with no rows, which is how the schema is dropped and recreated.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.schemas import ALL_TABLES, TABLES, TableSpec
 
+_EMPTY_BATCH = "batch-empty"
+
 
 def _spec(table) -> TableSpec:
     return table if isinstance(table, TableSpec) else TABLES[table]
@@ -36,7 +42,7 @@ class Warehouse:
     def create(self, table) -> None:
         """Create the table with no rows unless it already exists."""
         spec = _spec(table)
-        self._empty(spec).write.mode("ignore").parquet(self.path(spec))
+        self._empty(spec).write.mode("ignore").parquet(f"{self.path(spec)}/{_EMPTY_BATCH}")
 
     def create_all(self) -> None:
         for spec in ALL_TABLES:
@@ -46,6 +52,7 @@ class Warehouse:
         """Drop the table's rows and recreate it empty."""
         spec = _spec(table)
         self._empty(spec).write.mode("overwrite").parquet(self.path(spec))
+        self.create(spec)
 
     def reset_all(self) -> None:
         for spec in ALL_TABLES:
@@ -53,7 +60,7 @@ class Warehouse:
 
     def read(self, table) -> DataFrame:
         spec = _spec(table)
-        return self.spark.read.schema(spec.struct).parquet(self.path(spec))
+        return self.spark.read.schema(spec.struct).option("recursiveFileLookup", "true").parquet(self.path(spec))
 
     def count(self, table) -> int:
         return self.read(table).count()
@@ -64,13 +71,19 @@ class Warehouse:
             return df
         return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
 
-    def append(self, table, df: DataFrame) -> None:
-        """Append rows, taking the table's columns by name and declared type."""
+    def append(self, table, df: DataFrame, batch: str | None = None) -> str:
+        """Append rows, taking the table's columns by name and declared type.
+
+        With ``batch`` the rows go to that named batch folder, replacing what
+        an earlier attempt of the same batch stored.  Returns the batch name.
+        """
         spec = _spec(table)
         rows = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         if self.layout:
             rows = self.laid_out(rows, spec)
-        rows.write.mode("append").parquet(self.path(spec))
+        name = f"batch-{batch}" if batch is not None else f"append-{uuid.uuid4().hex}"
+        rows.write.mode("overwrite" if batch is not None else "errorifexists").parquet(f"{self.path(spec)}/{name}")
+        return name
 
     def counts(self, tables=ALL_TABLES) -> DataFrame:
         """(table_name, row_count) for each table, 0 for an empty one."""
