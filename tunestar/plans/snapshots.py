@@ -1,0 +1,45 @@
+"""Tables replaced as a whole by merges: numbered snapshot folders plus a log.
+
+A merge computes the new state from the current snapshot and a batch, writes
+it to the next snapshot folder, and then appends that number to the log.
+Readers take the highest logged snapshot, so a merge that stops before its
+log entry leaves the previous state current.  Old snapshots stay in place.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = "version bigint"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def version(self) -> int | None:
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(
+                f"{self.root}/log")
+        except AnalysisException:  # nothing committed yet
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def read(self) -> DataFrame:
+        v = self.version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v:08d}")
+
+    def replace(self, df: DataFrame) -> int:
+        v = (self.version() or 0) + 1
+        df.write.parquet(f"{self.root}/v{v:08d}")
+        self.spark.createDataFrame([(v,)], _LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{self.root}/log/{uuid.uuid4().hex}")
+        return v
