@@ -95,3 +95,33 @@ def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], f
         .withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))
         .drop("_flagged", "_local", "_carry", "_plast")
     )
+
+
+def with_running_max_before(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str,
+                            name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` over earlier rows of the same group
+    in order (null on a group's first row).  Keeps the partition id column,
+    so :func:`carry_forward` can follow with the same keys.
+
+    Within a partition this is a running window; a group that started in
+    earlier partitions adds the largest value it had there, found through a
+    table with one row per (partition, group at a partition border).
+    """
+    keys = _keys(group_cols, order_cols, False)
+    scanned = range_scan(df, group_cols, order_cols, False, partitions)
+    before = Window.partitionBy(PID, *group_cols).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = scanned.withColumn("_local", F.max(value).over(before))
+    first_group = scanned.groupBy(PID).agg(F.min(F.struct(*[F.col(c) for c in group_cols + order_cols])).alias("_f"))
+    firsts = first_group.select(F.col(PID).alias("_p"), *[F.col(f"_f.{c}").alias(f"_g_{c}") for c in group_cols])
+    per_part = scanned.groupBy(PID, *group_cols).agg(F.max(value).alias("_m"))
+    cond = F.col(PID) < F.col("_p")
+    for c in group_cols:
+        cond = cond & per_part[c].eqNullSafe(F.col(f"_g_{c}"))
+    carry = per_part.join(F.broadcast(firsts), cond).groupBy("_p", *[f"_g_{c}" for c in group_cols]).agg(
+        F.max("_m").alias("_carry"))
+    out = local.alias("l").join(
+        F.broadcast(carry).alias("c"),
+        [F.col(f"l.{PID}") == F.col("c._p")] + [F.col(f"l.{c}").eqNullSafe(F.col(f"c._g_{c}")) for c in group_cols],
+        "left",
+    ).select("l.*", F.col("c._carry").alias("_carry"))
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_local", "_carry")
