@@ -154,3 +154,13 @@ def test_log_files_read_as_numbered_lines(spark, scratch):
         fh.write('{"userId": "1"}\n\n{"userId": "2"}\n')
     rows = raw.read_log_files(spark, os.path.join(scratch, "logs")).orderBy("line_no").collect()
     assert [(r["line_no"], r["text"]) for r in rows] == [(1, '{"userId": "1"}'), (2, ""), (3, '{"userId": "2"}')]
+
+
+def test_rejection_reasons_add_up(spark, sf_small):
+    reasons = quality.load_rejection_reasons_job(spark, sf_small).collect()
+    counts = {r["table_name"]: r["rows_rejected"] for r in star_jobs.load_staging_job(spark, sf_small).collect()}
+    per_input = {}
+    for r in reasons:
+        per_input[r["input"]] = per_input.get(r["input"], 0) + r["rejected"]
+    assert per_input.get("log_lines", 0) == counts["events_staging"]
+    assert per_input.get("song_files", 0) == counts["songs_staging"]

@@ -97,3 +97,17 @@ def required_column_violations_job(spark, data_dir):
 
 def bad_line_counts_job(spark, data_dir):
     return bad_line_counts(raw.log_lines(spark, data_dir))
+
+
+def load_rejection_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw log lines and song files the loaders reject, counted per input and reason."""
+    events = parse_documents(lines, "text", EVENTS_STAGING, ["path"]).select(
+        F.lit("log_lines").alias("input"), "reason")
+    songs = parse_documents(files, "body", SONGS_STAGING, ["path"]).select(F.lit("song_files").alias("input"),
+                                                                          "reason")
+    return events.unionByName(songs).where(F.col("reason").isNotNull()).groupBy("input", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"))
+
+
+def load_rejection_reasons_job(spark, data_dir):
+    return load_rejection_reasons(raw.log_lines(spark, data_dir), raw.song_files(spark, data_dir))
