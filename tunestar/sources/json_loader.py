@@ -33,13 +33,15 @@ def _is_number(kind: Column) -> Column:
 
 
 def _typed_field(name: str, dtype: T.DataType, width: int | None):
-    """(value, reason) of one column from its extracted ``_k_`` kind and
-    ``_x_`` value (text for text columns, a wide decimal for numbers)."""
-    kind, x = F.col(f"_k_{name}"), F.col(f"_x_{name}")
-    absent = kind.isNull() | (kind == "VOID")
+    """(value, reason) of one column from its extracted ``_x_`` value (text
+    for text columns, where JSON null already reads as null; a wide decimal
+    for numbers, whose ``_k_`` kind tells numbers from other JSON values)."""
+    x = F.col(f"_x_{name}")
     if isinstance(dtype, T.StringType):
-        reason = F.when(~absent & (F.char_length(x) > width), F.lit(f"{name}: longer than {width} characters"))
-        return F.when(~absent, x), reason
+        reason = F.when(F.char_length(x) > width, F.lit(f"{name}: longer than {width} characters"))
+        return x, reason
+    kind = F.col(f"_k_{name}")
+    absent = kind.isNull() | (kind == "VOID")
     wrong_kind = ~absent & ~_is_number(kind)
     if isinstance(dtype, (T.ShortType, T.IntegerType, T.LongType)):
         fitted = x.try_cast(dtype)
@@ -98,7 +100,8 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
     )
     kinds = extracted.select(
         *keep, "_text", "_not_object",
-        *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in spec.columns],
+        *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in spec.columns
+          if not isinstance(c.dtype, T.StringType)],
         *[
             (F.variant_get(F.col(f"_f_{c.name}"), "$", "string") if isinstance(c.dtype, T.StringType)
              else F.try_variant_get(F.col(f"_f_{c.name}"), "$", _WIDE_DECIMAL)).alias(f"_x_{c.name}")
