@@ -164,3 +164,21 @@ def test_rejection_reasons_add_up(spark, sf_small):
         per_input[r["input"]] = per_input.get(r["input"], 0) + r["rejected"]
     assert per_input.get("log_lines", 0) == counts["events_staging"]
     assert per_input.get("song_files", 0) == counts["songs_staging"]
+
+
+def test_jsonpaths_mapping_fills_columns_in_order(spark, sf_small, scratch):
+    from tunestar.sources.json_loader import read_jsonpaths
+
+    names = [c.name for c in EVENTS_STAGING.columns]
+    mapping = read_jsonpaths('{"jsonpaths": [' + ", ".join(f"\"$['{n}']\"" for n in names) + "]}")
+    lines = raw.log_lines(spark, sf_small)
+    wh = Warehouse(spark, scratch)
+    wh.create_all()
+    by_path = pipeline.load_events(wh, lines, jsonpaths=mapping)
+    by_name = star_jobs.load_events_staging_job(spark, sf_small)
+    assert sorted(map(tuple, by_path.loaded.collect()), key=repr) == sorted(map(tuple, by_name.collect()), key=repr)
+    # Made-up mapping that reads the id from a renamed key.
+    renamed = mapping[:-1] + ["$['UserId']"]
+    texts = spark.createDataFrame([("x", 1, '{"UserId": "7", "userId": "8"}')], "path string, line_no bigint, text string")
+    row = pipeline.load_events(Warehouse(spark, scratch + "/b"), texts, jsonpaths=renamed).loaded.first()
+    assert row["userId"] == "7"

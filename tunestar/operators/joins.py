@@ -11,16 +11,26 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated).
 
+    A plain count runs as per-task partial counts (and from file metadata for
+    an unfiltered Parquet table), so checking a large table moves no rows.
+    """
+    return df.count() <= max_rows
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+
+    ``bound`` may name a DataFrame with at least as many rows as ``df`` (the
+    table ``df`` was filtered or aggregated from); counting it is cheaper and
+    proves the same limit.
+    """
+    return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only after a size check."""
-    return big.join(checked_broadcast(small, max_rows), on, how)
+    return big.join(checked_broadcast(small, max_rows, bound), on, how)

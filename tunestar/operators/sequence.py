@@ -8,6 +8,11 @@ keyed by its partition id, and the only information that crosses partition
 borders (the last row of each partition, the last segment start) lives in a
 table with one row per partition: its size is bounded by the partition
 count, never by the data, so it is broadcast.
+
+The scanned rows are materialized once with a checkpoint in the shared
+folder: partition ids are then fixed, both the in-partition windows and the
+per-partition summaries read the same rows, and a lost executor recomputes
+nothing before that point.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import checkpointed
+
 PID = "_pid"
 
 
@@ -53,7 +60,7 @@ def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[str], v
     scanned = range_scan(df, group_cols, order_cols, descending, partitions)
     payload = F.struct(*[F.col(c).alias(c) for c in group_cols + value_cols])
     w = _in_partition(keys)
-    local = (
+    local = checkpointed(
         scanned.withColumn("_prev", F.lag(payload).over(w))
         .withColumn("_rn", F.row_number().over(w))
         .withColumn("_last", F.last(payload).over(_whole_partition(keys)))
@@ -83,7 +90,7 @@ def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], f
     keys = _keys(group_cols, order_cols, descending)
     running = _in_partition(keys).rowsBetween(Window.unboundedPreceding, 0)
     marked = df.withColumn("_flagged", F.when(flag, value))
-    local = (
+    local = checkpointed(
         marked.withColumn("_local", F.last("_flagged", ignorenulls=True).over(running))
         .withColumn("_plast", F.last("_flagged", ignorenulls=True).over(_whole_partition(keys)))
     )
@@ -108,7 +115,7 @@ def with_running_max_before(df: DataFrame, group_cols: list[str], order_cols: li
     table with one row per (partition, group at a partition border).
     """
     keys = _keys(group_cols, order_cols, False)
-    scanned = range_scan(df, group_cols, order_cols, False, partitions)
+    scanned = checkpointed(range_scan(df, group_cols, order_cols, False, partitions))
     before = Window.partitionBy(PID, *group_cols).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     local = scanned.withColumn("_local", F.max(value).over(before))
     first_group = scanned.groupBy(PID).agg(F.min(F.struct(*[F.col(c) for c in group_cols + order_cols])).alias("_f"))

@@ -41,7 +41,7 @@ def title_matches(events: DataFrame, songs: DataFrame,
         F.col("song").isNotNull()
     )
     s = songs.select("title", "song_id", "artist_id").where(F.col("title").isNotNull())
-    return e.join(checked_broadcast(s, max_broadcast_rows), e["song"] == s["title"], "inner")
+    return e.join(checked_broadcast(s, max_broadcast_rows, bound=songs), e["song"] == s["title"], "inner")
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,

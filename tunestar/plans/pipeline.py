@@ -67,9 +67,14 @@ def _append_parsed(wh: Warehouse, parsed: DataFrame, spec, keys: list[str], quar
     return LoadOutcome(spec.name, good, bad, loaded, rejected)
 
 
-def load_events(wh: Warehouse, lines: DataFrame, strict: bool = False) -> LoadOutcome:
-    """Append good log lines (path, line_no, text) to events_staging; quarantine bad ones."""
-    parsed = parse_documents(lines, "text", EVENTS_STAGING, ["path", "line_no"])
+def load_events(wh: Warehouse, lines: DataFrame, strict: bool = False,
+                jsonpaths: list[str] | None = None) -> LoadOutcome:
+    """Append good log lines (path, line_no, text) to events_staging; quarantine bad ones.
+
+    Keys map to columns by name, or through ``jsonpaths`` (the i-th path
+    fills the i-th column) when given.
+    """
+    parsed = parse_documents(lines, "text", EVENTS_STAGING, ["path", "line_no"], jsonpaths)
     return _append_parsed(wh, parsed, EVENTS_STAGING, ["path", "line_no"], EVENTS_QUARANTINE, strict)
 
 

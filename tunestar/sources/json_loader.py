@@ -15,6 +15,8 @@ JSON text.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,13 +74,28 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]) -> DataFrame:
+def read_jsonpaths(document: str) -> list[str]:
+    """The path list of a JSONPaths mapping document ``{"jsonpaths": [...]}``."""
+    paths = json.loads(document)["jsonpaths"]
+    if not isinstance(paths, list) or not all(isinstance(p, str) for p in paths):
+        raise ValueError("a JSONPaths document holds a list of path strings under 'jsonpaths'")
+    return paths
+
+
+def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str],
+                    paths: list[str] | None = None) -> DataFrame:
     """Parse ``text_col`` of every row into ``spec``'s typed columns.
 
+    By default each column takes the key of the same name.  With ``paths``
+    (for example from :func:`read_jsonpaths`) the i-th JSON path fills the
+    i-th column instead.
+
     Returns ``keep`` columns, the typed columns, ``reason`` (null for a good
     document) and ``blank`` (text empty or only white space).  The document
     is parsed once and each key extracted once, in successive projections.
     """
+    if paths is not None and len(paths) != len(spec.columns):
+        raise ValueError(f"{spec.name} has {len(spec.columns)} columns but {len(paths)} JSON paths were given")
     text = F.col(text_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
     parsed = _spread(df).select(*keep, text.alias("_text"), wrapped.alias("_wrapped"))
@@ -89,15 +106,23 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         & F.variant_get(w, "$[2]", "variant").isNull()
         & F.schema_of_variant(F.variant_get(w, "$[0]", "variant")).startswith("OBJECT")
     )
-    fields = ",".join(f"{c.name}:variant" for c in spec.columns)
-    objects = parsed.select(
-        *keep, "_text",
-        F.when(one_object, F.variant_get(w, "$[0]", f"struct<{fields}>")).alias("_obj"),
-    )
-    extracted = objects.select(
-        *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
-        *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in spec.columns],
-    )
+    if paths is None:
+        fields = ",".join(f"{c.name}:variant" for c in spec.columns)
+        objects = parsed.select(
+            *keep, "_text",
+            F.when(one_object, F.variant_get(w, "$[0]", f"struct<{fields}>")).alias("_obj"),
+        )
+        extracted = objects.select(
+            *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
+            *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in spec.columns],
+        )
+    else:
+        objects = parsed.select(*keep, "_text", F.when(one_object, F.variant_get(w, "$[0]", "variant")).alias("_obj"))
+        extracted = objects.select(
+            *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
+            *[F.variant_get(F.col("_obj"), path, "variant").alias(f"_f_{c.name}")
+              for c, path in zip(spec.columns, paths)],
+        )
     kinds = extracted.select(
         *keep, "_text", "_not_object",
         *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in spec.columns
