@@ -36,7 +36,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tunestar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, eager: bool = True):
-    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def checkpointed(df, label: str = "cut"):
+    """Cut a DataFrame's lineage: write it once as a Parquet table in the
+    shared folder and read it back.
+
+    One job computes the rows (a reliable RDD checkpoint would compute them
+    twice and store Java-serialized rows); later stages and retries read the
+    columnar copy instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
