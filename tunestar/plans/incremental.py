@@ -24,7 +24,7 @@ from tunestar.schemas import EVENTS_STAGING, SONGPLAYS, TIME, USERS
 
 
 def _batch_rows(wh: Warehouse, spec, batch: str) -> DataFrame:
-    return wh.spark.read.schema(spec.struct).parquet(f"{wh.path(spec)}/batch-{batch}")
+    return wh.read_folder(spec, f"batch-{batch}")
 
 
 def _other_rows(wh: Warehouse, spec, batch: str) -> DataFrame:

@@ -124,8 +124,7 @@ def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_R
 
 
 def _append_counted(wh: Warehouse, spec, df: DataFrame, batch: str | None = None) -> int:
-    name = wh.append(spec, df, batch)
-    return wh.spark.read.schema(spec.struct).parquet(f"{wh.path(spec)}/{name}").count()
+    return wh.read_folder(spec, wh.append(spec, df, batch)).count()
 
 
 STAR_STEPS = ("songplays", "users", "songs", "artists", "time")

@@ -1,23 +1,28 @@
 """A folder of Parquet tables addressed by name: the staging and star store.
 
-Each table lives in ``<root>/<name>``; every append writes one new sub-folder
-(a *batch*) through Spark's job commit, and readers take all files below the
-table folder.  A failed append therefore leaves the table as it was, and an
-append with a fixed batch name can be repeated: the repeat replaces that
-batch's folder instead of adding rows twice.  ``reset`` replaces a table's
-content with no rows, which is how the schema is dropped and recreated.
+Each table lives in ``<root>/<name>/gen-<n>``.  Every append writes one new
+sub-folder through Spark's job commit and readers take all files below the
+table's current generation, so a failed append leaves the table as it was.
+An append under a fixed batch name is written at most once: repeating it
+after a stop finds the committed batch and adds nothing.  ``reset`` drops a
+table's rows by starting a new, empty generation (recorded in
+``<root>/generations``); nothing is deleted, so earlier generations stay
+available until an operator removes them.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.schemas import ALL_TABLES, TABLES, TableSpec
+from tunestar.session import write_once
 
 _EMPTY_BATCH = "batch-empty"
+_GENERATIONS = "table_name string, generation bigint"
 
 
 def _spec(table) -> TableSpec:
@@ -32,9 +37,25 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self._generations: dict[str, int] | None = None
+
+    def _load_generations(self) -> dict[str, int]:
+        if self._generations is None:
+            try:
+                log = self.spark.read.schema(_GENERATIONS).option("recursiveFileLookup", "true").parquet(
+                    f"{self.root}/generations")
+                rows = log.groupBy("table_name").agg(F.max("generation").alias("g")).collect()
+                self._generations = {r["table_name"]: int(r["g"]) for r in rows}
+            except AnalysisException:  # no table was ever reset
+                self._generations = {}
+        return self._generations
+
+    def generation(self, table) -> int:
+        return self._load_generations().get(_spec(table).name, 0)
 
     def path(self, table) -> str:
-        return f"{self.root}/{_spec(table).name}"
+        spec = _spec(table)
+        return f"{self.root}/{spec.name}/gen-{self.generation(spec):06d}"
 
     def _empty(self, spec: TableSpec) -> DataFrame:
         return self.spark.createDataFrame([], spec.struct)
@@ -42,16 +63,19 @@ class Warehouse:
     def create(self, table) -> None:
         """Create the table with no rows unless it already exists."""
         spec = _spec(table)
-        self._empty(spec).write.mode("ignore").parquet(f"{self.path(spec)}/{_EMPTY_BATCH}")
+        write_once(self._empty(spec), f"{self.path(spec)}/{_EMPTY_BATCH}")
 
     def create_all(self) -> None:
         for spec in ALL_TABLES:
             self.create(spec)
 
     def reset(self, table) -> None:
-        """Drop the table's rows and recreate it empty."""
+        """Drop the table's rows: start a new, empty generation."""
         spec = _spec(table)
-        self._empty(spec).write.mode("overwrite").parquet(self.path(spec))
+        nxt = self.generation(spec) + 1
+        self.spark.createDataFrame([(spec.name, nxt)], _GENERATIONS).coalesce(1).write.parquet(
+            f"{self.root}/generations/{uuid.uuid4().hex}")
+        self._load_generations()[spec.name] = nxt
         self.create(spec)
 
     def reset_all(self) -> None:
@@ -62,6 +86,12 @@ class Warehouse:
         spec = _spec(table)
         return self.spark.read.schema(spec.struct).option("recursiveFileLookup", "true").parquet(self.path(spec))
 
+    def read_folder(self, table, name: str) -> DataFrame:
+        """Rows of one append folder (as returned by :meth:`append`)."""
+        spec = _spec(table)
+        return self.spark.read.schema(spec.struct).option("recursiveFileLookup", "true").parquet(
+            f"{self.path(spec)}/{name}")
+
     def count(self, table) -> int:
         return self.read(table).count()
 
@@ -74,15 +104,19 @@ class Warehouse:
     def append(self, table, df: DataFrame, batch: str | None = None) -> str:
         """Append rows, taking the table's columns by name and declared type.
 
-        With ``batch`` the rows go to that named batch folder, replacing what
-        an earlier attempt of the same batch stored.  Returns the batch name.
+        With ``batch`` the rows go to that named batch folder, written at most
+        once.  Returns the folder name.
         """
         spec = _spec(table)
         rows = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
         if self.layout:
             rows = self.laid_out(rows, spec)
-        name = f"batch-{batch}" if batch is not None else f"append-{uuid.uuid4().hex}"
-        rows.write.mode("overwrite" if batch is not None else "errorifexists").parquet(f"{self.path(spec)}/{name}")
+        if batch is None:
+            name = f"append-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.path(spec)}/{name}")
+        else:
+            name = f"batch-{batch}"
+            write_once(rows, f"{self.path(spec)}/{name}")
         return name
 
     def counts(self, tables=ALL_TABLES) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,3 +49,25 @@ def checkpointed(df, label: str = "cut"):
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when some write attempt under ``folder`` committed (left its _SUCCESS marker)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/*/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` under ``folder`` unless an earlier attempt already committed there.
+
+    Each attempt writes its own ``attempt-<id>`` sub-folder.  An attempt that
+    never committed leaves only hidden temporary files, which readers skip,
+    so a repeat needs to delete nothing.  Returns True when this call wrote.
+    """
+    if is_committed(df.sparkSession, folder):
+        return False
+    df.write.parquet(f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}")
+    return True
