@@ -34,3 +34,40 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only after a size check."""
     return big.join(checked_broadcast(small, max_rows, bound), on, how)
+
+
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
+    """Values of ``key`` held by at least ``share`` of the rows of ``df``.
+
+    Counting is combined map-side; at most ``1 / share`` values qualify, so
+    the list brought to the driver is bounded by the parameter, not the data.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") >= share * total).select(key).collect()]
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, share: float = 0.01,
+                    salts: int = 32, seed: int = 17) -> DataFrame:
+    """Inner equi-join ``big.big_key = small.small_key`` that splits hot keys.
+
+    Rows of ``big`` whose key holds at least ``share`` of all rows get a
+    random salt in ``[0, salts)``; the matching ``small`` rows are repeated
+    once per salt, so one hot key is joined by ``salts`` tasks.  All other
+    keys join as usual.  The result has the columns of both sides.
+    """
+    hot = hot_keys(big, big_key, share)
+    if not hot:
+        return big.join(small, big[big_key] == small[small_key], "inner")
+    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_small = F.col(small_key).isin(hot)
+    cold = big.where(~is_hot_big).join(small.where(~is_hot_small), big[big_key] == small[small_key], "inner")
+    salted_big = big.where(is_hot_big).withColumn("_salt", F.floor(F.rand(seed) * salts).cast("int"))
+    salted_small = small.where(is_hot_small).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_rows = salted_big.join(
+        salted_small, (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt"] == salted_small["_salt"]),
+        "inner",
+    ).drop(salted_big["_salt"]).drop(salted_small["_salt"])
+    return cold.unionByName(hot_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.checks import conformed, required
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS, calendar_columns, start_time
-from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS, is_small, skew_split_join
 from tunestar.schemas import ARTISTS, SONGPLAYS, TableSpec
 
 
@@ -30,18 +30,21 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def title_matches(events: DataFrame, songs: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_share: float = 0.01) -> DataFrame:
     """Every event paired with every song document of exactly the same title.
 
     Only the columns the fact needs are read.  The catalog side is broadcast
     when its counted size allows; otherwise both sides shuffle on the title
-    and adaptive execution splits hot titles.
+    and titles holding at least ``hot_share`` of the events are salted so
+    that no single task receives a hot title's events.
     """
     e = events.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song").where(
         F.col("song").isNotNull()
     )
     s = songs.select("title", "song_id", "artist_id").where(F.col("title").isNotNull())
-    return e.join(checked_broadcast(s, max_broadcast_rows, bound=songs), e["song"] == s["title"], "inner")
+    if is_small(songs, max_broadcast_rows):
+        return e.join(F.broadcast(s), e["song"] == s["title"], "inner")
+    return skew_split_join(e, s, "song", "title", hot_share)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
