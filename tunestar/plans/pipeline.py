@@ -118,9 +118,12 @@ def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_R
     events = wh.read(EVENTS_STAGING) if events is None else events
     rows = songplay_rows(events, wh.read(SONGS_STAGING), max_broadcast_rows)
     first = next_songplay_id(wh, batch) if start is None else start
-    with_ids, n = assign_dense_ids(rows, "songplay_id", first, SONGPLAY_ORDER)
-    wh.append(SONGPLAYS, with_ids, batch)
-    return n
+    numbered = assign_dense_ids(rows, "songplay_id", first, SONGPLAY_ORDER)
+    try:
+        wh.append(SONGPLAYS, numbered.rows, batch)
+    finally:
+        numbered.release()
+    return numbered.count
 
 
 def _append_counted(wh: Warehouse, spec, df: DataFrame, batch: str | None = None) -> int:
