@@ -137,21 +137,31 @@ def duplicate_song_docs(docs: DataFrame) -> DataFrame:
 
 
 def title_match_conflicts(events: DataFrame, docs: DataFrame) -> DataFrame:
-    """Title-only matches split by whether logged artist and length agree with the document."""
-    e = events.where(F.col("song").isNotNull()).select(
-        F.monotonically_increasing_id().alias("event_row"), "song", "artist", "length"
-    )
-    d = docs.where(F.col("title").isNotNull()).select("title", "artist_name", "duration")
-    pairs = join_small(e, d.withColumnRenamed("title", "song"), "song")
-    flags = pairs.select(
-        "event_row",
+    """Title-only matches split by whether logged artist and length agree with the document.
+
+    Agreement depends only on (title, artist, length at 5 decimals) on the
+    event side and (title, artist_name, duration at 5 decimals) on the
+    document side, so both sides are first reduced to those groups with their
+    row counts; the join then pairs groups, and pairs are the products of
+    the counts.  An event group counts its rows once for every agreement
+    combination it reaches.
+    """
+    ev = events.where(F.col("song").isNotNull()).groupBy(
+        F.col("song").alias("title"), "artist", F.col("length").cast("decimal(38,5)").alias("len5")
+    ).agg(F.count(F.lit(1)).alias("e_n"))
+    dv = docs.where(F.col("title").isNotNull()).groupBy(
+        "title", "artist_name", F.col("duration").cast("decimal(38,5)").alias("dur5")
+    ).agg(F.count(F.lit(1)).alias("d_n"))
+    pairs = join_small(ev, dv, "title", bound=docs).select(
+        "title", "artist", "len5", "e_n", "d_n",
         F.coalesce(F.col("artist") == F.col("artist_name"), F.lit(False)).alias("artist_agrees"),
-        F.coalesce(F.col("length").cast("decimal(38,5)") == F.col("duration").cast("decimal(38,5)"),
-                   F.lit(False)).alias("length_agrees"),
+        F.coalesce(F.col("len5") == F.col("dur5"), F.lit(False)).alias("length_agrees"),
     )
-    per_event = flags.groupBy("event_row", "artist_agrees", "length_agrees").agg(F.count(F.lit(1)).alias("n"))
-    return per_event.groupBy("artist_agrees", "length_agrees").agg(
-        F.sum("n").cast("bigint").alias("pairs"), F.count(F.lit(1)).alias("events")
+    per_group = pairs.groupBy("title", "artist", "len5", "artist_agrees", "length_agrees").agg(
+        F.first("e_n").alias("e_n"), F.sum("d_n").alias("d_n"))
+    return per_group.groupBy("artist_agrees", "length_agrees").agg(
+        F.sum(F.col("e_n") * F.col("d_n")).cast("bigint").alias("pairs"),
+        F.sum("e_n").cast("bigint").alias("events"),
     )
 
 
