@@ -103,21 +103,25 @@ def write_songplays_partitioned(fact: DataFrame, path: str) -> DataFrame:
 
 
 def merge_users_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current users dimension: attributes from each listener's latest event."""
     table = SnapshotTable(spark, scratch_path(spark, "users-dim"), USERS_STATE)
     return users_view(merge_users(table, raw.log_events(spark, data_dir)))
 
 
 def merge_song_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song catalog with one current row per song id."""
     table = SnapshotTable(spark, scratch_path(spark, "song-catalog"), CATALOG_STATE)
     return merge_song_catalog(table, raw.song_docs(spark, data_dir))
 
 
 def write_staging_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of staging, songs and artists stored clustered and sorted by their keys."""
     wh = fresh_warehouse(spark, "layout", layout=True)
     return write_staging_layout(wh, raw.log_events(spark, data_dir), raw.song_docs(spark, data_dir))
 
 
 def write_songplays_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per year/month folder of the partitioned songplays fact."""
     wh = staged_warehouse(spark, data_dir, "partitioned")
     pipeline.build_songplays(wh)
     return write_songplays_partitioned(wh.read(SONGPLAYS), scratch_path(spark, "songplays-by-month"))

@@ -43,16 +43,20 @@ def sample_plays(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
 
 
 def approx_distinct_listeners_per_artist_job(spark, data_dir):
+    """Estimated distinct listeners per logged artist (HyperLogLog++, 1% error)."""
     return approx_distinct_listeners_per_artist(raw.log_events(spark, data_dir))
 
 
 def approx_top_titles_job(spark, data_dir):
+    """Titles holding at least 0.1% of all plays, with their play counts."""
     return approx_top_titles(raw.log_events(spark, data_dir))
 
 
 def session_length_quantiles_job(spark, data_dir):
+    """Approximate 0.5, 0.9 and 0.99 quantiles of session duration in seconds."""
     return session_length_quantiles(raw.log_events(spark, data_dir))
 
 
 def sample_plays_job(spark, data_dir):
+    """A reproducible 1% Bernoulli sample of play events."""
     return sample_plays(raw.log_events(spark, data_dir))

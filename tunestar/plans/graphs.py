@@ -51,12 +51,15 @@ def artist_communities(events: DataFrame, rounds: int = 10) -> DataFrame:
 
 
 def artist_transition_pagerank_job(spark, data_dir):
+    """PageRank of artists over in-session artist-to-artist transitions."""
     return artist_transition_pagerank(raw.log_events(spark, data_dir))
 
 
 def listener_components_job(spark, data_dir):
+    """Listener components linked through song titles they both played."""
     return listener_components(raw.log_events(spark, data_dir))
 
 
 def artist_communities_job(spark, data_dir):
+    """Artist communities by label propagation on the transition graph."""
     return artist_communities(raw.log_events(spark, data_dir))

@@ -101,16 +101,20 @@ def song_transitions(events: DataFrame) -> DataFrame:
 
 
 def sessionize_by_gap_job(spark, data_dir):
+    """Sessions split by 30 minutes of inactivity, ignoring logged session ids."""
     return sessionize_by_gap(raw.log_events(spark, data_dir))
 
 
 def user_level_history_job(spark, data_dir):
+    """Periods of constant subscription level per listener."""
     return user_level_history(raw.log_events(spark, data_dir))
 
 
 def song_transitions_job(spark, data_dir):
+    """Counts of which logged title follows which within listening sessions."""
     return song_transitions(raw.log_events(spark, data_dir))
 
 
 def level_changes_job(spark, data_dir):
+    """Events whose subscription level differs from the listener's previous event."""
     return level_changes(raw.log_events(spark, data_dir))

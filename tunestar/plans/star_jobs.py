@@ -88,6 +88,7 @@ def row_count_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists_by_gender_job(spark: SparkSession, data_dir: str, gender: str = "F", k: int = 3) -> DataFrame:
+    """Top k (artist name, year) pairs by star-join rows of one listener gender."""
     wh = built_warehouse(spark, data_dir, "top-artists")
     return reports.top_artists_by_gender(wh.read(SONGPLAYS), wh.read(ARTISTS), wh.read(TIME), wh.read(USERS),
                                          gender, k)
@@ -103,22 +104,26 @@ def top_songs_by_location_job(spark: SparkSession, data_dir: str, location: str
 
 
 def top_songs_per_location_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k most played titles in every listener location, over the star schema."""
     wh = built_warehouse(spark, data_dir, "top-songs-per-location")
     return reports.top_songs_per_location(wh.read(SONGPLAYS), wh.read(SONGS), k)
 
 
 def top_artists_per_gender_year_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The top (artist name, year) pairs for every listener gender value."""
     wh = built_warehouse(spark, data_dir, "top-artists-per-gender")
     return reports.top_artists_per_gender_year(wh.read(SONGPLAYS), wh.read(ARTISTS), wh.read(TIME),
                                                wh.read(USERS), k)
 
 
 def plays_by_release_decade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-join rows per release decade of the matched song."""
     wh = built_warehouse(spark, data_dir, "decades")
     return reports.plays_by_release_decade(wh.read(SONGPLAYS), wh.read(SONGS))
 
 
 def artist_geo_grid_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-join rows and artists per one-degree cell of artist coordinates."""
     wh = built_warehouse(spark, data_dir, "geo-grid")
     return reports.artist_geo_grid_plays(wh.read(SONGPLAYS), wh.read(ARTISTS))
 
