@@ -18,7 +18,7 @@ SELECT DISTINCT userId, song FROM log_events WHERE page = 'NextSong' AND userId
 """
 
 
-def _reference_pagerank(nodes, edges, d=0.85):
+def _power_iteration_pagerank(nodes, edges, d=0.85):
     idx = {n: i for i, n in enumerate(sorted(nodes))}
     n = len(idx)
     out = np.zeros(n)
@@ -41,7 +41,7 @@ def test_pagerank_reaches_the_fixed_point(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     _, nodes = duckdb_rows(d, NODES_SQL)
     _, edges = duckdb_rows(d, TRANSITIONS_SQL)
-    expected = _reference_pagerank([n[0] for n in nodes], edges)
+    expected = _power_iteration_pagerank([n[0] for n in nodes], edges)
     got = {r["artist"]: r["rank"] for r in G.artist_transition_pagerank_job(spark, d).collect()}
     assert set(got) == set(expected)
     assert abs(sum(got.values()) - 1.0) < 1e-9

@@ -7,7 +7,7 @@ from tunestar.plans import pipeline, quality, star_jobs
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import EVENTS_STAGING, SONGS_STAGING
 from tunestar.sources import raw
-from tests.json_reference import classify
+from tests.json_rules import classify
 
 
 def _expected(rows, key_cols, text_col, spec):
@@ -37,7 +37,7 @@ def _compare_good(df, key_cols, spec, good):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_event_lines_load_like_the_reference_reading(spark, data_root, folder):
+def test_event_lines_load_like_the_plain_python_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     lines = raw.log_lines(spark, d).collect()
     good, bad, blank = _expected(lines, ["path", "line_no"], "text", EVENTS_STAGING)
@@ -52,7 +52,7 @@ def test_event_lines_load_like_the_reference_reading(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_song_files_load_like_the_reference_reading(spark, data_root, folder):
+def test_song_files_load_like_the_plain_python_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     files = raw.song_files(spark, d).collect()
     good, bad, _ = _expected(files, ["path"], "body", SONGS_STAGING)
