@@ -38,7 +38,7 @@ _SONG_CHECKS = [
 ]
 
 
-def _checks(table: str, source: str, checks) -> str:
+def _violation_counts(table: str, source: str, checks) -> str:
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
         f"CAST((SELECT {expr} FROM {source}) AS BIGINT) AS violations"
@@ -47,8 +47,8 @@ def _checks(table: str, source: str, checks) -> str:
 
 
 VALIDATE_STAGING_TYPES_SQL = (
-    _checks("events_staging", "log_events", _EVENT_CHECKS) + " UNION ALL "
-    + _checks("songs_staging", "song_docs", _SONG_CHECKS)
+    _violation_counts("events_staging", "log_events", _EVENT_CHECKS) + " UNION ALL "
+    + _violation_counts("songs_staging", "song_docs", _SONG_CHECKS)
 )
 
 REQUIRED_COLUMN_VIOLATIONS_SQL = """
