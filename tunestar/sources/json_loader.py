@@ -106,32 +106,35 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         & F.variant_get(w, "$[2]", "variant").isNull()
         & F.schema_of_variant(F.variant_get(w, "$[0]", "variant")).startswith("OBJECT")
     )
+    texts = [c for c in spec.columns if isinstance(c.dtype, T.StringType)]
+    numbers = [c for c in spec.columns if not isinstance(c.dtype, T.StringType)]
     if paths is None:
-        fields = ",".join(f"{c.name}:variant" for c in spec.columns)
+        # Text columns are cast straight to strings (a JSON number becomes its
+        # text, JSON null becomes null); numeric columns stay variants so their
+        # JSON kind can be checked.
+        fields = ",".join(f"{c.name}:{'string' if c in texts else 'variant'}" for c in spec.columns)
         objects = parsed.select(
             *keep, "_text",
             F.when(one_object, F.variant_get(w, "$[0]", f"struct<{fields}>")).alias("_obj"),
         )
         extracted = objects.select(
             *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
-            *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in spec.columns],
+            *[F.col(f"_obj.{c.name}").alias(f"_x_{c.name}") for c in texts],
+            *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in numbers],
         )
     else:
+        path_of = dict(zip([c.name for c in spec.columns], paths))
         objects = parsed.select(*keep, "_text", F.when(one_object, F.variant_get(w, "$[0]", "variant")).alias("_obj"))
         extracted = objects.select(
             *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
-            *[F.variant_get(F.col("_obj"), path, "variant").alias(f"_f_{c.name}")
-              for c, path in zip(spec.columns, paths)],
+            *[F.variant_get(F.col("_obj"), path_of[c.name], "string").alias(f"_x_{c.name}") for c in texts],
+            *[F.variant_get(F.col("_obj"), path_of[c.name], "variant").alias(f"_f_{c.name}") for c in numbers],
         )
     kinds = extracted.select(
         *keep, "_text", "_not_object",
-        *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in spec.columns
-          if not isinstance(c.dtype, T.StringType)],
-        *[
-            (F.variant_get(F.col(f"_f_{c.name}"), "$", "string") if isinstance(c.dtype, T.StringType)
-             else F.try_variant_get(F.col(f"_f_{c.name}"), "$", _WIDE_DECIMAL)).alias(f"_x_{c.name}")
-            for c in spec.columns
-        ],
+        *[F.col(f"_x_{c.name}") for c in texts],
+        *[F.schema_of_variant(F.col(f"_f_{c.name}")).alias(f"_k_{c.name}") for c in numbers],
+        *[F.try_variant_get(F.col(f"_f_{c.name}"), "$", _WIDE_DECIMAL).alias(f"_x_{c.name}") for c in numbers],
     )
     values, reasons = [], []
     for c in spec.columns:
