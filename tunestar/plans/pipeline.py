@@ -23,10 +23,11 @@ from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
 from tunestar.sources.json_loader import parse_documents
 
+# Folders under the warehouse root that keep rejected lines and files with a reason.
 EVENTS_QUARANTINE = "events_quarantine"
+SONGS_QUARANTINE = "songs_quarantine"
 # Order in which one build numbers its songplays rows, so ids are repeatable.
 SONGPLAY_ORDER = ["start_time", "user_id", "song_id", "artist_id", "session_id", "level", "location", "user_agent"]
-SONGS_QUARANTINE = "songs_quarantine"
 
 
 class BadInputError(ValueError):
@@ -113,7 +114,9 @@ def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_R
     """Append the title-matched fact with ids continuing after the stored maximum.
 
     ``events`` defaults to all of events_staging.  With ``batch`` the rows
-    replace that batch's folder on a repeat; ``start`` fixes the first id.
+    are written at most once under that batch name (the batch's own folder
+    is left out when finding the next id, so a repeat numbers the same way);
+    ``start`` fixes the first id.
     """
     events = wh.read(EVENTS_STAGING) if events is None else events
     rows = songplay_rows(events, wh.read(SONGS_STAGING), max_broadcast_rows)
@@ -227,8 +230,9 @@ def run_etl(wh: Warehouse, events: DataFrame, songs: DataFrame, reset: bool = Fa
 def restart_after_stop(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str, **run_args) -> RunResult:
     """Finish a stopped run so the tables equal one clean run.
 
-    Steps recorded in the run log are kept; every other step is redone in its
-    own batch folder, replacing anything a stopped attempt had committed
-    there.  Restarting a finished run changes nothing.
+    Steps recorded in the run log are kept; every other step is redone under
+    its own batch name, which a stopped attempt may already have committed
+    (the batch is then not written again).  Restarting a finished run
+    changes nothing.
     """
     return run_etl(wh, events, songs, run=run, **run_args)
