@@ -344,3 +344,26 @@ def dedupe_log_events_job(spark, data_dir):
     out = scratch_path(spark, "deduped-events")
     dedupe_log_events(_events(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+FUNNEL_STEPS = (("reached_play", [PLAY_PAGE]), ("reached_thumbs_up", ["Thumbs Up"]),
+                ("reached_upgrade", ["Upgrade", "Submit Upgrade"]))
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """How many logged sessions (known listener, session id) reach a play, a
+    thumbs up and an upgrade page, and how many reach all three."""
+    e = events.where(_known_user() & F.col("ts").isNotNull())
+    per_session = e.groupBy("userId", "sessionId").agg(
+        *[F.max(F.col("page").isin(*pages).cast("int")).alias(name) for name, pages in FUNNEL_STEPS])
+    all_three = F.col("reached_play") * F.col("reached_thumbs_up") * F.col("reached_upgrade")
+    return per_session.agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(name).cast("bigint").alias(name.replace("reached_", "with_")) for name, _ in FUNNEL_STEPS],
+        F.sum(all_three).cast("bigint").alias("with_all"),
+    )
+
+
+def session_funnel_job(spark, data_dir):
+    """Sessions reaching a play, a thumbs up, an upgrade page, and all three."""
+    return session_funnel(_events(spark, data_dir))

@@ -162,3 +162,14 @@ SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level,
 FROM log_events
 GROUP BY ALL
 """
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (SELECT userId, sessionId,
+                  max(CASE WHEN page = 'NextSong' THEN 1 ELSE 0 END) AS p,
+                  max(CASE WHEN page = 'Thumbs Up' THEN 1 ELSE 0 END) AS t,
+                  max(CASE WHEN page IN ('Upgrade', 'Submit Upgrade') THEN 1 ELSE 0 END) AS u
+           FROM log_events WHERE userId <> '' AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT count(*) AS sessions, CAST(sum(p) AS BIGINT) AS with_play, CAST(sum(t) AS BIGINT) AS with_thumbs_up,
+       CAST(sum(u) AS BIGINT) AS with_upgrade, CAST(sum(p * t * u) AS BIGINT) AS with_all
+FROM s
+"""
