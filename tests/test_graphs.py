@@ -73,11 +73,38 @@ def test_listener_components_match_union_find(spark, data_root, folder):
     assert got == expected
 
 
-def test_communities_cover_every_played_artist(spark, sf_small):
+def test_communities_follow_closest_neighbour_links(spark, sf_small):
+    import math
+
     _, nodes = duckdb_rows(sf_small, NODES_SQL)
-    rows = G.artist_communities_job(spark, sf_small).collect()
-    assert sorted(r["artist"] for r in rows) == sorted(n[0] for n in nodes)
-    sizes = {}
-    for r in rows:
-        sizes[r["community"]] = sizes.get(r["community"], 0) + 1
-    assert all(sizes[r["community"]] == r["community_size"] for r in rows)
+    _, edges = duckdb_rows(sf_small, TRANSITIONS_SQL)
+    weight = {}
+    for a, b, w in edges:
+        weight[(a, b)] = weight.get((a, b), 0) + w
+        weight[(b, a)] = weight.get((b, a), 0) + w
+    total = {}
+    for (a, _), w in weight.items():
+        total[a] = total.get(a, 0) + w
+    closest = {}
+    for (a, b), w in weight.items():
+        key = (-w / math.sqrt(total[a] * total[b]), b)
+        if a not in closest or key < closest[a]:
+            closest[a] = key
+    parent = {n[0]: n[0] for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, (_, b) in closest.items():
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[ra] = rb
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r["artist"]: (r["community"], r["community_size"]) for r in G.artist_communities_job(spark, sf_small).collect()}
+    assert got == expected

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.operators.graph import label_propagation, min_label_components, pagerank
+from tunestar.operators.graph import min_label_components, pagerank
+from tunestar.operators.joins import join_small
 from tunestar.plans.sequences import session_plays, transitions
 from tunestar.schemas import PLAY_PAGE
 from tunestar.sources import raw
@@ -35,16 +36,33 @@ def listener_components(events: DataFrame) -> DataFrame:
     return min_label_components(pairs).select(F.col("left").alias("user_id"), "component")
 
 
-def artist_communities(events: DataFrame, rounds: int = 10) -> DataFrame:
-    """Artist communities by label propagation over the undirected transition
-    graph; a community is named by one of its artists, with its size."""
+def artist_communities(events: DataFrame) -> DataFrame:
+    """Artist communities from the undirected transition graph.
+
+    Each artist links to its closest neighbour: the largest transition weight
+    in either direction relative to both artists' total weights (so popular
+    hubs do not attract everyone), ties to the smallest name; communities are
+    the connected components of these links, named by their smallest artist.
+    Dense graphs where label propagation collapses into one community still
+    split into chains of mutually close artists.  Artists without
+    transitions form their own community.
+    """
     e = artist_transition_edges(events)
     both = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), "weight").unionByName(
         e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
     ).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    totals = both.groupBy("a").agg(F.sum("weight").alias("total"))
+    scored = join_small(join_small(both, totals, "a"), totals.select(F.col("a").alias("b"),
+                                                                     F.col("total").alias("b_total")), "b")
+    affinity = F.col("weight") / F.sqrt(F.col("total") * F.col("b_total"))
+    strongest = scored.groupBy("a").agg(F.min_by("b", F.struct(-affinity, F.col("b"))).alias("b"))
+    # Each link is an intermediate node joining its two artists.
+    pairs = strongest.select(F.col("a").alias("left"), F.col("a").alias("right")).unionByName(
+        strongest.select(F.col("b").alias("left"), F.col("a").alias("right")))
+    components = min_label_components(pairs)
     nodes = session_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
-    labels = nodes.join(label_propagation(both, rounds), "node", "left").select(
-        F.col("node").alias("artist"), F.coalesce("label", F.col("node")).alias("community")
+    labels = nodes.join(components.withColumnRenamed("left", "node"), "node", "left").select(
+        F.col("node").alias("artist"), F.coalesce("component", F.col("node")).alias("community")
     )
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("artist", "community", "community_size")
@@ -61,5 +79,5 @@ def listener_components_job(spark, data_dir):
 
 
 def artist_communities_job(spark, data_dir):
-    """Artist communities by label propagation on the transition graph."""
+    """Artist communities: components of each artist's strongest-transition link."""
     return artist_communities(raw.log_events(spark, data_dir))
