@@ -96,34 +96,3 @@ def min_label_components(pairs: DataFrame) -> DataFrame:
         labels = new
         if changed == 0:
             return labels.select("left", F.col("label").alias("component"))
-
-
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """Community labels by synchronous label propagation on an undirected,
-    weighted graph (``a``, ``b``, ``weight``; both directions given).
-
-    Each round every node adopts the label with the largest total edge weight
-    among its neighbours (ties to the smallest label), keeping its own label
-    when it has no neighbours.  Stops early when no label changes.
-    """
-    edges = checkpointed(edges)
-    labels = checkpointed(edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for round_no in range(1, rounds + 1):
-        votes = (
-            join_small(edges, labels.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"), "label")
-            .agg(F.sum("weight").alias("w"))
-        )
-        best = votes.groupBy("node").agg(F.min_by("label", F.struct(-F.col("w"), F.col("label"))).alias("best"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.coalesce("best", F.col("label")).alias("label")
-        )
-        new = _keep(new, round_no)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels
