@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.operators.joins import join_small
+from tunestar.operators.joins import is_small
 from tunestar.session import checkpointed
 
 CHECKPOINT_EVERY = 5
@@ -80,11 +80,16 @@ def min_label_components(pairs: DataFrame) -> DataFrame:
     """
     edges = checkpointed(pairs.distinct())
     labels = checkpointed(edges.select("left").distinct().select("left", F.col("left").alias("label")))
+    # Label tables keep their row counts from round to round: check them once.
+    left_small = is_small(labels)
+    right_small = is_small(edges.select("right").distinct())
     round_no = 0
     while True:
         round_no += 1
-        right_labels = join_small(edges, labels, "left").groupBy("right").agg(F.min("label").alias("rlabel"))
-        proposed = join_small(edges, right_labels, "right").groupBy("left").agg(F.min("rlabel").alias("proposed"))
+        right_labels = edges.join(F.broadcast(labels) if left_small else labels, "left").groupBy("right").agg(
+            F.min("label").alias("rlabel"))
+        proposed = edges.join(F.broadcast(right_labels) if right_small else right_labels, "right").groupBy(
+            "left").agg(F.min("rlabel").alias("proposed"))
         new = labels.join(proposed, "left", "left").select(
             "left", F.least("label", F.coalesce("proposed", F.col("label"))).alias("label")
         )
