@@ -13,12 +13,15 @@ enough share a shingle within a short prefix of that order:
   frequent shingles within each group finds the pair of sets, while documents
   that merely share a popular passage are not compared at all.
 
-Sets that share an index key are compared in two steps.  First each set is
-compared with one member of each of its keys, a different one for every key,
-which joins large groups of copies at a cost linear in their size.  Then sets
-that share a key but are still in different components are compared with each
-other.  A bit sketch gives a strict upper bound of the similarity and removes
-most pairs inside the join; the rest are checked on the whole sets.
+Sets that share an index key are compared in three steps, and each step leaves
+out what is already in one component.  First every set is compared with one
+earlier set, the most similar of those that come first under one of its keys; this
+joins most groups of copies with one comparison per copy.  Then it is compared
+with two of many random partners, which joins large and loose groups.  Last, all
+pairs that share a key and are still apart are compared.  A bit sketch gives a
+strict upper bound of the similarity and removes most pairs inside the joins;
+the rest are checked on the whole sets, which are hashed anew from the texts
+rather than stored.
 """
 
 from __future__ import annotations
@@ -39,9 +42,11 @@ BUCKET_BITS = 22           # the table of bucket counts has 4 million entries, w
 BUCKET_SLICES = 16
 FREQUENT_ABOVE_MEAN = 50   # a bucket with this many more sets than the mean holds a frequent shingle
 BITMAP_PLACES = 1 << 23    # size of the bitmap that preselects sets
+NODE_CODE = codes(1, 3000)[0] | np.uint64(1)
 SKETCH_WORDS = 8           # 64-bit words of a set's sketch
 
-SET_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sketch array<bigint>, shingles binary"
+SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sketch array<bigint>, "
+              "slice int, counts binary")
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -55,60 +60,64 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.col("text").cast("string"))
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _node(shingles: np.ndarray) -> int:
+    """A 64-bit id of a set's content."""
+    return int(mix(mix(shingles * NODE_CODE).sum(keepdims=True)).view(np.int64)[0])
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       row_key().alias("row_key"))
+
+
 def shingle_table(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document: the size, a 64-bit content id, the sketch and the packed hashes of its shingle set."""
+    """One row per document: the size, the content id and the sketch of its shingle set.
+
+    Further rows, with ``slice``, hold how many sets of a task have a shingle in each
+    hash bucket.  Their number depends on the number of tasks only.
+    """
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = codes(1, 3000)[0] | np.uint64(1)
+        total = np.zeros(1 << BUCKET_BITS, np.int32)
         for frame in frames:
             at = 0
             for texts in grouped(frame["text"]):
                 sets = shingle_sets(texts, width)
+                total += np.bincount(_bucket(np.concatenate(sets)), minlength=len(total)).astype(np.int32)
+                rows = frame.iloc[at:at + len(texts)]
                 yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].iloc[at:at + len(texts)].astype("Int64").array,
-                    "row_key": frame["row_key"].iloc[at:at + len(texts)].array,
-                    "n_shingles": [len(s) for s in sets],
-                    "node": [int(mix(mix(s * weights).sum(keepdims=True)).view(np.int64)[0]) for s in sets],
-                    "sketch": [_sketch(s) for s in sets],
-                    "shingles": [s.tobytes() for s in sets],
-                })
+                    "doc_id": rows["doc_id"].astype("Int64").array, "row_key": rows["row_key"].array,
+                    "n_shingles": [len(s) for s in sets], "node": [_node(s) for s in sets],
+                    "sketch": [_sketch(s) for s in sets], "slice": pd.array([None] * len(sets), "Int32"), "counts": None})
                 at += len(texts)
+        if total.any():
+            empty = pd.array([None] * BUCKET_SLICES, "Int64")
+            yield pd.DataFrame({
+                "doc_id": empty, "row_key": empty, "n_shingles": empty, "node": empty, "sketch": None,
+                "slice": pd.array(range(BUCKET_SLICES), "Int32"),
+                "counts": [s.tobytes() for s in total.reshape(BUCKET_SLICES, -1)]})
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       row_key().alias("row_key")).mapInPandas(build, SET_SCHEMA)
-
-
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return _keyed_texts(docs).mapInPandas(build, SET_SCHEMA)
 
 
-def frequent_buckets(sets: DataFrame) -> bytes:
+def frequent_buckets(table: DataFrame) -> bytes:
     """A bit per hash bucket: whether more sets than usual have a shingle in it.
 
-    Every task counts all its sets into one array of fixed size; the arrays
-    are added slice by slice.  The result has 512 KB for any corpus.
+    The arrays of all tasks are added slice by slice.  The result has 512 KB for any corpus.
     """
-    width = (1 << BUCKET_BITS) // BUCKET_SLICES
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BUCKET_BITS, np.int32)
-        for frame in frames:
-            for start in range(0, len(frame), 500):
-                packed = b"".join(frame["shingles"].iloc[start:start + 500])
-                total += np.bincount(_bucket(np.frombuffer(packed, np.uint64)), minlength=len(total)).astype(np.int32)
-        if total.any():
-            yield pd.DataFrame({"part": range(BUCKET_SLICES),
-                                "counts": [s.tobytes() for s in total.reshape(BUCKET_SLICES, width)]})
-
     slices = (
-        sets.select("shingles").mapInPandas(count, "part int, counts binary").rdd
-        .map(lambda r: (r["part"], np.frombuffer(bytes(r["counts"]), np.int32).astype(np.int64)))
+        table.where("slice is not null").select("slice", "counts").rdd
+        .map(lambda r: (r["slice"], np.frombuffer(bytes(r["counts"]), np.int32).astype(np.int64)))
         .reduceByKey(np.add, BUCKET_SLICES).persist()
     )
     limit = slices.map(lambda kv: int(kv[1].sum())).sum() / (1 << BUCKET_BITS) + FREQUENT_ABOVE_MEAN
     bits = dict(slices.mapValues(lambda c: np.packbits(c > limit).tobytes()).collect())
     slices.unpersist()
-    return b"".join(bits.get(i, bytes(width // 8)) for i in range(BUCKET_SLICES))
+    return b"".join(bits.get(i, bytes((1 << BUCKET_BITS) // BUCKET_SLICES // 8)) for i in range(BUCKET_SLICES))
 
 
 def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -133,31 +142,34 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
-def postings(sets: DataFrame, frequent: bytes, percent: int) -> DataFrame:
+def postings(docs: DataFrame, width: int, frequent: bytes, percent: int) -> DataFrame:
     """(``key``, ``node``) for every index key that at least two different sets share."""
-    shared = sets.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
         for frame in frames:
-            frame = frame.drop_duplicates("node")
-            for start in range(0, len(frame), 1000):
-                rows = frame.iloc[start:start + 1000]
-                keys = [index_keys(np.frombuffer(s, np.uint64), table, percent) for s in rows["shingles"]]
-                yield pd.DataFrame({"key": np.concatenate(keys),
-                                    "node": np.repeat(rows["node"].to_numpy(), [len(k) for k in keys])})
-
-    rows = sets.where("n_shingles > 0").select("node", "shingles").mapInPandas(index, "key bigint, node bigint")
+            for texts in grouped(frame["text"].drop_duplicates()):
+                sets = [s for s in shingle_sets(texts, width) if len(s)]
+                keys = [index_keys(s, table, percent) for s in sets]
+                if keys:
+                    yield pd.DataFrame({"key": np.concatenate(keys),
+                                        "node": np.repeat([_node(s) for s in sets], [len(k) for k in keys])})
+
+    rows = _keyed_texts(docs).select("text").mapInPandas(index, "key bigint, node bigint")
     several = rows.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
     return rows.join(several, "key", "left_semi").distinct()
 
 
+def _difference() -> Column:
+    """A lower bound of the number of shingles that only one of the sides ``a`` and ``b`` has."""
+    return sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
-    """Whether the sketches of sides ``a`` and ``b`` leave room for enough common shingles."""
-    differing = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)),
-                    F.lit(0))
+    """Whether ``a`` and ``b`` are apart and their sketches leave room for enough common shingles."""
     both = F.col("a.n") + F.col("b.n")
-    return (both - differing) * (100 + percent) >= 2 * percent * both
+    return (F.col("a.component") != F.col("b.component")) & ((both - _difference()) * (100 + percent) >= 2 * percent * both)
 
 
 @F.pandas_udf(LongType())
@@ -168,39 +180,62 @@ def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in pairs], dtype="int64")
 
 
-def _wanted_sets(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The packed set of each of ``nodes``, once.
+def _wanted_sets(docs: DataFrame, width: int, table: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and packed shingles of each of ``nodes``, and of a few others.
 
-    A bitmap of fixed size (1 MB) removes most other sets where they are
-    read, so they are not shuffled; the join then settles the rest.
+    A bitmap of fixed size (1 MB) selects the rows whose texts are hashed, one for each node.
     """
-    place = F.pmod(F.col("node"), F.lit(BITMAP_PLACES)) + 1
-    bits = nodes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+    rows = table.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
+    place = F.pmod(F.col("row_key"), F.lit(BITMAP_PLACES)) + 1
+    bits = rows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    shared = sets.sparkSession.sparkContext.broadcast({r["part"]: bytes(r["bits"]) for r in bits})
+    shared = docs.sparkSession.sparkContext.broadcast({r["part"]: bytes(r["bits"]) for r in bits})
 
-    def matching(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [shared.value.get(i + 1, bytes(4096)) for i in range(BITMAP_PLACES // 32768)]
         wanted = np.unpackbits(np.frombuffer(b"".join(parts), np.uint8), bitorder="little").astype(bool)
         for frame in frames:
-            yield frame[wanted[frame["node"].to_numpy() % BITMAP_PLACES]]
+            chosen = frame["text"][wanted[frame["row_key"].to_numpy() % BITMAP_PLACES]]
+            for texts in grouped(chosen):
+                sets = shingle_sets(texts, width)
+                yield pd.DataFrame({"node": [_node(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    found = sets.select("node", "shingles").mapInPandas(matching, "node bigint, shingles binary")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    found = _keyed_texts(docs).select("row_key", "text").mapInPandas(build, "node bigint, shingles binary")
+    return found.repartition("node").dropDuplicates(["node"])
 
 
-def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, width: int, table: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``src``, ``dst``, ``both`` = sum of set sizes) whose similarity is high enough."""
+    pairs = checkpointed(pairs.distinct(), "pairs")
     nodes = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
-    known = checkpointed(_wanted_sets(sets, nodes), "sets")
-    common = common_shingles("a", "b")
-    return (
+    known = _wanted_sets(docs, width, table, nodes)
+    return checkpointed(
         pairs.join(known.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
         .join(known.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst")
-        .select("src", "dst", "both", common.alias("common"))
+        .select("src", "dst", "both", common_shingles("a", "b").alias("common"))
         .where(F.col("common") * (100 + percent) >= percent * F.col("both"))
-        .select("src", "dst")
-    )
+        .select("src", "dst"), "links")
+
+
+def _pair() -> list[Column]:
+    return [F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"),
+            (F.col("a.n") + F.col("b.n")).alias("both")]
+
+
+def _nearest_partners(members: DataFrame, order: Column, count: int, percent: int) -> DataFrame:
+    """For every set the ``count`` most similar, by sketch, of those that are first by ``order`` under its keys."""
+    first = members.groupBy("key").agg(F.min_by(F.struct("node", "n", "sketch", "component"), order).alias("p")).select("key", "p.*")
+    met = members.alias("a").join(first.alias("b"), (F.col("a.key") == F.col("b.key")) & _may_link(percent)).select(
+        F.col("a.node").alias("node"), F.struct(_difference().alias("apart"), *_pair()).alias("pair"))
+    best = met.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("pair")), 1, count).alias("pairs"))
+    return best.select(F.explode("pairs").alias("pair")).select("pair.src", "pair.dst", "pair.both")
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with their component so far, under the keys that several components share."""
+    labelled = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return checkpointed(labelled.join(several.select("key"), "key", "left_semi"), "apart")
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -220,36 +255,23 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
-    sets = checkpointed(shingle_table(docs, width), "shingles")
-    sketches = sets.where("n_shingles > 0").groupBy("node").agg(
+    whole = checkpointed(shingle_table(docs, width), "shingles")
+    table = whole.where("slice is null")
+    sketches = table.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    members = checkpointed(postings(sets, frequent_buckets(sets), percent).join(sketches, "node"), "postings")
-
-    # One partner per key, chosen by a hash of key and set, so that a set meets many partners.
-    partners = members.groupBy("key").agg(
-        F.min_by(F.struct("node", "n", "sketch"), F.xxhash64("key", "node")).alias("p")).select("key", "p.*")
-    pair = [F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"),
-            (F.col("a.n") + F.col("b.n")).alias("both")]
-    first = members.alias("a").join(
-        partners.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & _may_link(percent)
-    ).select(*pair).distinct()
-    links = checkpointed(_links(sets, checkpointed(first, "pairs"), percent), "links")
-    joined = connected_components(links)
-
-    # Pairs that share a key and are still apart.
-    labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
-        "x <> y").select("key")
-    apart = checkpointed(labelled.join(open_keys, "key", "left_semi"), "open")
-    rest = apart.alias("a").join(
-        apart.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-        & (F.col("a.component") != F.col("b.component")) & _may_link(percent),
-    ).select(*pair).distinct()
-    more = _links(sets, checkpointed(rest, "pairs"), percent)
-    components = connected_components(links.union(more))
-
-    of_doc = sets.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left").withColumn(
+    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent).join(sketches, "node"), "postings")
+
+    alone = members.withColumn("component", F.col("node"))
+    links = _links(docs, width, table, _nearest_partners(alone, F.col("node"), 1, percent), percent)
+    apart = _still_apart(members, links)
+    random = F.xxhash64("key", "node")
+    links = links.union(_links(docs, width, table, _nearest_partners(apart, random, 2, percent), percent))
+    apart = _still_apart(members, links)
+    rest = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
+                                 & _may_link(percent)).select(*_pair())
+    components = connected_components(links.union(_links(docs, width, table, rest, percent)))
+
+    of_doc = table.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = of_doc.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return of_doc.join(smallest, "component", "left").select(
