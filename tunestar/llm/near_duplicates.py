@@ -45,14 +45,23 @@ BITMAP_PLACES = 1 << 23    # size of the bitmap that preselects sets
 NODE_CODE = codes(1, 3000)[0] | np.uint64(1)
 SKETCH_WORDS = 8           # 64-bit words of a set's sketch
 
-SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sketch array<bigint>, "
+SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sketch array<bigint>, wide binary, "
               "slice int, counts binary")
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles in each of 512 places; two sketches differ in at most as many places as the sets."""
-    places = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
-    return np.packbits(places.astype(np.uint8) & 1).view(np.int64)
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the shingles in each of at least twice as many places, packed to bits.
+
+    Two sketches differ in at most as many places as the sets.
+    """
+    places = 1 << max(9, len(shingles).bit_length() + 1)
+    counts = np.bincount((shingles >> np.uint64(8)).astype(np.int64) % places, minlength=places)
+    return np.packbits(counts.astype(np.uint8) & 1)
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch with ``size`` bytes that the same set has."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def row_key() -> Column:
@@ -89,15 +98,17 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
                 sets = shingle_sets(texts, width)
                 total += np.bincount(_bucket(np.concatenate(sets)), minlength=len(total)).astype(np.int32)
                 rows = frame.iloc[at:at + len(texts)]
+                wide = [_wide_sketch(s) for s in sets]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].astype("Int64").array, "row_key": rows["row_key"].array,
                     "n_shingles": [len(s) for s in sets], "node": [_node(s) for s in sets],
-                    "sketch": [_sketch(s) for s in sets], "slice": pd.array([None] * len(sets), "Int32"), "counts": None})
+                    "sketch": [_folded(w, 8 * SKETCH_WORDS).view(np.int64) for w in wide],
+                    "wide": [w.tobytes() for w in wide], "slice": pd.array([None] * len(sets), "Int32"), "counts": None})
                 at += len(texts)
         if total.any():
             empty = pd.array([None] * BUCKET_SLICES, "Int64")
             yield pd.DataFrame({
-                "doc_id": empty, "row_key": empty, "n_shingles": empty, "node": empty, "sketch": None,
+                "doc_id": empty, "row_key": empty, "n_shingles": empty, "node": empty, "sketch": None, "wide": None,
                 "slice": pd.array(range(BUCKET_SLICES), "Int32"),
                 "counts": [s.tobytes() for s in total.reshape(BUCKET_SLICES, -1)]})
 
@@ -180,6 +191,17 @@ def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in pairs], dtype="int64")
 
 
+@F.pandas_udf(LongType())
+def least_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Places in which two wide sketches differ, after folding the wider one."""
+    result = []
+    for x, y in zip(a, b):
+        size = min(len(x), len(y))
+        apart = _folded(np.frombuffer(x, np.uint8), size) ^ _folded(np.frombuffer(y, np.uint8), size)
+        result.append(int(np.bitwise_count(apart).sum()))
+    return pd.Series(result, dtype="int64")
+
+
 def _wanted_sets(docs: DataFrame, width: int, table: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and packed shingles of each of ``nodes``, and of a few others.
 
@@ -204,9 +226,17 @@ def _wanted_sets(docs: DataFrame, width: int, table: DataFrame, nodes: DataFrame
     return found.repartition("node").dropDuplicates(["node"])
 
 
-def _links(docs: DataFrame, width: int, table: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``src``, ``dst``, ``both`` = sum of set sizes) whose similarity is high enough."""
-    pairs = checkpointed(pairs.distinct(), "pairs")
+def _links(docs: DataFrame, width: int, table: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``src``, ``dst``, ``both`` = sum of set sizes) whose similarity is high enough.
+
+    The wide sketches settle most pairs of long texts that share a passage only.
+    """
+    sketched = (
+        pairs.distinct().join(sketches.select(F.col("node").alias("src"), F.col("wide").alias("a")), "src")
+        .join(sketches.select(F.col("node").alias("dst"), F.col("wide").alias("b")), "dst")
+        .select("src", "dst", "both", least_difference("a", "b").alias("apart")))
+    pairs = checkpointed(sketched.where((F.col("both") - F.col("apart")) * (100 + percent) >= 2 * percent * F.col("both"))
+                         .drop("apart"), "pairs")
     nodes = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
     known = _wanted_sets(docs, width, table, nodes)
     return checkpointed(
@@ -257,19 +287,20 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         raise ValueError("percent must be over 50 and at most 100")
     whole = checkpointed(shingle_table(docs, width), "shingles")
     table = whole.where("slice is null")
-    sketches = table.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent).join(sketches, "node"), "postings")
+    sketches = checkpointed(table.where("n_shingles > 0").groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")), "sketches")
+    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent).join(sketches.drop("wide"), "node"),
+                           "postings")
 
     alone = members.withColumn("component", F.col("node"))
-    links = _links(docs, width, table, _nearest_partners(alone, F.col("node"), 1, percent), percent)
+    links = _links(docs, width, table, sketches, _nearest_partners(alone, F.col("node"), 1, percent), percent)
     apart = _still_apart(members, links)
     random = F.xxhash64("key", "node")
-    links = links.union(_links(docs, width, table, _nearest_partners(apart, random, 2, percent), percent))
+    links = links.union(_links(docs, width, table, sketches, _nearest_partners(apart, random, 2, percent), percent))
     apart = _still_apart(members, links)
     rest = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                                  & _may_link(percent)).select(*_pair())
-    components = connected_components(links.union(_links(docs, width, table, rest, percent)))
+    components = connected_components(links.union(_links(docs, width, table, sketches, rest, percent)))
 
     of_doc = table.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -17,7 +17,7 @@ MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
 #: Characters hashed together; bounds the memory of one call to about 50 bytes each.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 300_000
 
 IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
