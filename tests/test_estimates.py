@@ -56,3 +56,14 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     assert abs(len(rows) - f * plays) <= 4 * math.sqrt(plays * f * (1 - f))
     assert all(r["page"] == "NextSong" for r in rows)
     assert a.columns == spark.read.parquet(f"{d}/log_events.parquet").columns
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    whole = sorted(map(repr, E.sample_plays_job(spark, d).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sorted(map(repr, E.sample_plays_job(spark, d).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

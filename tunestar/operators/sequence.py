@@ -88,7 +88,8 @@ def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], f
     starts without a flagged row continues the previous partition's segment.
     """
     keys = _keys(group_cols, order_cols, descending)
-    running = _in_partition(keys).rowsBetween(Window.unboundedPreceding, 0)
+    # Rows that tie on the keys share one value, whatever order they arrive in.
+    running = _in_partition(keys).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     marked = df.withColumn("_flagged", F.when(flag, value))
     local = checkpointed(
         marked.withColumn("_local", F.last("_flagged", ignorenulls=True).over(running))

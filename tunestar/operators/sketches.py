@@ -36,6 +36,10 @@ def quantiles(df: DataFrame, value: str, levels: list[float], accuracy: int = 10
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same
-    input files, fraction and seed give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a Parquet table independently with probability ``fraction``.
+
+    The choice depends on the row's file name, its place in the file and ``seed``, not on how
+    the files are split into tasks.
+    """
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return df.where(F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53)) < fraction)

@@ -211,8 +211,10 @@ def run_etl(wh: Warehouse, events: DataFrame, songs: DataFrame, reset: bool = Fa
     location with the most songplays rows (ties to the smallest name).
     """
     wh.create_all()
-    if reset:
+    if reset and (run is None or not RunLog(wh).steps(run)):   # a resumed run has reset its tables already
         reset_schema(wh)
+        if run is not None:
+            RunLog(wh).mark(run, "reset")
     stage_run(wh, events, songs, run)
     build_star(wh, weekday_days, run=run)
     if run is not None:

@@ -128,7 +128,7 @@ def artist_geo_grid_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.artist_geo_grid_plays(wh.read(SONGPLAYS), wh.read(ARTISTS))
 
 
-def run_etl_job(spark: SparkSession, data_dir: str, reset: bool = True) -> DataFrame:
+def run_etl_job(spark: SparkSession, data_dir: str, reset: bool = False) -> DataFrame:
     """The whole run on a fresh warehouse; returns the row-count audit."""
     wh = fresh_warehouse(spark, "run")
     result = pipeline.run_etl(wh, raw.log_events(spark, data_dir), raw.song_docs(spark, data_dir), reset=reset)
