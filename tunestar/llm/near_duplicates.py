@@ -43,7 +43,7 @@ BUCKET_SLICES = 16
 FREQUENT_ABOVE_MEAN = 50   # a bucket with this many more sets than the mean holds a frequent shingle
 BITMAP_PLACES = 1 << 23    # size of the bitmap that preselects sets
 NODE_CODE = codes(1, 3000)[0] | np.uint64(1)
-SKETCH_WORDS = 8           # 64-bit words of a set's sketch
+SKETCH_WORDS = 16          # 64-bit words of a set's sketch
 
 SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sketch array<bigint>, wide binary, "
               "slice int, counts binary")
@@ -54,7 +54,7 @@ def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
 
     Two sketches differ in at most as many places as the sets.
     """
-    places = 1 << max(9, len(shingles).bit_length() + 1)
+    places = 1 << max(10, len(shingles).bit_length() + 1)
     counts = np.bincount((shingles >> np.uint64(8)).astype(np.int64) % places, minlength=places)
     return np.packbits(counts.astype(np.uint8) & 1)
 
@@ -252,18 +252,23 @@ def _pair() -> list[Column]:
             (F.col("a.n") + F.col("b.n")).alias("both")]
 
 
-def _nearest_partners(members: DataFrame, order: Column, count: int, percent: int) -> DataFrame:
+def _nearest_partners(members: DataFrame, sketches: DataFrame, order: Column, count: int, percent: int) -> DataFrame:
     """For every set the ``count`` most similar, by sketch, of those that are first by ``order`` under its keys."""
-    first = members.groupBy("key").agg(F.min_by(F.struct("node", "n", "sketch", "component"), order).alias("p")).select("key", "p.*")
-    met = members.alias("a").join(first.alias("b"), (F.col("a.key") == F.col("b.key")) & _may_link(percent)).select(
-        F.col("a.node").alias("node"), F.struct(_difference().alias("apart"), *_pair()).alias("pair"))
-    best = met.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("pair")), 1, count).alias("pairs"))
+    first = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("p"))
+    met = members.join(first, "key").where(F.col("component") != F.col("p.component")).select(
+        "node", F.col("p.node").alias("partner")).distinct()
+    sides = (
+        met.join(sketches.select("node", F.struct("node", "n", "sketch", F.lit(0).alias("component")).alias("a")), "node")
+        .join(sketches.select(F.col("node").alias("partner"),
+                           F.struct("node", "n", "sketch", F.lit(1).alias("component")).alias("b")), "partner")
+        .where(_may_link(percent)).select("node", F.struct(_difference().alias("apart"), *_pair()).alias("pair")))
+    best = sides.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("pair")), 1, count).alias("pairs"))
     return best.select(F.explode("pairs").alias("pair")).select("pair.src", "pair.dst", "pair.both")
 
 
 def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with their component so far, under the keys that several components share."""
-    labelled = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.select("key", "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     return checkpointed(labelled.join(several.select("key"), "key", "left_semi"), "apart")
 
@@ -289,15 +294,14 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     table = whole.where("slice is null")
     sketches = checkpointed(table.where("n_shingles > 0").groupBy("node").agg(
         F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")), "sketches")
-    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent).join(sketches.drop("wide"), "node"),
-                           "postings")
+    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent), "postings")
 
     alone = members.withColumn("component", F.col("node"))
-    links = _links(docs, width, table, sketches, _nearest_partners(alone, F.col("node"), 1, percent), percent)
+    links = _links(docs, width, table, sketches, _nearest_partners(alone, sketches, F.col("node"), 1, percent), percent)
     apart = _still_apart(members, links)
     random = F.xxhash64("key", "node")
-    links = links.union(_links(docs, width, table, sketches, _nearest_partners(apart, random, 2, percent), percent))
-    apart = _still_apart(members, links)
+    links = links.union(_links(docs, width, table, sketches, _nearest_partners(apart, sketches, random, 2, percent), percent))
+    apart = _still_apart(apart, links).join(sketches.drop("wide"), "node")
     rest = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                                  & _may_link(percent)).select(*_pair())
     components = connected_components(links.union(_links(docs, width, table, sketches, rest, percent)))
