@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tunestar.operators import graph
 from tunestar.plans import graphs as G
 from tests.oracle import duckdb_rows
 
@@ -108,3 +109,19 @@ def test_communities_follow_closest_neighbour_links(spark, sf_small):
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     got = {r["artist"]: (r["community"], r["community_size"]) for r in G.artist_communities_job(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    # Made-up chain: listener i shares one title with listener i + 1.
+    names = [f"{i:04d}" for i in range(300)]
+    pairs = [(n, t) for i, n in enumerate(names) for t in (names[i - 1] if i else "first", n)]
+    got = graph.bipartite_components(spark.createDataFrame(pairs, "left string, right string")).collect()
+    assert sorted(tuple(r) for r in got) == [(n, "0000") for n in names]
+
+
+def test_pagerank_fails_rather_than_return_unsettled_ranks(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "b", 1.0)],
+                                  "src string, dst string, weight double")
+    nodes = edges.selectExpr("src AS node").distinct()
+    with pytest.raises(RuntimeError, match="converged"):
+        graph.pagerank(nodes, edges, max_rounds=2)

@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tunestar.operators.joins import hot_keys, skew_split_join
+from tunestar.operators.joins import hot_keys, join_per_key, skew_split_join
 from tunestar.operators.star import songplay_rows
 from tunestar.schemas import SONGS_STAGING
 from tunestar.operators.star import conform
@@ -25,6 +25,16 @@ def test_fact_is_the_same_with_and_without_broadcast(spark, odd_dir):
     events = spark.read.parquet(f"{odd_dir}/log_events.parquet")
     songs = conform(spark.read.parquet(f"{odd_dir}/song_docs.parquet"), SONGS_STAGING)
     broadcast = Counter(tuple(r) for r in songplay_rows(events, songs).collect())
-    shuffled = Counter(tuple(r) for r in songplay_rows(events, songs, max_broadcast_rows=0).collect())
+    shuffled = Counter(tuple(r) for r in songplay_rows(events, songs, max_broadcast_bytes=0).collect())
     assert broadcast == shuffled
     assert shuffled
+
+
+def test_join_per_key_equals_plain_join(spark):
+    # Made-up rows: one listener has most of them.
+    rows = spark.createDataFrame([("17", i) for i in range(2000)] + [(f"u{i % 30}", i) for i in range(300)]
+                                 + [(None, -1)], "userId string, v int")
+    per_key = rows.where("userId <> 'u3'").groupBy("userId").agg(F.count("*").alias("key_rows"), F.max("v").alias("top"))
+    got = Counter(tuple(r) for r in join_per_key(rows, per_key, "userId", share=0.05).select("userId", "v", "top").collect())
+    want = Counter(tuple(r) for r in rows.join(per_key, "userId").select("userId", "v", "top").collect())
+    assert got == want

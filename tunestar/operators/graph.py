@@ -1,11 +1,10 @@
-"""Iterative graph algorithms on edge DataFrames.
+"""Graph algorithms on edge DataFrames.
 
-Each round is a join and an aggregation; a hub node is combined map-side by
-partial aggregation.  Rounds are persisted and every few rounds cut from
-their lineage with a checkpoint in the shared folder, so the plan stays
-small and a lost executor only recomputes from the last checkpoint.  The
-only values brought to the driver are one or two numbers per round
-(convergence checks).
+PageRank runs one join and one aggregation per round.  Edges stay partitioned
+by their source and nodes by their name, so a round moves the ranks and the
+pre-aggregated inflows, never the edges.  Every few rounds the ranks are
+written to the shared folder, so the plan stays small and a lost executor
+repeats a few rounds at most.  Two numbers per round reach the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.operators.joins import is_small
+from tunestar.operators.components import connected_components
 from tunestar.session import checkpointed
 
 CHECKPOINT_EVERY = 5
@@ -31,21 +30,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """PageRank of ``nodes`` (column ``node``) over weighted directed ``edges``
     (``src``, ``dst``, ``weight``).  Nodes without out-edges spread their rank
     evenly over all nodes; ranks sum to 1.  Stops when the L1 change of a
-    round falls below ``tol``."""
+    round falls below ``tol``, and raises an error if ``max_rounds`` are not enough."""
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    share = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition("src")
-    )
-    share = checkpointed(share)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
+    share = share.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     base = checkpointed(
         nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    )
+    ).repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = checkpointed(base.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
@@ -67,37 +63,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks, dangling = new, stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds; allow more or a larger tol")
+    share.unpersist()
+    base.unpersist()
     return ranks.select("node", "rank")
 
 
-def min_label_components(pairs: DataFrame) -> DataFrame:
-    """Connected components of a bipartite graph given as (left, right) pairs.
+def bipartite_components(pairs: DataFrame) -> DataFrame:
+    """Connected components of a bipartite graph given as (left, right) text pairs.
 
-    Every left node starts with its own value as label; each round a right
-    node takes the smallest label among its left nodes and each left node the
-    smallest label among its right nodes.  Returns (left, component) with the
-    component's smallest left value.
+    Returns (left, component) with the component's smallest left value.
     """
-    edges = checkpointed(pairs.distinct())
-    labels = checkpointed(edges.select("left").distinct().select("left", F.col("left").alias("label")))
-    # Label tables keep their row counts from round to round: check them once.
-    left_small = is_small(labels)
-    right_small = is_small(edges.select("right").distinct())
-    round_no = 0
-    while True:
-        round_no += 1
-        right_labels = edges.join(F.broadcast(labels) if left_small else labels, "left").groupBy("right").agg(
-            F.min("label").alias("rlabel"))
-        proposed = edges.join(F.broadcast(right_labels) if right_small else right_labels, "right").groupBy(
-            "left").agg(F.min("rlabel").alias("proposed"))
-        new = labels.join(proposed, "left", "left").select(
-            "left", F.least("label", F.coalesce("proposed", F.col("label"))).alias("label")
-        )
-        new = _keep(new, round_no)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "left").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            return labels.select("left", F.col("label").alias("component"))
+    # The marks keep equal values of both sides apart and sort left ones first.
+    edges = pairs.select(F.concat(F.lit("0"), "left").alias("src"), F.concat(F.lit("1"), "right").alias("dst"))
+    return connected_components(edges).where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("left"), F.expr("substring(component, 2)").alias("component"))

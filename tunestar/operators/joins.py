@@ -1,39 +1,18 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helpers: a byte check before a broadcast, and joins that split hot keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension-like side may have to be replicated to every task.  Beyond
-# it the join shuffles both sides and adaptive execution splits skewed keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Bytes of a join side that may be copied to every executor.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated).
-
-    A plain count runs as per-task partial counts (and from file metadata for
-    an unfiltered Parquet table), so checking a large table moves no rows.
-    """
-    return df.count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
-
-    ``bound`` may name a DataFrame with at least as many rows as ``df`` (the
-    table ``df`` was filtered or aggregated from); counting it is cheaper and
-    proves the same limit.
-    """
-    return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only after a size check."""
-    return big.join(checked_broadcast(small, max_rows, bound), on, how)
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes`` (measured, not estimated)."""
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    return (df.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
 
 def hot_keys(df: DataFrame, key: str, share: float) -> list:
@@ -50,24 +29,39 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, share: float = 0.01,
-                    salts: int = 32, seed: int = 17) -> DataFrame:
+                    salts: int = 32, hot: list | None = None) -> DataFrame:
     """Inner equi-join ``big.big_key = small.small_key`` that splits hot keys.
 
     Rows of ``big`` whose key holds at least ``share`` of all rows get a
-    random salt in ``[0, salts)``; the matching ``small`` rows are repeated
-    once per salt, so one hot key is joined by ``salts`` tasks.  All other
-    keys join as usual.  The result has the columns of both sides.
+    salt in ``[0, salts)``; the matching ``small`` rows are repeated
+    once per salt, so one hot key is joined by ``salts`` tasks.  The salt is a hash of
+    the row, so a repeated task deals its rows alike.  All other
+    keys join as usual.  The result has the columns of both sides.  ``hot``
+    gives the hot keys where they are known already.
     """
-    hot = hot_keys(big, big_key, share)
+    hot = hot_keys(big, big_key, share) if hot is None else hot
     if not hot:
         return big.join(small, big[big_key] == small[small_key], "inner")
     is_hot_big = F.col(big_key).isin(hot)
     is_hot_small = F.col(small_key).isin(hot)
     cold = big.where(~is_hot_big).join(small.where(~is_hot_small), big[big_key] == small[small_key], "inner")
-    salted_big = big.where(is_hot_big).withColumn("_salt", F.floor(F.rand(seed) * salts).cast("int"))
+    salted_big = big.where(is_hot_big).withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int"))
     salted_small = small.where(is_hot_small).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     hot_rows = salted_big.join(
         salted_small, (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt"] == salted_small["_salt"]),
         "inner",
     ).drop(salted_big["_salt"]).drop(salted_small["_salt"])
     return cold.unionByName(hot_rows)
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Inner join of ``rows`` to a table with one row per ``key``, splitting hot keys.
+
+    ``per_key`` has a column ``key_rows``, the key's number of rows, so no further
+    pass over ``rows`` is needed to find the hot ones.  Store ``per_key``
+    before, as it is read several times.  At most ``1 / share`` keys reach the driver.
+    """
+    total = per_key.agg(F.sum("key_rows")).first()[0] or 0
+    hot = [r[key] for r in per_key.where(F.col("key_rows") >= share * total).select(key).collect()]
+    small = per_key.drop("key_rows").withColumnRenamed(key, "_key")
+    return skew_split_join(rows, small, key, "_key", hot=hot).drop("_key")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.checks import conformed, required
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS, calendar_columns, start_time
-from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS, is_small, skew_split_join
+from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast, skew_split_join
 from tunestar.schemas import ARTISTS, SONGPLAYS, TableSpec
 
 
@@ -30,11 +30,11 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def title_matches(events: DataFrame, songs: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_share: float = 0.01) -> DataFrame:
+                  max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, hot_share: float = 0.01) -> DataFrame:
     """Every event paired with every song document of exactly the same title.
 
     Only the columns the fact needs are read.  The catalog side is broadcast
-    when its counted size allows; otherwise both sides shuffle on the title
+    when its measured size allows; otherwise both sides shuffle on the title
     and titles holding at least ``hot_share`` of the events are salted so
     that no single task receives a hot title's events.
     """
@@ -42,16 +42,16 @@ def title_matches(events: DataFrame, songs: DataFrame,
         F.col("song").isNotNull()
     )
     s = songs.select("title", "song_id", "artist_id").where(F.col("title").isNotNull())
-    if is_small(songs, max_broadcast_rows):
+    if fits_broadcast(s, max_broadcast_bytes):
         return e.join(F.broadcast(s), e["song"] == s["title"], "inner")
     return skew_split_join(e, s, "song", "title", hot_share)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The songplays fact without its surrogate id."""
     t = SONGPLAYS.name
-    j = title_matches(events, songs, max_broadcast_rows)
+    j = title_matches(events, songs, max_broadcast_bytes)
     return j.select(
         required(start_time(F.col("ts")), t, "start_time").alias("start_time"),
         required(F.col("userId"), t, "user_id").alias("user_id"),

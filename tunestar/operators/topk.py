@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPLITS = 64
-
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (planned as a partial top-k per task)."""
@@ -14,21 +12,12 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
-                    split_cols: list[str], rank_name: str = "rank",
-                    splits: int = DEFAULT_SPLITS) -> DataFrame:
+                    rank_name: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order``, with a rank column.
 
-    A hot group is first cut into ``splits`` pieces by a hash of
-    ``split_cols`` and only the top ``k`` of each piece survive; the final
-    ranking then sees at most ``splits * k`` rows per group.  ``order`` must
+    Spark keeps the first ``k`` rows of each group in every task before it
+    shuffles, so the final ranking sees at most ``k`` rows per group and task.  ``order`` must
     be a total order (end it with a unique key) so ranks are unique.
     """
-    piece = F.pmod(F.xxhash64(*[F.col(c) for c in split_cols]), F.lit(splits))
-    w1 = Window.partitionBy(*[F.col(c) for c in group_cols], piece).orderBy(*order)
-    pruned = df.withColumn("_piece_rank", F.row_number().over(w1)).where(F.col("_piece_rank") <= k)
-    w2 = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order)
-    return (
-        pruned.drop("_piece_rank")
-        .withColumn(rank_name, F.row_number().over(w2))
-        .where(F.col(rank_name) <= k)
-    )
+    ranks = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(ranks)).where(F.col(rank_name) <= k)

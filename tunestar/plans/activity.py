@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import iso_dow, iso_week_monday, ms_timestamp, utc_date, utc_hour
-from tunestar.operators.joins import join_small
+from tunestar.operators.joins import join_per_key
 from tunestar.operators.topk import top_k, top_k_per_group
 from tunestar.schemas import PLAY_PAGE
-from tunestar.session import scratch_path
+from tunestar.session import checkpointed, scratch_path
 from tunestar.sources import raw
 
 ADVERT_PAGE = "Roll Advert"
@@ -125,8 +125,7 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
         .groupBy("cohort_week", "week_offset")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    return join_small(active, sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size",
-                                                          "active_users")
+    return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users")
 
 
 def paid_share_by_location(events: DataFrame) -> DataFrame:
@@ -150,14 +149,13 @@ def ads_per_free_listener_day(events: DataFrame) -> DataFrame:
 def upgrade_conversions(events: DataFrame) -> DataFrame:
     """Listeners who submitted an upgrade: first time, plays before it, days to it."""
     e = events.where(_known_user() & F.col("ts").isNotNull())
-    upgraders = (
+    upgraders = checkpointed(
         e.groupBy("userId")
-        .agg(F.min("ts").alias("first_seen_ms"),
+        .agg(_count_if(_is_play()).alias("key_rows"), F.min("ts").alias("first_seen_ms"),
              F.min(F.when(F.col("page") == UPGRADE_PAGE, F.col("ts"))).alias("first_upgrade_ms"))
-        .where(F.col("first_upgrade_ms").isNotNull())
-    )
+        .where(F.col("first_upgrade_ms").isNotNull()), "upgraders")
     before = (
-        join_small(plays(e).select("userId", "ts"), upgraders.select("userId", "first_upgrade_ms"), "userId")
+        join_per_key(plays(e).select("userId", "ts"), upgraders.select("userId", "first_upgrade_ms", "key_rows"), "userId")
         .where(F.col("ts") < F.col("first_upgrade_ms"))
         .groupBy("userId").agg(F.count(F.lit(1)).alias("plays_before"))
     )
@@ -175,14 +173,13 @@ def churned_users(events: DataFrame) -> DataFrame:
     """Listeners who confirmed a cancellation: when, at which level, how active."""
     e = events.where(_known_user() & F.col("ts").isNotNull())
     cancelled = F.col("page") == CANCELLED_PAGE
-    churners = (
+    churners = checkpointed(
         e.groupBy("userId")
-        .agg(F.min(F.when(cancelled, F.col("ts"))).alias("cancelled_ms"),
+        .agg(F.count(F.lit(1)).alias("key_rows"), F.min(F.when(cancelled, F.col("ts"))).alias("cancelled_ms"),
              F.min_by(F.when(cancelled, F.col("level")), F.when(cancelled, F.col("ts"))).alias("level"))
-        .where(F.col("cancelled_ms").isNotNull())
-    )
+        .where(F.col("cancelled_ms").isNotNull()), "churners")
     activity = (
-        join_small(e.select("userId", "ts", "page"), churners.select("userId", "cancelled_ms"), "userId")
+        join_per_key(e.select("userId", "ts", "page"), churners.select("userId", "cancelled_ms", "key_rows"), "userId")
         .groupBy("userId")
         .agg(
             _count_if(_is_play()).alias("plays"),
@@ -225,7 +222,7 @@ def user_top_songs(events: DataFrame, k: int = 5) -> DataFrame:
     """Each listener's ``k`` most played titles."""
     p = plays(events).where(_known_user() & F.col("song").isNotNull())
     counts = p.groupBy(F.col("userId").alias("user_id"), "song").agg(F.count(F.lit(1)).alias("plays"))
-    ranked = top_k_per_group(counts, ["user_id"], [F.desc("plays"), F.asc("song")], k, split_cols=["song"])
+    ranked = top_k_per_group(counts, ["user_id"], [F.desc("plays"), F.asc("song")], k)
     return ranked.select("user_id", F.col("rank").cast("int"), "song", "plays")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.text import fold_title
-from tunestar.operators.joins import join_small
 from tunestar.schemas import PLAY_PAGE
 from tunestar.sources import raw
 
@@ -152,7 +151,7 @@ def title_match_conflicts(events: DataFrame, docs: DataFrame) -> DataFrame:
     dv = docs.where(F.col("title").isNotNull()).groupBy(
         "title", "artist_name", F.col("duration").cast("decimal(38,5)").alias("dur5")
     ).agg(F.count(F.lit(1)).alias("d_n"))
-    pairs = join_small(ev, dv, "title", bound=docs).select(
+    pairs = ev.join(dv, "title").select(
         "title", "artist", "len5", "e_n", "d_n",
         F.coalesce(F.col("artist") == F.col("artist_name"), F.lit(False)).alias("artist_agrees"),
         F.coalesce(F.col("len5") == F.col("dur5"), F.lit(False)).alias("length_agrees"),

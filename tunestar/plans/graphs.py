@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.operators.graph import min_label_components, pagerank
-from tunestar.operators.joins import join_small
+from tunestar.operators.components import connected_components
+from tunestar.operators.graph import bipartite_components, pagerank
 from tunestar.plans.sequences import session_plays, transitions
 from tunestar.schemas import PLAY_PAGE
 from tunestar.sources import raw
@@ -33,7 +33,7 @@ def listener_components(events: DataFrame) -> DataFrame:
     pairs = events.where(
         (F.col("page") == PLAY_PAGE) & (F.col("userId") != "") & F.col("song").isNotNull()
     ).select(F.col("userId").alias("left"), F.col("song").alias("right"))
-    return min_label_components(pairs).select(F.col("left").alias("user_id"), "component")
+    return bipartite_components(pairs).select(F.col("left").alias("user_id"), "component")
 
 
 def artist_communities(events: DataFrame) -> DataFrame:
@@ -52,16 +52,12 @@ def artist_communities(events: DataFrame) -> DataFrame:
         e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
     ).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     totals = both.groupBy("a").agg(F.sum("weight").alias("total"))
-    scored = join_small(join_small(both, totals, "a"), totals.select(F.col("a").alias("b"),
-                                                                     F.col("total").alias("b_total")), "b")
+    scored = both.join(totals, "a").join(totals.select(F.col("a").alias("b"), F.col("total").alias("b_total")), "b")
     affinity = F.col("weight") / F.sqrt(F.col("total") * F.col("b_total"))
     strongest = scored.groupBy("a").agg(F.min_by("b", F.struct(-affinity, F.col("b"))).alias("b"))
-    # Each link is an intermediate node joining its two artists.
-    pairs = strongest.select(F.col("a").alias("left"), F.col("a").alias("right")).unionByName(
-        strongest.select(F.col("b").alias("left"), F.col("a").alias("right")))
-    components = min_label_components(pairs)
+    components = connected_components(strongest.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     nodes = session_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
-    labels = nodes.join(components.withColumnRenamed("left", "node"), "node", "left").select(
+    labels = nodes.join(components, "node", "left").select(
         F.col("node").alias("artist"), F.coalesce("component", F.col("node")).alias("community")
     )
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))

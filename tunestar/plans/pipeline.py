@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS
 from tunestar.operators.identity import assign_dense_ids
-from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS
+from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES
 from tunestar.operators.star import artist_rows, conform, song_rows, songplay_rows, time_rows, user_rows
 from tunestar.plans import reports
 from tunestar.plans.runlog import RunLog
@@ -108,7 +108,7 @@ def next_songplay_id(wh: Warehouse, excluding_batch: str | None = None) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+def build_songplays(wh: Warehouse, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                     events: DataFrame | None = None, batch: str | None = None,
                     start: int | None = None) -> int:
     """Append the title-matched fact with ids continuing after the stored maximum.
@@ -119,7 +119,7 @@ def build_songplays(wh: Warehouse, max_broadcast_rows: int = DEFAULT_BROADCAST_R
     ``start`` fixes the first id.
     """
     events = wh.read(EVENTS_STAGING) if events is None else events
-    rows = songplay_rows(events, wh.read(SONGS_STAGING), max_broadcast_rows)
+    rows = songplay_rows(events, wh.read(SONGS_STAGING), max_broadcast_bytes)
     first = next_songplay_id(wh, batch) if start is None else start
     numbered = assign_dense_ids(rows, "songplay_id", first, SONGPLAY_ORDER)
     try:
@@ -137,7 +137,7 @@ STAR_STEPS = ("songplays", "users", "songs", "artists", "time")
 
 
 def build_star(wh: Warehouse, weekday_days=DEFAULT_WEEKDAY_DAYS,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, run: str | None = None) -> DataFrame:
+               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, run: str | None = None) -> DataFrame:
     """Append songplays, users, songs, artists and time, in that order.
 
     time is built from the stored songplays.  A failing build raises; tables
@@ -160,7 +160,7 @@ def build_star(wh: Warehouse, weekday_days=DEFAULT_WEEKDAY_DAYS,
             if log is not None and start is None:
                 start = next_songplay_id(wh, run)
                 log.mark(run, "songplays_start", start)
-            n = build_songplays(wh, max_broadcast_rows, batch=run, start=start)
+            n = build_songplays(wh, max_broadcast_bytes, batch=run, start=start)
         elif step == "users":
             n = _append_counted(wh, USERS, user_rows(events), run)
         elif step == "songs":

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.operators.star import artist_rows, conform, song_rows, time_rows, user_rows
+from tunestar.operators.star import artist_rows, conform, song_rows, songplay_rows, time_rows, user_rows
 from tunestar.plans import pipeline, reports
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
-from tunestar.session import scratch_path
+from tunestar.session import checkpointed, scratch_path
 from tunestar.sources import raw
 
 
@@ -40,6 +40,16 @@ def built_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse
     return wh
 
 
+def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All events and song documents in the staging tables' types."""
+    return conform(raw.log_events(spark, data_dir), EVENTS_STAGING), conform(raw.song_docs(spark, data_dir), SONGS_STAGING)
+
+
+def _fact(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The songplays fact without ids, stored once for a report that reads it more than once."""
+    return checkpointed(songplay_rows(events, songs), "fact")
+
+
 def build_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays fact over every log event and song document."""
     wh = staged_warehouse(spark, data_dir, "songplays")
@@ -89,43 +99,43 @@ def row_count_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_gender_job(spark: SparkSession, data_dir: str, gender: str = "F", k: int = 3) -> DataFrame:
     """Top k (artist name, year) pairs by star-join rows of one listener gender."""
-    wh = built_warehouse(spark, data_dir, "top-artists")
-    return reports.top_artists_by_gender(wh.read(SONGPLAYS), wh.read(ARTISTS), wh.read(TIME), wh.read(USERS),
-                                         gender, k)
+    events, songs = _staging(spark, data_dir)
+    fact = _fact(events, songs)
+    return reports.top_artists_by_gender(fact, artist_rows(songs), time_rows(fact), user_rows(events), gender, k)
 
 
 def top_songs_by_location_job(spark: SparkSession, data_dir: str, location: str | None = None,
                               k: int = 1) -> DataFrame:
     """Top song in ``location``; by default the location with the most fact rows."""
-    wh = built_warehouse(spark, data_dir, "top-songs")
-    fact = wh.read(SONGPLAYS)
+    events, songs = _staging(spark, data_dir)
+    fact = _fact(events, songs)
     where = location if location is not None else reports.busiest_location(fact)
-    return reports.top_songs_by_location(fact, wh.read(SONGS), where, k)
+    return reports.top_songs_by_location(fact, song_rows(songs), where, k)
 
 
 def top_songs_per_location_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most played titles in every listener location, over the star schema."""
-    wh = built_warehouse(spark, data_dir, "top-songs-per-location")
-    return reports.top_songs_per_location(wh.read(SONGPLAYS), wh.read(SONGS), k)
+    events, songs = _staging(spark, data_dir)
+    return reports.top_songs_per_location(songplay_rows(events, songs), song_rows(songs), k)
 
 
 def top_artists_per_gender_year_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The top (artist name, year) pairs for every listener gender value."""
-    wh = built_warehouse(spark, data_dir, "top-artists-per-gender")
-    return reports.top_artists_per_gender_year(wh.read(SONGPLAYS), wh.read(ARTISTS), wh.read(TIME),
-                                               wh.read(USERS), k)
+    events, songs = _staging(spark, data_dir)
+    fact = _fact(events, songs)
+    return reports.top_artists_per_gender_year(fact, artist_rows(songs), time_rows(fact), user_rows(events), k)
 
 
 def plays_by_release_decade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-join rows per release decade of the matched song."""
-    wh = built_warehouse(spark, data_dir, "decades")
-    return reports.plays_by_release_decade(wh.read(SONGPLAYS), wh.read(SONGS))
+    events, songs = _staging(spark, data_dir)
+    return reports.plays_by_release_decade(songplay_rows(events, songs), song_rows(songs))
 
 
 def artist_geo_grid_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-join rows and artists per one-degree cell of artist coordinates."""
-    wh = built_warehouse(spark, data_dir, "geo-grid")
-    return reports.artist_geo_grid_plays(wh.read(SONGPLAYS), wh.read(ARTISTS))
+    events, songs = _staging(spark, data_dir)
+    return reports.artist_geo_grid_plays(songplay_rows(events, songs), artist_rows(songs))
 
 
 def run_etl_job(spark: SparkSession, data_dir: str, reset: bool = False) -> DataFrame:
