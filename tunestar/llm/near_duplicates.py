@@ -308,7 +308,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
     of_doc = table.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    smallest = of_doc.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = checkpointed(of_doc.where("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id")), "smallest")   # stored, so that the join can split a large component
     return of_doc.join(smallest, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
