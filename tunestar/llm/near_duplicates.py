@@ -50,11 +50,11 @@ SET_SCHEMA = ("doc_id bigint, row_key bigint, n_shingles bigint, node bigint, sk
 
 
 def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles in each of at least twice as many places, packed to bits.
+    """Parity of the shingles in each of at least eight times as many places, packed to bits.
 
-    Two sketches differ in at most as many places as the sets.
+    Two sketches differ in at most as many places as the sets, and in few less when the sets are similar.
     """
-    places = 1 << max(10, len(shingles).bit_length() + 1)
+    places = 1 << max(10, len(shingles).bit_length() + 3)
     counts = np.bincount((shingles >> np.uint64(8)).astype(np.int64) % places, minlength=places)
     return np.packbits(counts.astype(np.uint8) & 1)
 
