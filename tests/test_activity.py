@@ -23,6 +23,8 @@ CASES = [
     (A.user_sessions_job, Q.USER_SESSIONS_SQL),
     (A.late_events_job, Q.LATE_EVENTS_SQL),
     (A.dedupe_log_events_job, Q.DEDUPE_LOG_EVENTS_SQL),
+    (A.artist_plays_by_hour_job, Q.ARTIST_PLAYS_BY_HOUR_SQL),
+    (A.peak_concurrent_plays_job, Q.PEAK_CONCURRENT_PLAYS_SQL),
     (A.session_funnel_job, Q.SESSION_FUNNEL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]

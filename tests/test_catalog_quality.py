@@ -14,6 +14,7 @@ CASES = [
     (C.artist_variants_job, CQ.ARTIST_VARIANTS_SQL),
     (C.song_id_conflicts_job, CQ.SONG_ID_CONFLICTS_SQL),
     (C.duplicate_song_docs_job, CQ.DUPLICATE_SONG_DOCS_SQL),
+    (C.monthly_song_statement_job, CQ.MONTHLY_SONG_STATEMENT_SQL),
     (C.title_match_conflicts_job, CQ.TITLE_MATCH_CONFLICTS_SQL),
     (Q.validate_staging_types_job, QQ.VALIDATE_STAGING_TYPES_SQL),
     (Q.required_column_violations_job, QQ.REQUIRED_COLUMN_VIOLATIONS_SQL),

@@ -38,3 +38,8 @@ def conformed(value: Column, spec: Spec, table: str) -> Column:
 def required(value: Column, table: str, name: str) -> Column:
     """Pass a value through, failing the job on a null."""
     return F.coalesce(value, F.raise_error(F.lit(f"{table}.{name}: null in a required column")))
+
+
+def unchecked(value: Column, table: str, name: str) -> Column:
+    """Pass every value through, for callers that set rows with nulls aside themselves."""
+    return value

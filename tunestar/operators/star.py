@@ -48,28 +48,31 @@ def title_matches(events: DataFrame, songs: DataFrame,
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
-                  max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """The songplays fact without its surrogate id."""
+                  max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, check=required) -> DataFrame:
+    """The songplays fact without its surrogate id.
+
+    ``check`` guards the required columns, here and in the builders below; ``unchecked`` lets nulls pass.
+    """
     t = SONGPLAYS.name
     j = title_matches(events, songs, max_broadcast_bytes)
     return j.select(
-        required(start_time(F.col("ts")), t, "start_time").alias("start_time"),
-        required(F.col("userId"), t, "user_id").alias("user_id"),
+        check(start_time(F.col("ts")), t, "start_time").alias("start_time"),
+        check(F.col("userId"), t, "user_id").alias("user_id"),
         F.col("level"),
-        required(F.col("song_id"), t, "song_id").alias("song_id"),
-        required(F.col("artist_id"), t, "artist_id").alias("artist_id"),
-        required(F.col("sessionId"), t, "session_id").cast("smallint").alias("session_id"),
+        check(F.col("song_id"), t, "song_id").alias("song_id"),
+        check(F.col("artist_id"), t, "artist_id").alias("artist_id"),
+        check(F.col("sessionId"), t, "session_id").cast("smallint").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
     )
 
 
-def user_rows(events: DataFrame) -> DataFrame:
+def user_rows(events: DataFrame, check=required) -> DataFrame:
     """Distinct (user, names, gender, level) tuples of events with a first name."""
     return (
         events.where(F.col("firstName").isNotNull())
         .select(
-            required(F.col("userId"), "users", "user_id").alias("user_id"),
+            check(F.col("userId"), "users", "user_id").alias("user_id"),
             F.col("firstName").alias("first_name"),
             F.col("lastName").alias("last_name"),
             "gender",
@@ -84,10 +87,10 @@ def song_rows(songs: DataFrame) -> DataFrame:
     return songs.select("song_id", "title", "artist_id", "year", "duration").distinct()
 
 
-def artist_rows(songs: DataFrame) -> DataFrame:
+def artist_rows(songs: DataFrame, check=required) -> DataFrame:
     """Distinct artist tuples of all song documents, the artist_ prefix dropped."""
     return songs.select(
-        required(F.col("artist_id"), ARTISTS.name, "artist_id").alias("artist_id"),
+        check(F.col("artist_id"), ARTISTS.name, "artist_id").alias("artist_id"),
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions.timeparts import iso_dow, iso_week_monday, ms_timestamp, utc_date, utc_hour
+from tunestar.functions.timeparts import MS_PER_DAY, iso_dow, iso_week_monday, ms_timestamp, utc_date, utc_hour
 from tunestar.operators.joins import join_per_key
 from tunestar.operators.topk import top_k, top_k_per_group
 from tunestar.schemas import PLAY_PAGE
@@ -64,6 +64,43 @@ def plays_by_hour_weekday(events: DataFrame) -> DataFrame:
     )
 
 
+def artist_plays_by_hour(events: DataFrame) -> DataFrame:
+    """Plays per logged artist and UTC hour of day, all dates together."""
+    p = plays(events).where(F.col("artist").isNotNull())
+    return p.groupBy("artist", utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """The most songs playing at one millisecond of each UTC day, and the first such millisecond.
+
+    A play runs from its event for the length of its song.  Its start and end become changes of the number of songs
+    playing, summed per millisecond; a day starts with those still playing at midnight.  Running sums go over the
+    minutes of a day and then within each minute, so no task gets more than a minute's 60,000 milliseconds.
+    """
+    p = plays(events).distinct().select("ts", F.col("length").try_cast("decimal(38,5)").alias("length")).where(
+        (F.col("length") > 0) & (F.col("length") <= F.lit("9999.99999").cast("decimal(9,5)")))
+    spans = p.select("ts", (F.col("ts") + F.ceil(F.col("length") * 1000)).cast("bigint").alias("end"))
+    midnight = ((F.floor(F.col("ts") / F.lit(MS_PER_DAY)) + 1) * MS_PER_DAY).cast("bigint")
+    today = F.array(F.struct(F.col("ts").alias("ms"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("ms"), F.lit(-1).alias("change")))
+    both_days = F.array(F.struct(F.col("ts").alias("ms"), F.lit(1).alias("change")),
+                        F.struct(midnight.alias("ms"), F.lit(1).alias("change")),
+                        F.struct(F.col("end").alias("ms"), F.lit(-1).alias("change")))
+    changes = spans.select(F.explode(
+        F.when(F.col("end") == midnight, F.slice(today, 1, 1)).when(F.col("end") > midnight, both_days).otherwise(today)
+    ).alias("c")).select("c.*")
+    minute = F.floor(F.col("ms") / F.lit(60_000))
+    net = checkpointed(changes.groupBy("ms").agg(F.sum("change").alias("change")).withColumn("minute", minute), "changes")
+    day = F.floor(F.col("minute") / F.lit(1440))
+    earlier = Window.partitionBy(day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    at_start = net.groupBy("minute").agg(F.sum("change").alias("change")).select(
+        "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    running = net.join(at_start, "minute").select("ms", (F.col("before") + F.sum("change").over(
+        Window.partitionBy("minute").orderBy("ms"))).alias("playing"))
+    best = running.groupBy(utc_date("ms").alias("day")).agg(F.max(F.struct("playing", (-F.col("ms")).alias("ms"))).alias("b"))
+    return best.select("day", F.col("b.playing").alias("peak_plays"), ms_timestamp(-F.col("b.ms")).alias("peak_at"))
+
+
 def top_artists_by_gender_events(events: DataFrame, gender: str = "F", k: int = 3) -> DataFrame:
     """Top ``k`` (logged artist, UTC year) pairs by plays of one listener gender."""
     p = plays(events).where(F.col("artist").isNotNull() & (F.col("gender") == gender))
@@ -364,3 +401,13 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def session_funnel_job(spark, data_dir):
     """Sessions reaching a play, a thumbs up, an upgrade page, and all three."""
     return session_funnel(_events(spark, data_dir))
+
+
+def artist_plays_by_hour_job(spark, data_dir):
+    """Plays per logged artist and UTC hour of day."""
+    return artist_plays_by_hour(raw.log_events(spark, data_dir))
+
+
+def peak_concurrent_plays_job(spark, data_dir):
+    """The most songs playing at the same moment on each UTC day, and when."""
+    return peak_concurrent_plays(raw.log_events(spark, data_dir))

@@ -173,3 +173,21 @@ SELECT count(*) AS sessions, CAST(sum(p) AS BIGINT) AS with_play, CAST(sum(t) AS
        CAST(sum(u) AS BIGINT) AS with_upgrade, CAST(sum(p * t * u) AS BIGINT) AS with_all
 FROM s
 """
+
+ARTIST_PLAYS_BY_HOUR_SQL = f"""
+SELECT artist, CAST(hour({_TS}) AS INTEGER) AS hour, count(*) AS plays
+FROM log_events WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY 1, 2
+"""
+
+# Every play adds one at its start and takes one away at its end; sums run over all time.
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH p AS (SELECT ts, TRY_CAST(length AS DECIMAL(18,5)) AS l
+           FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong')),
+s AS (SELECT ts AS a, ts + CAST(ceil(l * 1000) AS BIGINT) AS b FROM p WHERE l > 0 AND l <= 9999.99999),
+c AS (SELECT a AS ms, 1 AS d FROM s UNION ALL SELECT b, -1 FROM s
+      UNION ALL SELECT DISTINCT (b - 1) // 86400000 * 86400000, 0 FROM s),
+r AS (SELECT ms, sum(sum(d)) OVER (ORDER BY ms) AS n FROM c GROUP BY ms)
+SELECT CAST(make_timestamp(ms * 1000) AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak_plays,
+       make_timestamp(arg_min(ms, (-n, ms)) * 1000) AS peak_at
+FROM r GROUP BY 1 HAVING max(n) > 0
+"""

@@ -9,10 +9,11 @@ id crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.text import fold_title
+from tunestar.functions.timeparts import utc_date
 from tunestar.schemas import PLAY_PAGE
 from tunestar.sources import raw
 
@@ -164,6 +165,30 @@ def title_match_conflicts(events: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def monthly_song_statement(events: DataFrame, docs: DataFrame) -> DataFrame:
+    """Plays and paid plays per UTC month and credited song.
+
+    Re-delivered events count once.  A play is credited to the song of the same title and artist whose duration is
+    closest to the logged length (ties to the smallest ``song_id``), or to a null song if there is none.  Plays are
+    counted per month, title, artist and length first, so the join sees each such combination once.
+    """
+    def seconds(c: str) -> Column:
+        return F.col(c).try_cast("decimal(38,5)")
+
+    plays = events.where(F.col("page") == PLAY_PAGE).distinct().groupBy(
+        F.trunc(utc_date("ts"), "month").alias("month"), "song", "artist", seconds("length").alias("length")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count(F.when(F.col("level") == "paid", 1)).alias("paid_plays"))
+    songs = docs.where(F.col("song_id").isNotNull()).groupBy(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), seconds("duration").alias("duration")).agg(
+        F.min("song_id").alias("song_id"))
+    apart = F.abs(F.col("length") - F.col("duration"))
+    nearest = F.min(F.when(F.col("song_id").isNotNull(), F.struct(apart.isNull(), apart, "song_id"))).alias("nearest")
+    credited = plays.join(songs, ["song", "artist"], "left").groupBy(
+        "month", "song", "artist", "length", "plays", "paid_plays").agg(nearest)
+    return credited.groupBy("month", F.col("nearest.song_id").alias("song_id")).agg(
+        F.sum("plays").alias("plays"), F.sum("paid_plays").alias("paid_plays"))
+
+
 # Jobs over the input folder.
 
 def artist_catalog_stats_job(spark, data_dir):
@@ -200,3 +225,8 @@ def duplicate_song_docs_job(spark, data_dir):
 
 def title_match_conflicts_job(spark, data_dir):
     return title_match_conflicts(raw.log_events(spark, data_dir), raw.song_docs(spark, data_dir))
+
+
+def monthly_song_statement_job(spark, data_dir):
+    """Monthly plays credited to exactly one catalog song each, with the paid share."""
+    return monthly_song_statement(raw.log_events(spark, data_dir), raw.song_docs(spark, data_dir))

@@ -62,3 +62,14 @@ p AS (SELECT e.event_row, coalesce(e.artist = d.artist_name, false) AS artist_ag
 SELECT artist_agrees, length_agrees, count(*) AS pairs, count(DISTINCT event_row) AS events
 FROM p GROUP BY 1, 2
 """
+
+MONTHLY_SONG_STATEMENT_SQL = """
+WITH p AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM log_events WHERE page = 'NextSong')),
+c AS (SELECT p.n, p.ts, p.level, d.song_id,
+             row_number() OVER (PARTITION BY p.n ORDER BY
+                 abs(TRY_CAST(p.length AS DECIMAL(18,5)) - TRY_CAST(d.duration AS DECIMAL(18,5))) NULLS LAST, d.song_id) AS r
+      FROM p LEFT JOIN song_docs d ON d.title = p.song AND d.artist_name = p.artist)
+SELECT CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month, song_id,
+       count(*) AS plays, count(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM c WHERE r = 1 GROUP BY 1, 2
+"""

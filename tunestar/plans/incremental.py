@@ -5,7 +5,9 @@ files) is appended to events_staging; its songplays continue the dense ids;
 users and time receive only tuples and seconds they do not already hold.
 songs and artists do not change, because the song catalog does not.  Each
 step writes under the batch's name and is recorded in the run log, so a batch
-applied twice, or resumed after a stop, changes nothing further.
+applied twice, or resumed after a stop, changes nothing further.  The log files
+of every batch are recorded too: rows of a file that another batch brought in
+are skipped, whatever the new batch is called.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS
 from tunestar.operators.star import conform, time_rows, user_rows
 from tunestar.plans import pipeline
-from tunestar.plans.runlog import RunLog
+from tunestar.plans.runlog import RunLog, record_log_files, without_applied_files
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import EVENTS_STAGING, SONGPLAYS, TIME, USERS
 
@@ -45,7 +47,9 @@ def apply_log_batch(wh: Warehouse, events: DataFrame, batch: str,
     if "complete" in done:
         return done
     if EVENTS_STAGING.name not in done:
+        events = without_applied_files(wh, events, batch)
         wh.append(EVENTS_STAGING, conform(events, EVENTS_STAGING), batch)
+        record_log_files(wh, events, batch)
         log.mark(batch, EVENTS_STAGING.name)
     staged = _batch_rows(wh, EVENTS_STAGING, batch)
     if "songplays" not in done:

@@ -7,9 +7,9 @@ the two reports.  Every step appends; nothing is deduplicated across runs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,10 @@ from tunestar.operators.identity import assign_dense_ids
 from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES
 from tunestar.operators.star import artist_rows, conform, song_rows, songplay_rows, time_rows, user_rows
 from tunestar.plans import reports
-from tunestar.plans.runlog import RunLog
+from tunestar.plans.runlog import RunLog, record_log_files
 from tunestar.plans.warehouse import Warehouse
-from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
+from tunestar.schemas import (ALL_TABLES, ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
+from tunestar.session import write_once
 from tunestar.sources.json_loader import parse_documents
 
 # Folders under the warehouse root that keep rejected lines and files with a reason.
@@ -44,45 +45,47 @@ class LoadOutcome:
 
 
 def reset_schema(wh: Warehouse) -> None:
-    """Drop all seven tables' rows and recreate them empty."""
+    """Drop all seven tables, free the storage that ``wh`` used for them and create them empty."""
     wh.reset_all()
+    for spec in ALL_TABLES:
+        wh.free_dropped(spec)
 
 
 def _append_parsed(wh: Warehouse, parsed: DataFrame, spec, keys: list[str], quarantine: str,
-                   strict: bool) -> LoadOutcome:
-    parsed = parsed.where(~F.col("blank")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tally = parsed.agg(
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("good"),
-            F.count(F.col("reason")).alias("bad"),
-        ).first()
-        good, bad = int(tally["good"]), int(tally["bad"])
-        if strict and bad:
-            raise BadInputError(f"{spec.name}: {bad} input documents cannot be loaded; nothing was written")
-        loaded = parsed.where(F.col("reason").isNull()).select(*keys, *spec.names)
-        rejected = parsed.where(F.col("reason").isNotNull()).select(*keys, "reason")
-        wh.append(spec, loaded)
+                   strict: bool, run: str | None) -> LoadOutcome:
+    """Store the parsed documents once with their provenance; the table and the quarantine are filled from that copy."""
+    store = f"{wh.root}/{spec.name}_parsed/{run or uuid.uuid4().hex}"
+    write_once(parsed.where(~F.col("blank")), store)
+    parsed = wh.spark.read.schema(parsed.schema).option("recursiveFileLookup", "true").parquet(store)
+    tally = parsed.agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("good"), F.count("reason").alias("bad")).first()
+    good, bad = int(tally["good"]), int(tally["bad"])
+    if strict and bad:
+        raise BadInputError(f"{spec.name}: {bad} input documents cannot be loaded; the table is unchanged")
+    loaded = parsed.where(F.col("reason").isNull()).select(*keys, *spec.names)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*keys, "reason")
+    wh.append(spec, loaded, run)
+    if run is None:
         rejected.write.mode("append").parquet(f"{wh.root}/{quarantine}")
-    finally:
-        parsed.unpersist()
+    else:
+        write_once(rejected, f"{wh.root}/{quarantine}_of_runs/{run}")
     return LoadOutcome(spec.name, good, bad, loaded, rejected)
 
 
 def load_events(wh: Warehouse, lines: DataFrame, strict: bool = False,
-                jsonpaths: list[str] | None = None) -> LoadOutcome:
+                jsonpaths: list[str] | None = None, run: str | None = None) -> LoadOutcome:
     """Append good log lines (path, line_no, text) to events_staging; quarantine bad ones.
 
     Keys map to columns by name, or through ``jsonpaths`` (the i-th path
-    fills the i-th column) when given.
+    fills the i-th column) when given.  With ``run`` a repeated load adds nothing.
     """
     parsed = parse_documents(lines, "text", EVENTS_STAGING, ["path", "line_no"], jsonpaths)
-    return _append_parsed(wh, parsed, EVENTS_STAGING, ["path", "line_no"], EVENTS_QUARANTINE, strict)
+    return _append_parsed(wh, parsed, EVENTS_STAGING, ["path", "line_no"], EVENTS_QUARANTINE, strict, run)
 
 
-def load_songs(wh: Warehouse, files: DataFrame, strict: bool = False) -> LoadOutcome:
+def load_songs(wh: Warehouse, files: DataFrame, strict: bool = False, run: str | None = None) -> LoadOutcome:
     """Append good song files (path, body) to songs_staging; quarantine bad ones."""
     parsed = parse_documents(files, "body", SONGS_STAGING, ["path"])
-    return _append_parsed(wh, parsed, SONGS_STAGING, ["path"], SONGS_QUARANTINE, strict)
+    return _append_parsed(wh, parsed, SONGS_STAGING, ["path"], SONGS_QUARANTINE, strict, run)
 
 
 def load_staging(wh: Warehouse, lines: DataFrame, files: DataFrame, strict: bool = False) -> DataFrame:
@@ -192,6 +195,7 @@ def stage_run(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str | Non
     each table's step is logged and skipped when repeated."""
     log = RunLog(wh) if run is not None else None
     done = log.steps(run) if log else {}
+    record_log_files(wh, events, run or uuid.uuid4().hex)
     for spec, df in ((EVENTS_STAGING, events), (SONGS_STAGING, songs)):
         if spec.name in done:
             continue
@@ -219,14 +223,19 @@ def run_etl(wh: Warehouse, events: DataFrame, songs: DataFrame, reset: bool = Fa
     build_star(wh, weekday_days, run=run)
     if run is not None:
         RunLog(wh).mark(run, "complete")
-    audit = row_count_audit(wh)
+    return RunResult(row_count_audit(wh), *stored_reports(wh, gender, artists_k, location, songs_k))
+
+
+def stored_reports(wh: Warehouse, gender: str = "F", artists_k: int = 3, location: str | None = None,
+                   songs_k: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Top artists of one listener gender and top songs of one location, over the stored tables."""
     fact = wh.read(SONGPLAYS)
     if location is None:
         location = reports.busiest_location(fact)
     top_artists = reports.top_artists_by_gender(fact, wh.read(ARTISTS), wh.read(TIME), wh.read(USERS),
                                                 gender, artists_k)
     top_songs = reports.top_songs_by_location(fact, wh.read(SONGS), location, songs_k)
-    return RunResult(audit, top_artists, top_songs)
+    return top_artists, top_songs
 
 
 def restart_after_stop(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str, **run_args) -> RunResult:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import ms_timestamp
 from tunestar.operators.sequence import carry_forward, with_previous
-from tunestar.schemas import PLAY_PAGE
+from tunestar.plans.warehouse import Warehouse
+from tunestar.schemas import LEVEL_HISTORY, LEVEL_POINTS, PLAY_PAGE
+from tunestar.session import scratch_path
 from tunestar.sources import raw
 
 DEFAULT_GAP_MS = 30 * 60 * 1000
@@ -37,22 +39,25 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFr
     ).drop("session_ms")
 
 
-def level_periods(events: DataFrame) -> DataFrame:
+def level_points(events: DataFrame) -> DataFrame:
+    """(userId, level, ts, events): how often each listener logged a level at each moment."""
+    e = events.where((F.col("userId") != "") & F.col("level").isNotNull() & F.col("ts").isNotNull())
+    return e.groupBy("userId", "level", "ts").agg(F.count(F.lit(1)).alias("events"))
+
+
+def level_periods(points: DataFrame) -> DataFrame:
     """(userId, level, from_ms, events): maximal runs of one subscription level."""
-    e = events.where((F.col("userId") != "") & F.col("level").isNotNull() & F.col("ts").isNotNull()).select(
-        "userId", "level", "ts"
-    )
-    prev = with_previous(e, ["userId"], ["ts", "level"], ["level"])
+    prev = with_previous(points, ["userId"], ["ts", "level"], ["level"])
     starts = F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))
     tagged = carry_forward(prev, ["userId"], ["ts", "level"], starts, F.struct("ts", "level"), "period")
     return tagged.groupBy("userId", F.col("period.ts").alias("from_ms"), F.col("period.level").alias("level")).agg(
-        F.count(F.lit(1)).alias("events")
+        F.sum("events").alias("events")
     )
 
 
-def user_level_history(events: DataFrame) -> DataFrame:
-    """One row per period of constant level, closed by the next period's start."""
-    periods = level_periods(events)
+def user_level_history(points: DataFrame) -> DataFrame:
+    """One row per period of constant level over :func:`level_points`, closed by the next period's start."""
+    periods = level_periods(points)
     nxt = with_previous(periods, ["userId"], ["from_ms", "level"], ["from_ms"], descending=True, prefix="next_")
     return nxt.select(
         F.col("userId").alias("user_id"), "level",
@@ -62,6 +67,23 @@ def user_level_history(events: DataFrame) -> DataFrame:
     )
 
 
+def update_level_history(wh: Warehouse, events: DataFrame, batch: str) -> None:
+    """Bring the stored level history up to date with a batch of events; a repeated batch changes nothing.
+
+    The table of level points keeps what was logged, so that late events correct earlier periods.  Only the periods of
+    listeners in the batch are computed again.  Batches may come in any order.
+    """
+    for spec in (LEVEL_POINTS, LEVEL_HISTORY):
+        wh.create(spec)
+    folder = wh.append(LEVEL_POINTS, level_points(events), batch)
+    touched = wh.read_folder(LEVEL_POINTS, folder).select("userId").distinct()
+    points = wh.read(LEVEL_POINTS).join(touched, "userId", "left_semi").groupBy("userId", "level", "ts").agg(
+        F.sum("events").alias("events"))
+    others = wh.read(LEVEL_HISTORY).join(touched.withColumnRenamed("userId", "user_id"), "user_id", "left_anti")
+    wh.replace(LEVEL_HISTORY, others.unionByName(user_level_history(points)))
+    wh.free_dropped(LEVEL_HISTORY)
+
+
 def level_changes(events: DataFrame) -> DataFrame:
     """Each event whose level differs from the listener's previous event."""
     e = events.where((F.col("userId") != "") & F.col("level").isNotNull() & F.col("ts").isNotNull()).select(
@@ -106,8 +128,10 @@ def sessionize_by_gap_job(spark, data_dir):
 
 
 def user_level_history_job(spark, data_dir):
-    """Periods of constant subscription level per listener."""
-    return user_level_history(raw.log_events(spark, data_dir))
+    """Periods of constant subscription level per listener, read from the stored history."""
+    wh = Warehouse(spark, scratch_path(spark, "levels"))
+    update_level_history(wh, raw.log_events(spark, data_dir), "first")
+    return wh.read(LEVEL_HISTORY)
 
 
 def song_transitions_job(spark, data_dir):

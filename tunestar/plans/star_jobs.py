@@ -159,6 +159,13 @@ def load_events_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.load_events(wh, raw.log_lines(spark, data_dir)).loaded
 
 
+def load_events_jsonpaths_job(spark: SparkSession, data_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Typed good rows of the raw log lines, each column read by its JSON path."""
+    wh = fresh_warehouse(spark, "load-events")
+    paths = paths or [f"$['{name}']" for name in EVENTS_STAGING.names]
+    return pipeline.load_events(wh, raw.log_lines(spark, data_dir), jsonpaths=paths).loaded
+
+
 def load_songs_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed good rows of the raw song files, with their path."""
     wh = fresh_warehouse(spark, "load-songs")

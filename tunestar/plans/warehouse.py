@@ -6,12 +6,15 @@ table's current generation, so a failed append leaves the table as it was.
 An append under a fixed batch name is written at most once: repeating it
 after a stop finds the committed batch and adds nothing.  ``reset`` drops a
 table's rows by starting a new, empty generation (recorded in
-``<root>/generations``); nothing is deleted, so earlier generations stay
-available until an operator removes them.
+``<root>/generations``) and ``replace`` starts one with new rows.
+``free_dropped`` then deletes the files of earlier generations, but only those
+that the same ``Warehouse`` object wrote; ``dropped_files`` lists the others,
+which an operator can remove.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -38,6 +41,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.layout = layout
         self._generations: dict[str, int] | None = None
+        self._written: dict[str, list[str]] = {}   # by generation folder, what this object wrote there
 
     def _load_generations(self) -> dict[str, int]:
         if self._generations is None:
@@ -63,7 +67,7 @@ class Warehouse:
     def create(self, table) -> None:
         """Create the table with no rows unless it already exists."""
         spec = _spec(table)
-        write_once(self._empty(spec), f"{self.path(spec)}/{_EMPTY_BATCH}")
+        self._note(self.path(spec), write_once(self._empty(spec), f"{self.path(spec)}/{_EMPTY_BATCH}"))
 
     def create_all(self) -> None:
         for spec in ALL_TABLES:
@@ -72,12 +76,47 @@ class Warehouse:
     def reset(self, table) -> None:
         """Drop the table's rows: start a new, empty generation."""
         spec = _spec(table)
-        nxt = self.generation(spec) + 1
-        self.spark.createDataFrame([(spec.name, nxt)], _GENERATIONS).coalesce(1).write.parquet(
-            f"{self.root}/generations/{uuid.uuid4().hex}")
-        self._load_generations()[spec.name] = nxt
+        self._start(spec, self.generation(spec) + 1)
         self.create(spec)
 
+    def _start(self, spec: TableSpec, generation: int) -> None:
+        self.spark.createDataFrame([(spec.name, generation)], _GENERATIONS).coalesce(1).write.parquet(
+            f"{self.root}/generations/{uuid.uuid4().hex}")
+        self._load_generations()[spec.name] = generation
+
+    def replace(self, table, rows: DataFrame) -> None:
+        """Give the table other rows, which may be computed from its present ones.
+
+        They are written to a new generation, which readers see once it is whole.
+        Its number is the time, so what a stopped attempt left is never read.
+        """
+        spec = _spec(table)
+        generation = max(self.generation(spec) + 1, time.time_ns())
+        folder = f"{self.root}/{spec.name}/gen-{generation:06d}"
+        path = f"{folder}/append-{uuid.uuid4().hex}"
+        rows.select(*spec.names).write.parquet(path)
+        self._note(folder, path)
+        self._start(spec, generation)
+
+    def _note(self, generation_folder: str, written: str | None) -> None:
+        if written is not None:
+            self._written.setdefault(generation_folder, []).append(written)
+
+    def free_dropped(self, table) -> None:
+        """Delete what this object wrote to earlier generations of the table."""
+        spec = _spec(table)
+        for folder in [f for f in self._written if f.startswith(f"{self.root}/{spec.name}/") and f != self.path(spec)]:
+            for written in self._written.pop(folder):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def dropped_files(self, table) -> DataFrame:
+        """``path`` of every data file that earlier generations of the table still have in storage."""
+        spec = _spec(table)
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", "*.parquet").load(f"{self.root}/{spec.name}").select("path")
+        return files.where(~F.col("path").contains(f"/{spec.name}/gen-{self.generation(spec):06d}/"))
+
     def reset_all(self) -> None:
         for spec in ALL_TABLES:
             self.reset(spec)
@@ -114,9 +153,10 @@ class Warehouse:
         if batch is None:
             name = f"append-{uuid.uuid4().hex}"
             rows.write.parquet(f"{self.path(spec)}/{name}")
+            self._note(self.path(spec), f"{self.path(spec)}/{name}")
         else:
             name = f"batch-{batch}"
-            write_once(rows, f"{self.path(spec)}/{name}")
+            self._note(self.path(spec), write_once(rows, f"{self.path(spec)}/{name}"))
         return name
 
     def counts(self, tables=ALL_TABLES) -> DataFrame:

@@ -218,3 +218,8 @@ SONG_FILES = T.StructType([T.StructField("path", S), T.StructField("body", S)])
 
 # The app page that records a song being played.
 PLAY_PAGE = "NextSong"
+
+# The stored history of subscription levels, kept beside the seven tables.
+LEVEL_POINTS = TableSpec("level_points", (Column("userId", S), Column("level", S), Column("ts", BIG), Column("events", BIG)))
+LEVEL_HISTORY = TableSpec("level_history", (
+    Column("user_id", S), Column("level", S), Column("valid_from", TS), Column("valid_to", TS), Column("events", BIG)))

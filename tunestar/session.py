@@ -60,14 +60,15 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def write_once(df: DataFrame, folder: str) -> bool:
+def write_once(df: DataFrame, folder: str) -> str | None:
     """Write ``df`` under ``folder`` unless an earlier attempt already committed there.
 
     Each attempt writes its own ``attempt-<id>`` sub-folder.  An attempt that
     never committed leaves only hidden temporary files, which readers skip,
-    so a repeat needs to delete nothing.  Returns True when this call wrote.
+    so a repeat needs to delete nothing.  Returns the folder that this call wrote, if it did.
     """
     if is_committed(df.sparkSession, folder):
-        return False
-    df.write.parquet(f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}")
-    return True
+        return None
+    path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path

@@ -16,6 +16,7 @@ JSON text.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,44 @@ def _typed_field(name: str, dtype: T.DataType, width: int | None):
     raise TypeError(f"unsupported column type {dtype}")
 
 
+_PATH_KEY = re.compile(r"""\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\]""")
+
+_NUMBER_AFTER_KEY = r'((?<!\\)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def path_keys(path: str) -> list[str] | None:
+    """The keys that a JSON path such as ``$.a['b']`` leads through; null if it uses anything but keys."""
+    keys, at = [], 1
+    while at < len(path):
+        step = _PATH_KEY.match(path, at)
+        if step is None:
+            return None
+        keys.append(step.group(1) or step.group(2) or step.group(3))
+        at = step.end()
+    return keys or None
+
+
+def _as_written(text: Column, keys: list[str] | None, value: Column) -> Column:
+    """``value``, or the text of the number that the document has in its place (``1.50``, not ``1.5``).
+
+    Spark's JSON functions rewrite numbers, so documents that may hold one under
+    the key are read again with all numbers in quotes.  A quote inside a text has a
+    backslash before it, so texts stay as they are.  A key can be spelled with
+    escapes, so documents with such keys count as well.
+    """
+    if keys is None:
+        return value
+    last = keys[-1].replace("\\E", "")
+    number = text.rlike(rf'"\Q{last}\E"\s*:\s*-?[0-9]|\\[^"]*"\s*:')
+    schema = T.StringType()
+    for key in reversed(keys):
+        schema = T.StructType([T.StructField(key, schema)])
+    found = F.from_json(F.regexp_replace(text, _NUMBER_AFTER_KEY, '$1"$2"'), schema)
+    for key in keys:
+        found = found.getField(key)
+    return F.when(value.rlike("^-?[0-9]") & number, F.coalesce(found, value)).otherwise(value)
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Parsing is CPU-bound: give an input with fewer partitions than task
     slots (a few large files) one partition per slot.  Inputs that already
@@ -119,7 +158,7 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         )
         extracted = objects.select(
             *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
-            *[F.col(f"_obj.{c.name}").alias(f"_x_{c.name}") for c in texts],
+            *[_as_written(F.col("_text"), [c.name], F.col(f"_obj.{c.name}")).alias(f"_x_{c.name}") for c in texts],
             *[F.col(f"_obj.{c.name}").alias(f"_f_{c.name}") for c in numbers],
         )
     else:
@@ -127,7 +166,8 @@ def parse_documents(df: DataFrame, text_col: str, spec: TableSpec, keep: list[st
         objects = parsed.select(*keep, "_text", F.when(one_object, F.variant_get(w, "$[0]", "variant")).alias("_obj"))
         extracted = objects.select(
             *keep, "_text", F.col("_obj").isNull().alias("_not_object"),
-            *[F.variant_get(F.col("_obj"), path_of[c.name], "string").alias(f"_x_{c.name}") for c in texts],
+            *[_as_written(F.col("_text"), path_keys(path_of[c.name]),
+                          F.variant_get(F.col("_obj"), path_of[c.name], "string")).alias(f"_x_{c.name}") for c in texts],
             *[F.variant_get(F.col("_obj"), path_of[c.name], "variant").alias(f"_f_{c.name}") for c in numbers],
         )
     kinds = extracted.select(
