@@ -73,6 +73,15 @@ def test_quality_measurements(spark, docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3, 4, 5, 11, None}
 
 
+def test_soft_rules_are_as_strict_as_the_host_deserves(spark):
+    # Invented texts: clean ones, one just past the limit for symbols, and junk.
+    clean, edge, junk = words(0, 50), words(0, 50) + " #" * 6, words(0, 50) + " #" * 25
+    rows = [(f"{host}-{name}", text, host) for host, bad in (("good", 4), ("bad", 36)) for name, text in [
+        *((f"clean{i}", clean) for i in range(40 - bad)), *((f"junk{i}", junk) for i in range(bad)), ("edge", edge)]]
+    kept = quality.kept_documents(spark.createDataFrame(rows, "doc_id string, text string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {i for i, text, _ in rows if text == clean} | {"good-edge"}
+
+
 def test_mixing_reaches_target_weights(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"),
                                     F.when(F.col("id") < 3000, "big").otherwise("small").alias("source"))

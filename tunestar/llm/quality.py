@@ -1,10 +1,12 @@
 """Rule-based text quality with verdicts per host.
 
 Each document is measured with built-in functions only.  Hard rules reject a
-document on its own.  Soft rules are weak evidence: a document that breaks one
-is kept unless its host breaks them unusually often.  Host rates are shrunk
-towards the corpus with a beta prior fitted to all hosts, so a host with few
-documents is not judged by chance.
+document on its own.  Soft rules are weak evidence, weighed with the host: the
+more often a host's documents fail, the less a document of it may exceed the soft
+limits.  So clear junk goes everywhere, and a document just past a limit
+only where failures are common.  Host rates are shrunk towards the corpus with a
+beta prior fitted to all hosts, so a host with few documents is not judged by
+chance.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ WINDOW = 8
 POSITION_BITS = 28   # a text has fewer words than this allows
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-HOST_LIMIT = 0.5   # share of soft failures above which a host is distrusted
+HOST_LIMIT = 0.5   # share of failing documents from which a host gets no slack
+MOST_SLACK = 2.0   # times the soft limits that a host without failures may reach
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -110,15 +113,20 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
 
 
-def soft_failed() -> Column:
-    """Soft rules: many symbols, many repeated lines, or implausible word lengths."""
+def soft_failed(slack: Column | float = 1.0) -> Column:
+    """Soft rules: many symbols, many repeated lines, or implausible word lengths; ``slack`` widens every limit."""
     mean_length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
-    return ((F.col("n_symbols") * 10 > F.col("n_words")) | (F.col("n_dup_lines") * 10 > F.col("n_lines") * 3)
-            | (mean_length < 2) | (mean_length > 15))
+    return ((F.col("n_symbols") * 10 > F.col("n_words") * slack) | (F.col("n_dup_lines") * 10 > F.col("n_lines") * 3 * slack)
+            | (mean_length * slack < 2) | (mean_length > slack * 15))
+
+
+def host_slack() -> Column:
+    """How far a document may exceed the soft limits: less for each failure of its host, and nothing from HOST_LIMIT."""
+    return F.greatest(F.lit(1.0), MOST_SLACK - F.col("host_rate") * ((MOST_SLACK - 1) / HOST_LIMIT))
 
 
 def host_rates(rows: DataFrame, host: str) -> DataFrame:
-    """``host``, ``host_rate``: each host's share of soft failures, shrunk with a beta prior.
+    """``host``, ``host_rate``: each host's share of failing documents, shrunk with a beta prior.
 
     The prior's mean and weight come from the mean and variance of the rates
     of all hosts (method of moments, weighted by documents).  Counting is
@@ -139,15 +147,15 @@ def host_rates(rows: DataFrame, host: str) -> DataFrame:
 def with_verdicts(rows: DataFrame, host: str = "source") -> DataFrame:
     """Add ``base_failed``, ``host_rate`` and ``kept`` to measured rows.
 
-    A document is kept if it breaks no hard rule and, on a distrusted host, no
-    soft rule either.  Documents without a host are judged together as one
+    A document is kept if it breaks no hard rule and exceeds no soft limit by
+    more than its host's slack.  Documents without a host are judged together as one
     host.  ``rows`` are read twice, so pass stored ones.
     """
     rates = checkpointed(host_rates(rows, host), "host-rates")
     joined = rows.drop("base_failed", "host_rate", "kept").join(
         rates, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
     return joined.withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & ~((F.col("host_rate") > HOST_LIMIT) & soft_failed()))
+        "kept", ~F.col("base_failed") & ~soft_failed(host_slack()))
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
