@@ -119,6 +119,19 @@ def test_repeated_passages_and_their_removal(spark, docs):
     assert cleaned.count() == len(TEXTS) and cleaned.columns == docs.columns
 
 
+def test_each_repeated_passage_stays_in_one_document(spark):
+    # Documents with A, A and B, and B; ids and texts vary, so all orders of their keys occur.
+    rows, blocks = [], []
+    for i in range(24):
+        a, b = ([f"{'wж'[i % 2]}{i}x{j}" for j in range(start, start + 100)] for start in (0, 100))
+        rows += [(3 * i, " ".join(a)), (3 * i + 1, " ".join(a + b)), (3 * i + 2, " ".join(b))]
+        blocks += [a, b]
+    cleaned = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = Counter(w for r in cleaned for w in set(r.text.split()))
+    assert all(left[w] for block in blocks for w in block)
+    assert {left[w] for block in blocks for w in block[30:-30]} == {1}   # chunks at the ends may differ between documents
+
+
 def test_archive_round_trip(spark, scratch):
     rows = [(3, "http://a/", "same"), (1, "http://b/\r\nX: y", "same"), (2, None, None), (None, "http://c/", "é"), (1, "http://b/", "same")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")

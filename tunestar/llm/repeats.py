@@ -81,9 +81,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row per document with such a
     passage: ``row_key``, ``doc_id``, ``n_words`` and ``passages`` (``start``, ``end`` in
-    UTF-8 bytes, ``words``, and ``first``: no document with a smaller key has any chunk of
-    it).  A passage is a run of whole chunks of at least ``min_words`` words, so up to a
-    chunk at each end of the common text is missing.  Repeats inside one
+    UTF-8 bytes, ``words``, and ``first``: whether this document has the smallest key of
+    all that have it).  Runs of whole shared chunks with at least ``min_words`` words count, so up to a
+    chunk at each end of the common text is missing.  A run is split into passages where
+    ``first`` changes, so each chunk is first in one document.  Repeats inside one
     document do not count, and equal rows count as one document.
     """
     chunks = chunk_table(docs)
@@ -93,26 +94,48 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "start", "size", "words", (F.col("row_key") == F.col("owner")).alias("first")).alias("chunk"))
     lists = found.groupBy("row_key").agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
 
-    def grow(done, c):
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), (c["start"] + c["size"]).alias("end"),
-                          (last["words"] + c["words"]).alias("words"), (last["first"] & c["first"]).alias("first"))
-        fresh = F.struct(c["start"].alias("start"), (c["start"] + c["size"]).alias("end"), c["words"].alias("words"),
-                         c["first"].alias("first"))
-        touches = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] == c["start"])
-        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(
-            F.concat(done, F.array(fresh)))
-
-    empty = F.array().cast("array<struct<start:int,end:int,words:int,first:boolean>>")
-    runs = F.filter(F.aggregate("chunks", empty, grow), lambda p: p["words"] >= min_words)
-    rows = lists.select("row_key", runs.alias("passages")).where(F.size("passages") > 0)
+    def passage(start, end, words, first):
+        return F.struct(start.alias("start"), end.alias("end"), words.alias("words"), first.alias("first"))
+
+    def with_last(items, item):
+        return F.concat(F.slice(items, 1, F.size(items) - 1), F.array(item))
+
+    def grow(runs, c):
+        end = c["start"] + c["size"]
+        fresh = passage(c["start"], end, c["words"], c["first"])
+        run = F.element_at(runs, -1)
+        last = F.element_at(run["parts"], -1)
+        parts = F.when(last["first"] == c["first"], with_last(
+            run["parts"], passage(last["start"], end, last["words"] + c["words"], c["first"]))).otherwise(
+            F.concat(run["parts"], F.array(fresh)))
+        longer = F.struct(end.alias("end"), (run["words"] + c["words"]).alias("words"), parts.alias("parts"))
+        alone = F.struct(end.alias("end"), c["words"].alias("words"), F.array(fresh).alias("parts"))
+        touches = (F.size(runs) > 0) & (F.get(runs, F.size(runs) - 1)["end"] == c["start"])
+        return F.when(touches, with_last(runs, longer)).otherwise(F.concat(runs, F.array(alone)))
+
+    empty = F.array().cast("array<struct<end:int,words:int,parts:array<struct<start:int,end:int,words:int,first:boolean>>>>")
+    runs = F.filter(F.aggregate("chunks", empty, grow), lambda run: run["words"] >= min_words)
+    passages = F.flatten(F.transform(runs, lambda run: run["parts"]))
+    rows = lists.select("row_key", passages.alias("passages")).where(F.size("passages") > 0)
     ids = docs.where("text is not null").select(row_key().alias("row_key"), "doc_id").distinct()
     return ids.join(rows, "row_key").select("row_key", "doc_id", F.aggregate(
         "passages", F.lit(0), lambda n, p: n + p["words"]).alias("n_words"), "passages")
 
 
+def _word_edge(data: bytes, at: int, step: int) -> int:
+    """The nearest edge of a word from ``at`` on, in the direction of ``step``; of a character if no blank is near."""
+    near = range(at, at + step * (REACH + 1), step)
+    for i in near:
+        if i <= 0 or i >= len(data) or IS_BLANK[data[i]] or IS_BLANK[data[i - 1]]:
+            return i
+    return next(i for i in near if data[i] & 0xC0 != 0x80)
+
+
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with every repeated passage cut from ``text``, except where it is the first."""
+    """``docs`` with every repeated passage cut from ``text``, except where it is the first.
+
+    A word that a passage holds only in part stays.
+    """
 
     @F.pandas_udf(StringType())
     def cut(texts: pd.Series, passages: pd.Series) -> pd.Series:
@@ -120,9 +143,10 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for text, found in zip(texts, passages):
             data, kept, at = encoded(text), [], 0
             for p in found if found is not None else []:
-                if not p["first"]:
-                    kept.append(data[at:p["start"]])
-                    at = p["end"]
+                start, end = _word_edge(data, p["start"], 1), _word_edge(data, p["end"], -1)
+                if not p["first"] and start < end:
+                    kept.append(data[at:start])
+                    at = end
             result.append(None if text is None else b"".join([*kept, data[at:]]).decode("utf-8", "ignore"))
         return pd.Series(result, dtype=object)
 
