@@ -174,6 +174,17 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert decontaminate.find_leaks(asked, benchmark.where("false")).count() == 0
 
 
+def test_benchmark_excerpts_are_found_at_every_offset(spark):
+    item = " ".join(f"{i * i * 7919 % 99991}q" for i in range(90))
+    excerpts = [item[at:at + 160] for at in range(len(item) - 159)]
+    edited = ["".join("#z"[i % 2] if i % 20 == 9 else c for i, c in enumerate(e)) for e in excerpts]
+    asked = spark.createDataFrame([(i, f"{words(i, 30)} {e} {words(i, 30)}") for i, e in enumerate(excerpts + edited)],
+                                  "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id for r in decontaminate.find_leaks(asked, benchmark).collect()}
+    assert found == set(range(2 * len(excerpts)))
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, scratch):
     spark.createDataFrame([(1, words(7000, 60))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for rows in (docs, docs.where("false")):

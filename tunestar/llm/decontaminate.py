@@ -1,10 +1,10 @@
 """Find benchmark passages in documents, also slightly edited ones.
 
-Benchmark items are cut into overlapping probes of 160 characters.  By the
-q-gram lemma, a copy of a probe with at most ``k`` edits keeps all but ``k * q`` of its
-q-grams, and their offsets differ by at most ``k``.  So common q-grams are counted
-in overlapping bands of diagonals, and only regions that reach the bound are
-aligned.
+Benchmark items are cut into overlapping probes, so that every stretch of 160
+characters lies whole in one.  By the q-gram lemma, a copy of a stretch with at most
+``k`` edits keeps all but ``k * q`` of its q-grams, and their offsets differ by at most
+``k``.  So common q-grams are counted in overlapping bands of diagonals, and only
+regions that reach the bound are aligned with the stretches of the probe.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tunestar.llm.words import GOLDEN, codes, encoded, grouped
 from tunestar.session import checkpointed
 
 Q = 10
-PROBE = 160
-STRIDE = 80
+STRETCH = 160
+STRIDE = 80               # a probe holds the stretches that start within one stride
 MIN_PROBE = 40            # shorter items are too common to prove a leak
 EDITS_PER_CHAR = 1 / 16
 TABLE_BITS = 22
@@ -72,6 +72,23 @@ def qgrams(data: np.ndarray) -> np.ndarray:
     return _weighted(sums[Q:] - sums[:-Q], BASE_INVERSE)
 
 
+def _closest(patterns: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int] | None:
+    """Fewest edits between any row of ``patterns`` and any part of ``region``, and where the part ends; None above ``budget``."""
+    columns = np.arange(len(region) + 1, dtype=np.int32)
+    rows = np.zeros((len(patterns), len(columns)), np.int32)
+    for i in range(patterns.shape[1]):
+        step = np.full_like(rows, i + 1)
+        np.minimum(rows[:, :-1] + (region != patterns[:, i, None]), rows[:, 1:] + 1, out=step[:, 1:])
+        rows = np.minimum.accumulate(step - columns, axis=1) + columns
+        if i % 8 == 7:   # edits never decrease with more characters
+            open_ = rows.min(axis=1) <= budget
+            if not open_.any():
+                return None
+            patterns, rows = patterns[open_], rows[open_]
+    best = int(rows.min())
+    return (best, int(rows.argmin()) % len(columns)) if best <= budget else None
+
+
 class Probes:
     """The q-gram index of a block of benchmark items."""
 
@@ -79,20 +96,20 @@ class Probes:
         self.items, self.texts = [], []
         for item, text in items:
             data = simplified(np.frombuffer(encoded(text), np.uint8))
-            last = max(0, len(data) - PROBE)
+            last = max(0, len(data) - STRETCH)
             for at in sorted({*range(0, last, STRIDE), last}):
-                if len(data[at:at + PROBE]) >= MIN_PROBE:
+                if len(data) >= MIN_PROBE:
                     self.items.append(item)
-                    self.texts.append(data[at:at + PROBE])
+                    self.texts.append(data[at:min(at + STRIDE - 1, last) + STRETCH])
         grams = [qgrams(t) for t in self.texts]
-        self.sizes = np.array([len(t) for t in self.texts], np.int64)
+        self.sizes = np.array([min(len(t), STRETCH) for t in self.texts], np.int64)
         self.edits = (self.sizes * EDITS_PER_CHAR).astype(np.int64)
         self.needed = np.maximum(1, self.sizes - Q + 1 - self.edits * Q)
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every)
         self.grams = every[order]
-        self.probe = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
+        self.probe = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
+        self.offset = np.concatenate([*(np.arange(len(g), dtype=np.int32) for g in grams), np.zeros(0, np.int32)])[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self._place(self.grams)] = True
 
@@ -121,20 +138,20 @@ class Probes:
         enough = hits >= self.needed[probe] if len(new) else np.zeros(0, bool)
         return probe[enough], band[enough] * np.maximum(1, self.edits[probe[enough]])
 
-    def distance(self, data: np.ndarray, probe: int, diagonal: int) -> tuple[int, int]:
-        """Fewest edits between a probe and any stretch of ``data`` in the band, and where the stretch ends."""
-        pattern, width = self.texts[probe], max(1, int(self.edits[probe]))
+    def copy(self, data: np.ndarray, probe: int, diagonal: int) -> tuple[int, int] | None:
+        """Edits and end of a copy, in the band of ``data``, of the probe's first stretch, or else of its closest one."""
+        text, size, budget = self.texts[probe], int(self.sizes[probe]), int(self.edits[probe])
+        width = max(1, budget)
         begin = max(0, diagonal - width)
-        region = data[begin:max(0, diagonal + 3 * width + len(pattern))]
-        exact = region.tobytes().find(pattern.tobytes())
+        region = data[begin:max(0, diagonal + 3 * width + len(text))]
+        exact = region.tobytes().find(text[:size].tobytes())
         if exact >= 0:
-            return 0, begin + exact + len(pattern)
-        columns = np.arange(len(region) + 1)
-        row = np.zeros(len(region) + 1, np.int64)
-        for i, char in enumerate(pattern, 1):
-            step = np.concatenate(([i], np.minimum(row[:-1] + (region != char), row[1:] + 1)))
-            row = np.minimum.accumulate(step - columns) + columns
-        return int(row.min()), begin + int(row.argmin())
+            return 0, begin + exact + size
+        stretches = np.lib.stride_tricks.sliding_window_view(text, size)
+        found = _closest(stretches[:1], region, budget)
+        if found is None and len(stretches) > 1:
+            found = _closest(stretches[1:], region, budget)
+        return found and (found[0], begin + found[1])
 
 
 def _matches(probes: Probes, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
@@ -148,8 +165,9 @@ def _matches(probes: Probes, texts: list[str | None]) -> Iterator[tuple[int, int
     source = np.flatnonzero(_kept(PLAIN[whole]))
     ends = np.cumsum([len(p) + 1 for p in parts])
     for probe, diagonal in regions:
-        edits, stop = probes.distance(data, probe, int(diagonal))
-        if edits <= probes.edits[probe]:
+        found = probes.copy(data, probe, int(diagonal))
+        if found is not None:
+            edits, stop = found
             byte = int(source[min(stop, len(source)) - 1])
             text = int(np.searchsorted(ends, byte, "right"))
             inside = parts[text][:byte + 1 - (int(ends[text - 1]) if text else 0)]
@@ -202,7 +220,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
     it (the whole item, if shorter) is there with at most one edit per 16
     characters; case, punctuation and spacing do not count.  Items under 40
     characters and null texts are never found.  Returns ``key``, ``item_id``,
-    ``n_probes`` (stretches found), ``edits`` (of the best one) and ``end_char``
+    ``n_probes`` (copies found), ``edits`` (of the best one) and ``end_char``
     (where the first one ends), one row per pair.
     """
     texts = docs.select(F.col(key), F.col("text").cast("string").alias("text"))
