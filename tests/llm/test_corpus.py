@@ -90,6 +90,13 @@ def test_mixing_reaches_target_weights(spark):
     assert abs(sizes["big"] - 2000) < 200 and abs(sizes["small"] - 2000) < 250
 
 
+def test_mixing_draws_documents_without_an_id_one_by_one(spark):
+    rows = spark.range(4000).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat(F.lit("text "), F.col("id") + 1000).alias("text"),
+                                    F.lit("web").alias("source"))
+    copies = Counter(r.text for r in mixing.mix_sources(rows).collect())
+    assert abs(sum(copies.values()) - 4000) < 300 and len(set(copies.values())) > 3
+
+
 def test_language_spans_of_mixed_text(spark):
     german, english = "der und nicht ist ein auch sich mit dem", "the and that with have this from they would"
     train = spark.createDataFrame([(i, t * 3, lang) for i in range(20) for t, lang in ((german, "de"), (english, "en"))],

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.llm.near_duplicates import row_key
 from tunestar.session import checkpointed
 
 EXPONENT = 0.7
@@ -71,16 +72,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     Documents without a source form a source of their own.  Repeated rows are
     drawn alike.  The order is a random permutation of the whole output:
     rows go to partitions and are sorted there by a hash of document, copy
-    and ``seed``, so one partition holds a random part of every source.
+    and ``seed``, so one partition holds a random part of every source.  Id and text
+    together tell documents apart, so those without an id are drawn one by one too.
     """
     names = [c for c in docs.columns if c != "copy"]
     rates = checkpointed(source_rates(docs, weights, exponent), "rates")
-    place = _uniform(F.col("doc_id"), F.lit(seed))
-    drawn = docs.select(*names).join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source"))).withColumn(
+    place = _uniform(F.col("_key"), F.lit(seed))
+    drawn = docs.select(*names, row_key().alias("_key")).join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source"))).withColumn(
         "_n", F.size(F.filter("cdf", lambda c: c <= place)))
-    copies = drawn.where("_n > 0").select(*names, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-    order = copies.withColumn("_order", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
-    return order.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    copies = drawn.where("_n > 0").select(*names, "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+    order = copies.withColumn("_order", F.xxhash64("_key", "copy", F.lit(seed + 1)))
+    return order.repartition("_order").sortWithinPartitions("_order").drop("_order", "_key")
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
