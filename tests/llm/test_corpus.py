@@ -119,6 +119,19 @@ def test_personal_data_patterns():
     assert pii.pattern_spans("a" * 200_000) == pii.pattern_spans("1" * 200_000) == []
 
 
+@pytest.mark.parametrize("sample_rows", [20_000, 20])
+def test_tagger_learns_every_kind_among_many_numbers(spark, monkeypatch, sample_rows):
+    # Invented numbers and addresses, one of each kind.
+    data = ["a.b@mail.example.com", "10.0.0.255", "4539 1488 0343 6467", "+1 (578) 555-6437"]
+    rows = [(i, " ".join(f"item {i * 100 + j} sold" for j in range(30))) for i in range(300)] + [
+        (1000 + i, f"write to {d} today") for i, d in enumerate(data)]
+    seen = Counter()
+    monkeypatch.setattr(pii, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(pii, "train", lambda windows, tags, seed: seen.update(tags[tags % 2 == 1].tolist()))
+    pii.fit_tagger(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert all(seen[1 + 2 * kind] >= 300 for kind in range(len(pii.KINDS)))
+
+
 def test_repeated_passages_and_their_removal(spark, docs):
     found = {r.doc_id for r in repeats.repeated_passages(docs).collect()}
     assert found == {1, 2, 3, 4, 5, 11}

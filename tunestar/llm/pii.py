@@ -13,17 +13,19 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import cycle, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tunestar.llm.pii_tagger import KINDS, PADDING, STRIDE, WINDOW, Tagger, symbols, train
+from tunestar.session import checkpointed
 
 SAMPLE_ROWS = 20_000       # documents searched for labelled spans
-SAMPLE_WINDOWS = 1_500     # windows the tagger is trained on
+SAMPLE_WINDOWS = 300       # windows of each kind that the tagger is trained on
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -142,32 +144,45 @@ def _apart(spans: list[Span], taken: list[Span] = ()) -> list[Span]:
     return kept
 
 
-def fit_tagger(docs: DataFrame, seed: int = 17) -> Tagger | None:
-    """Train a tagger on spans in a bounded sample of ``docs``; None if it has no personal data.
-
-    The sample has about ``SAMPLE_ROWS`` documents, chosen by a hash of their text, and at most
-    ``SAMPLE_WINDOWS`` windows of them reach the driver.
-    """
-    rows = docs.where("text is not null").select(F.col("text").cast("string").alias("text"))
-    share = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    chosen = rows.where(share * max(1, docs.count()) < SAMPLE_ROWS).where(F.col("text").rlike("[0-9@]"))
+def _labelled(texts: DataFrame, kinds: list[int], seed: int) -> dict[int, list[Row]]:
+    """At most ``SAMPLE_WINDOWS`` spans of each kind with the text around them; kind -1 is other text with digits."""
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for text in frame["text"]:
                 for kind, start, end in pattern_spans(text):
-                    if end - start < STRIDE:
+                    if kind in kinds and end - start < STRIDE:
                         rows.append((kind, text[max(0, start - STRIDE // 2):start], text[start:end], text[end:end + STRIDE]))
-                for m in re.finditer(r"\S*[0-9]\S*", text):
+                for m in re.finditer(r"\S*[0-9]\S*", text) if -1 in kinds else ():
                     if len(m.group()) < STRIDE and not pattern_spans(text[max(0, m.start() - 20):m.end() + 20]):
                         rows.append((-1, text[max(0, m.start() - STRIDE // 2):m.start()], m.group(), text[m.end():m.end() + STRIDE]))
             yield pd.DataFrame(rows, columns=["kind", "before", "span", "after"])
 
-    spans = chosen.mapInPandas(label, "kind int, before string, span string, after string").distinct()
-    sample = spans.orderBy(F.xxhash64("before", "span", "after", F.lit(seed)), "span").limit(SAMPLE_WINDOWS).collect()
-    if not any(r["kind"] >= 0 for r in sample):
+    spans = checkpointed(texts.where(F.col("text").rlike("[0-9@]")).mapInPandas(
+        label, "kind int, before string, span string, after string").distinct(), "labelled")
+    order = F.xxhash64("before", "span", "after", F.lit(seed))
+    return {k: spans.where(F.col("kind") == k).orderBy(order, "span").limit(SAMPLE_WINDOWS).collect() for k in kinds}
+
+
+def fit_tagger(docs: DataFrame, seed: int = 17) -> Tagger | None:
+    """Train a tagger on spans in ``docs``; None if they have no personal data.
+
+    The spans come from about ``SAMPLE_ROWS`` documents, chosen by a hash of their text, and
+    those of a kind that these lack from all documents.  Every kind, and other text with digits,
+    gives ``SAMPLE_WINDOWS`` windows, so common kinds do not crowd out rare ones, whose spans are repeated.
+    """
+    rows = docs.where("text is not null").select(F.col("text").cast("string").alias("text"))
+    share = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    total = docs.count()
+    kinds = list(range(len(KINDS)))
+    spans = _labelled(rows.where(share * max(1, total) < SAMPLE_ROWS), [-1, *kinds], seed)
+    missing = [k for k in kinds if not spans[k]]
+    if missing and total > SAMPLE_ROWS:
+        spans |= _labelled(rows, missing, seed)
+    if not any(spans[k] for k in kinds):
         return None
+    sample = [r for found in spans.values() for r in islice(cycle(found), SAMPLE_WINDOWS)]
     rng = np.random.default_rng(seed)
     windows, tags = [], []
     for r in sample:
