@@ -51,6 +51,39 @@ def checkpointed(df, label: str = "cut"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one computation keeps in the shared folder until it has ended.
+
+    ``keep`` cuts a lineage like :func:`checkpointed`; ``free`` deletes tables that later steps don't read any
+    more, and leaving the ``with`` block deletes the rest.  Only folders that this object wrote are deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.label = label
+        self._kept: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = scratch_path(self.spark, self.label)
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._kept.append((table, path))
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        for table, path in [kept for kept in self._kept if any(kept[0] is t for t in tables)]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._kept = [kept for kept in self._kept if kept[0] is not table]
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.free(*[table for table, _ in self._kept])
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when some write attempt under ``folder`` committed (left its _SUCCESS marker)."""
     try:
