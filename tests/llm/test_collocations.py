@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tunestar.llm import collocations as C
@@ -63,17 +64,26 @@ def test_collocations_equal_plain_counting(spark, rows, least, top):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, least, top)
 
 
-def test_phrases_in_parts_of_a_long_text(spark, rows, monkeypatch):
+def test_phrases_in_parts_of_a_long_text(rows):
     long = " ".join(t or "" for _, t, _ in rows)
     for limit in (1, 10, 97):
         parts = list(C.stretches(long, limit))
         assert sum(own for _, own in parts) == len(long) and max(map(len, (p for p, _ in parts))) < limit + 80
-        group = [("en", *part) for part in parts]
-        counted = Counter()
-        for batch in C.count_group(group, 20, C.np.full(1 << 17, 255, C.np.uint8), None, True):
-            for row in batch.to_pylist():
-                counted[tuple(row["phrase"].split(" "))] += row["n"]
-        assert counted == plain_counts([(1, long, "en")])["en"]
+        words = C.Words([("en", *part) for part in parts])
+        counts = np.zeros(len(words.tokens), bool)
+        for first, end in zip(words.firsts, words.counted):
+            counts[first:end] = True
+        found = Counter()
+        for size, at, _ in C.due_phrases(words.tokens, np.zeros(len(counts), np.uint64), np.full(1 << 17, 255, np.uint8), None, True):
+            at = at[counts[at]]
+            found.update(tuple(p.split(" ")) for p in words.phrases(at, np.full(len(at), size)).to_pylist())
+        assert found == plain_counts([(1, long, "en")])["en"]
+
+
+def test_long_documents_are_counted_once(spark, rows):
+    long = [(1, " ".join(t or "" for _, t, _ in rows) * 60, "en"), (2, "a b c", "en"), (3, "x" * 1_200_000 + " a b", "en")]
+    assert len(long[0][1]) > 2 * C.GROUP_CHARS
+    assert sorted(map(tuple, C.collocations(frame(spark, long)).collect())) == plain_collocations(long, 30, 2000)
 
 
 def test_no_documents(spark, rows):

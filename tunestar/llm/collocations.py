@@ -17,7 +17,9 @@ a phrase too early, which costs time but changes no count.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +33,7 @@ from tunestar.session import Scratch, checkpointed
 
 SHARDS = 4
 LONGEST = 4              # words in a phrase
-GROUP_CHARS = 1_000_000  # characters counted together
+GROUP_CHARS = 1_000_000  # characters, and words, that are handled together
 LEAST_BITS, MOST_BITS = 20, 29   # the bitmap grows with the texts, up to 64 MB
 
 BREAKS = ".,;:!?\n\v\f\r"        # no phrase runs across one of these
@@ -44,8 +46,6 @@ IS_GAP = IS_BREAK.copy()
 IS_GAP[[9, 32]] = True
 PART_CODES = codes(LONGEST, 5000) | np.uint64(1)
 
-COUNTS = "lang string, words int, phrase string, place bigint, n bigint"
-
 
 def stretches(text: str, limit: int = GROUP_CHARS) -> Iterator[tuple[str, int]]:
     """The text in parts of about ``limit`` characters, and how many characters of each part count.
@@ -62,9 +62,10 @@ def stretches(text: str, limit: int = GROUP_CHARS) -> Iterator[tuple[str, int]]:
     yield text[at:], len(text) - at
 
 
-def _groups(langs: Iterator[str], texts: Iterator[str | None]) -> Iterator[list[tuple[str, str, int]]]:
+def _groups(batch: pa.RecordBatch) -> Iterator[list[tuple[str, str, int]]]:
+    """Parts of the texts (language, text, characters that count) in groups of limited size."""
     group, size = [], 0
-    for lang, text in zip(langs, texts):
+    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
         for part, own in stretches(text or ""):
             if group and size + len(part) > GROUP_CHARS:
                 yield group
@@ -75,128 +76,178 @@ def _groups(langs: Iterator[str], texts: Iterator[str | None]) -> Iterator[list[
         yield group
 
 
-def _in(bits: np.ndarray | None, places: np.ndarray) -> np.ndarray:
-    """Whether each place is set in a packed bitmap."""
+class Words:
+    """The words of a group of texts, and the same as numbers with a 0 wherever no phrase runs on."""
+
+    def __init__(self, group: list[tuple[str, str, int]]):
+        parts = [encoded(text) for _, text, _ in group]
+        begins = np.cumsum([0] + [len(p) + 1 for p in parts])
+        own = begins[:-1] + [len(p) if n == len(t) else len(encoded(t[:n])) for p, (_, t, n) in zip(parts, group)]
+        self.data = LOWER[np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)]
+        self.gap = IS_GAP[self.data]
+        self.starts, hashes = word_hashes(np.where(self.gap, np.uint8(32), self.data))
+        breaks = np.searchsorted(np.flatnonzero(IS_BREAK[self.data]), self.starts)
+        self.at = np.arange(len(hashes)) + np.cumsum(np.diff(breaks, prepend=breaks[:1]) > 0)   # of each word in tokens
+        self.tokens = np.zeros(self.at[-1] + 2 if len(hashes) else 1, np.uint64)
+        self.tokens[self.at] = hashes
+        place = np.append(self.at, len(self.tokens))
+        self.firsts = place[np.searchsorted(self.starts, begins)]   # first token of each text, and the end
+        self.counted = place[np.searchsorted(self.starts, own)]     # the end of those that count
+
+    def phrases(self, tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The phrases of ``sizes`` words that begin at ``tokens``, with single spaces."""
+        lengths = np.flatnonzero(np.diff(self.gap.view(np.int8), prepend=1) == 1) - self.starts
+        first = np.cumsum(lengths + 1) - lengths - 1
+        plain = np.full(int(first[-1] + lengths[-1]) + 1, 32, np.uint8)
+        plain[np.flatnonzero(~self.gap) - np.repeat(self.starts - first, lengths)] = self.data[~self.gap]
+        word = np.searchsorted(self.at, tokens)
+        begins, last = first[word], word + sizes - 1
+        sizes = first[last] + lengths[last] - begins
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        index = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], sizes)
+        return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(plain[index]))
+
+
+def _salt(lang: str) -> int:
+    return int(mix(np.array([crc32(lang.encode())], np.uint64) * PART_CODES[0]).view(np.int64)[0])
+
+
+def _in(bits: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+    """Whether the place of each key is set in a packed bitmap."""
     if bits is None:
-        return np.zeros(len(places), bool)
+        return np.zeros(len(keys), bool)
+    places = keys >> np.uint64(64 - (len(bits).bit_length() + 2))
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _texts_between(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    sizes = ends - begins
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    index = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], sizes)
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[index]))
-
-
-def count_group(group: list[tuple[str, str, int]], size_bits: int, now: np.ndarray | None, old: np.ndarray | None,
-                words_due: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases due in some parts of texts (language, text, characters that count)."""
-    parts = [encoded(text) for _, text, _ in group]
-    begins = np.cumsum([0] + [len(p) + 1 for p in parts[:-1]])
-    own = begins + [len(p) if n == len(t) else len(encoded(t[:n])) for p, (_, t, n) in zip(parts, group)]
-    names = sorted({lang for lang, _, _ in group})
-    lang_of = np.array([names.index(lang) for lang, _, _ in group])
-    salts = mix(np.array([crc32(lang.encode()) for lang in names], np.uint64) * PART_CODES[0])
-
-    data = LOWER[np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)]
-    gap = IS_GAP[data]
-    starts, hashes = word_hashes(np.where(gap, np.uint8(32), data))
-    if not len(starts):
-        return
-    lengths = np.flatnonzero(np.diff(gap.view(np.int8), prepend=1) == 1) - starts
-    piece = np.cumsum(IS_BREAK[data], dtype=np.int32)[starts]
-    part = np.searchsorted(begins, starts, "right") - 1
-    lang, mine = lang_of[part], starts < own[part]
-
-    # The words again, one space between two, so that every phrase is one slice.
-    first = np.cumsum(lengths + 1) - lengths - 1
-    plain = np.full(int(first[-1] + lengths[-1]) + 1, 32, np.uint8)
-    plain[np.flatnonzero(~gap) - np.repeat(starts - first, lengths)] = data[~gap]
-
-    reached, reached_before = np.ones(len(starts) + 1, bool), np.zeros(len(starts) + 1, bool)
-    for k in range(1, LONGEST + 1):
-        if k == 1:
-            at = np.arange(len(starts))
-            due = np.full(len(at), words_due)
-        else:
-            room = len(starts) - k + 1
-            if room < 1 or now is None:
-                return
-            at = np.flatnonzero(reached[:room] & reached[1:room + 1] & (piece[:room] == piece[k - 1:]))
-            due = ~(reached_before[at] & reached_before[at + 1])
-        total = salts[lang[at]]
-        for j in range(k):
-            total = total + hashes[at + j] * PART_CODES[j]
-        total = mix(total)
-        places = total >> np.uint64(64 - size_bits)
-        reached, reached_before = np.zeros(len(starts) + 1, bool), np.zeros(len(starts) + 1, bool)
-        reached[at], reached_before[at] = _in(now, places), _in(old, places)
-        chosen = np.flatnonzero(due & mine[at])
-        if len(chosen):
-            _, index, counts = np.unique(total[chosen], return_index=True, return_counts=True)
-            index = chosen[index]
-            word = at[index]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(names).take(pa.array(lang[word])), pa.array(np.full(len(word), k, np.int32)),
-                _texts_between(plain, first[word], first[word + k - 1] + lengths[word + k - 1]),
-                pa.array(places[index].astype(np.int64)), pa.array(counts)], ["lang", "words", "phrase", "place", "n"])
-
-
-def _bitmap(counts: DataFrame, least: int, size_bits: int) -> np.ndarray:
-    """A bit for each place at which some phrase has reached ``least``."""
-    place = F.col("place") + 1
-    parts = counts.where(F.col("n") >= least).where(F.col("words") < LONGEST).groupBy(
-        F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(1 << size_bits - 3, np.uint8)
+def due_phrases(tokens: np.ndarray, salts: np.ndarray, now: np.ndarray, old: np.ndarray | None,
+                words_due: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, the first tokens and the keys of the phrases to count.
+
+    These are the phrases whose two shorter parts are in the bitmap ``now`` but not both in ``old``.
+    """
+    at = np.flatnonzero(tokens)
+    fresh = np.full(len(at), words_due)
+    for size in range(1, LONGEST + 1):
+        keys = salts[at]
+        for j in range(size):
+            keys = keys + tokens[at + j] * PART_CODES[j]
+        keys = mix(keys)
+        yield size, at[fresh], keys[fresh]
+        if size == LONGEST:
+            return
+        reached = np.zeros((2, len(tokens) + 1), bool)
+        reached[0, at], reached[1, at] = _in(now, keys), _in(old, keys)
+        at = np.flatnonzero(reached[0, :-1] & reached[0, 1:])
+        fresh = ~(reached[1, at] & reached[1, at + 1])
+
+
+def _tokens(texts: DataFrame) -> DataFrame:
+    """The texts as numbers: a row for each text, or part of a long one."""
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in _groups(batch):
+                w = Words(group)
+                rows = [(lang, _salt(lang), int(np.count_nonzero(w.tokens[a:own])), int(own - a), w.tokens[a:b].tobytes())
+                        for (lang, _, _), a, b, own in zip(group, w.firsts, w.firsts[1:], w.counted) if own > a]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "salt", "words", "own", "tokens"])
+
+    return texts.mapInArrow(convert, "lang string, salt bigint, words bigint, own bigint, tokens binary")
+
+
+def _count(shard: DataFrame, now: np.ndarray, old: np.ndarray | None, words_due: bool) -> DataFrame:
+    """``key`` and ``n`` of the phrases that are due in one shard."""
+    shared = shard.sparkSession.sparkContext.broadcast((now, old))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            salts, own = (batch.column(i).to_numpy() for i in (0, 1))
+            column = batch.column(2)
+            ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 8
+            everything = np.frombuffer(column.buffers()[2], np.uint64, ends[-1])
+            row = 0
+            while row < len(salts):
+                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + GROUP_CHARS, "right")) - 1)
+                sizes = np.diff(ends[row:stop + 1])
+                last = ends[row:stop] - ends[row] + own[row:stop]
+                found = due_phrases(everything[ends[row]:ends[stop]],
+                                    np.repeat(salts[row:stop].view(np.uint64), sizes), *shared.value, words_due)
+                keys = [k if (own[row:stop] >= sizes - 1).all() else k[at < np.repeat(last, sizes)[at]] for _, at, k in found]
+                keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+                row = stop
+
+    return shard.select("salt", "own", "tokens").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _bitmap(keys: DataFrame, size_bits: int, bits: np.ndarray | None = None) -> np.ndarray:
+    """``bits`` and a bit for the place of each key."""
+    place = F.shiftrightunsigned("key", 64 - size_bits) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(1 << size_bits - 3, np.uint8) if bits is None else bits.copy()
     for row in parts.toLocalIterator():
-        bits[(row["part"] - 1) * 4096:row["part"] * 4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
+        bits[(row["part"] - 1) * 4096:row["part"] * 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)
     return bits
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``n``: exact counts of all phrases that occur ``least`` times in a language.
+def _named(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``key``, ``lang``, ``words`` and ``phrase`` of the phrases whose key is in the bitmap."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    Single words are listed whatever their count.  A-Z count as a-z; phrases have up to four words
-    and don't run across punctuation or line ends.  A null ``lang`` counts as ``und``, a null text as empty.
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)   # named by this task, so that most phrases are sent once
+        for batch in batches:
+            for group in _groups(batch):
+                w, langs = Words(group), np.array([lang for lang, _, _ in group], object)
+                text = np.repeat(np.arange(len(group)), np.diff(w.firsts))
+                salts = np.array([_salt(lang) for lang in langs]).view(np.uint64)[text]
+                found = [(np.full(len(at), size), at, keys) for size, at, keys in due_phrases(w.tokens, salts, shared.value, None, True)]
+                sizes, at, keys = (np.concatenate(c) for c in zip(*found))
+                hits = np.flatnonzero(_in(shared.value, keys))
+                keys, index = np.unique(keys[hits], return_index=True)
+                new = ~np.isin(keys, known, assume_unique=True)
+                keys, index = keys[new], hits[index[new]]
+                if len(keys):
+                    known = np.concatenate((known if len(known) < GROUP_CHARS else known[:0], keys))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(keys.view(np.int64)), pa.array(langs[text[at[index]]]), pa.array(sizes[index].astype(np.int32)),
+                        w.phrases(at[index], sizes[index])], ["key", "lang", "words", "phrase"])
+
+    return texts.mapInArrow(name, "key bigint, lang string, words int, phrase string").groupBy("key").agg(
+        *[F.first(c).alias(c) for c in ("lang", "words", "phrase")])
+
+
+def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+    """Exact counts of all phrases that occur at least ``least`` times in a language, and of all words.
+
+    The first table has ``lang``, ``words``, ``phrase`` and ``n``, the second ``lang`` and ``n``.  A-Z count as a-z; phrases have
+    up to four words and don't run across punctuation or line ends.  A null ``lang`` counts as ``und``, a null text as empty.
+
+    A phrase counts as having reached the threshold once one shard holds its share of it: of ``least``
+    occurrences in all, some shard has that many.  Phrases are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                       F.col("text").cast("string").alias("text"),
-                       F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     with Scratch(spark, "phrases") as scratch:
-        texts = scratch.keep(rows, "shard")
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        size_bits = min(max(size.bit_length() - 2, LEAST_BITS), MOST_BITS)
-        bitmaps: list[np.ndarray | None] = [None]
-        counts = None
-        while True:
-            step = len(bitmaps) - 1
-            now, old = bitmaps[-1], bitmaps[step - shards] if step >= shards else None
-            if step >= shards and np.array_equal(now, np.zeros_like(now) if old is None else old):
-                break
-            found = _step(texts.where(F.col("shard") == step % shards).select("lang", "text"), size_bits, now, old, step < shards)
-            both = found if counts is None else counts.union(found)
-            before, counts = counts, scratch.keep(both.groupBy("lang", "words", "phrase").agg(
-                F.min("place").alias("place"), F.sum("n").alias("n")))
-            if before is not None:
-                scratch.free(before)
-            bitmaps.append(_bitmap(counts, least, size_bits))
-            if step >= shards:
-                bitmaps[step - shards] = None   # not needed again
-        return checkpointed(counts.where((F.col("n") >= least) | (F.col("words") == 1)).drop("place"), "phrases")
-
-
-def _step(texts: DataFrame, size_bits: int, now: np.ndarray | None, old: np.ndarray | None, words_due: bool) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((now, old))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, strings = (batch.column(i).to_pylist() for i in range(2))
-            for group in _groups(langs, strings):
-                yield from count_group(group, size_bits, *shared.value, words_due)
-
-    return texts.mapInArrow(count, COUNTS)
+        dealt = scratch.keep(_tokens(texts).withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")), "shard")
+        sizes = checkpointed(dealt.groupBy("lang").agg(F.sum("words").alias("n")), "sizes")
+        total = sizes.agg(F.sum("n")).first()[0] or 0
+        size_bits = min(max(total.bit_length(), LEAST_BITS), MOST_BITS)
+        share = -(-least // shards)
+        bitmaps = deque([np.zeros(1 << size_bits - 3, np.uint8)], shards + 1)   # now, and back to one circle ago
+        steps: list[DataFrame] = []
+        while len(steps) < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
+            first = len(steps) < shards
+            due = _count(dealt.where(F.col("shard") == len(steps) % shards), bitmaps[-1], None if first else bitmaps[0], first)
+            steps.append(scratch.keep(due))
+            bitmaps.append(_bitmap(steps[-1].where(F.col("n") >= share), size_bits, bitmaps[-1]))
+        counted = reduce(DataFrame.union, steps)
+        reached = counted.where(F.col("n") >= share).select("key").distinct()
+        frequent = scratch.keep(counted.join(reached, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        names = _named(texts, _bitmap(frequent, size_bits))
+        return checkpointed(frequent.join(names, "key").drop("key"), "phrases"), sizes
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2_000) -> DataFrame:
@@ -209,9 +260,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2_000) -> DataFram
     Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the language) and ``score``: each
     language's first ``top`` by score, then ``a``, then phrase.  Extra columns are ignored; no text, no rows.
     """
-    counts = phrase_counts(docs, least)
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
+    frequent, sizes = phrase_counts(docs, least)
     found = frequent.where("words > 1").withColumn("parts", F.split("phrase", " "))
     cuts = found.select("lang", "phrase", F.col("n").alias("a"), "parts",
                         F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut")).select(
