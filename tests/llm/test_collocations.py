@@ -76,7 +76,7 @@ def test_phrases_in_parts_of_a_long_text(rows):
         found = Counter()
         for size, at, _ in C.due_phrases(words.tokens, np.zeros(len(counts), np.uint64), np.full(1 << 17, 255, np.uint8), None, True):
             at = at[counts[at]]
-            found.update(tuple(p.split(" ")) for p in words.phrases(at, np.full(len(at), size)).to_pylist())
+            found.update(tuple(p.split(" ")) for p in words.phrases(at, size).to_pylist())
         assert found == plain_counts([(1, long, "en")])["en"]
 
 

@@ -1,17 +1,18 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Frequent phrases are found by dynamic itemset counting.  The texts are dealt
-into shards that are read in a circle.  Single words are counted from the first
-shard on.  As soon as both shorter phrases within a longer one have reached the
-threshold, the longer one is counted too, from the next shard on, while the
-shorter ones are still on their way round.  Every phrase has its exact count
-once it has seen each shard once, so all lengths together take little more than one
-or two readings of the texts instead of one reading per length.
-
-Which phrases have reached the threshold is kept as a bitmap of their hashes.  Bits
-are only ever added, so a phrase is due in a step exactly if its parts are in the
-current bitmap and were not in that of one circle ago.  A clash of hashes starts
-a phrase too early, which costs time but changes no count.
+Frequent phrases are found by dynamic itemset counting.  The texts are dealt into
+shards that are read in a circle.  Single words are counted from the first shard
+on.  As soon as both shorter phrases within a longer one have reached the threshold, the
+longer one is counted too, from the next shard on, while others are still on their
+way round.  A phrase is done once it has seen every shard; the circle ends when all are.
+
+A phrase reaches the threshold when one shard holds its share of it: of 30 occurrences in
+four shards, one shard has at least eight.  So no totals are carried from shard to
+shard, only a bitmap of the phrases that got there.  Bits are only ever added, so a phrase
+is due exactly if its parts are in the current bitmap and were not in that of one
+circle ago.  A clash of hashes makes a phrase due for nothing, which costs a little time.
+
+At the end the few phrases in the bitmap are written out with their exact numbers.
 """
 
 from __future__ import annotations
@@ -94,14 +95,14 @@ class Words:
         self.firsts = place[np.searchsorted(self.starts, begins)]   # first token of each text, and the end
         self.counted = place[np.searchsorted(self.starts, own)]     # the end of those that count
 
-    def phrases(self, tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """The phrases of ``sizes`` words that begin at ``tokens``, with single spaces."""
+    def phrases(self, tokens: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that begin at ``tokens``, with single spaces."""
         lengths = np.flatnonzero(np.diff(self.gap.view(np.int8), prepend=1) == 1) - self.starts
         first = np.cumsum(lengths + 1) - lengths - 1
         plain = np.full(int(first[-1] + lengths[-1]) + 1, 32, np.uint8)
         plain[np.flatnonzero(~self.gap) - np.repeat(self.starts - first, lengths)] = self.data[~self.gap]
         word = np.searchsorted(self.at, tokens)
-        begins, last = first[word], word + sizes - 1
+        begins, last = first[word], word + size - 1
         sizes = first[last] + lengths[last] - begins
         offsets = np.concatenate(([0], np.cumsum(sizes)))
         index = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], sizes)
@@ -181,42 +182,38 @@ def _count(shard: DataFrame, now: np.ndarray, old: np.ndarray | None, words_due:
     return shard.select("salt", "own", "tokens").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(keys: DataFrame, size_bits: int, bits: np.ndarray | None = None) -> np.ndarray:
+def _bitmap(keys: DataFrame, size_bits: int, bits: np.ndarray) -> np.ndarray:
     """``bits`` and a bit for the place of each key."""
     place = F.shiftrightunsigned("key", 64 - size_bits) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(1 << size_bits - 3, np.uint8) if bits is None else bits.copy()
+    bits = bits.copy()
     for row in parts.toLocalIterator():
         bits[(row["part"] - 1) * 4096:row["part"] * 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)
     return bits
 
 
-def _named(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``key``, ``lang``, ``words`` and ``phrase`` of the phrases whose key is in the bitmap."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _written(texts: DataFrame, reached: np.ndarray) -> DataFrame:
+    """``lang``, ``words``, ``phrase`` and the exact ``n`` of the phrases that are in the bitmap with all their parts."""
+    shared = texts.sparkSession.sparkContext.broadcast(reached)
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)   # named by this task, so that most phrases are sent once
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in _groups(batch):
                 w, langs = Words(group), np.array([lang for lang, _, _ in group], object)
                 text = np.repeat(np.arange(len(group)), np.diff(w.firsts))
                 salts = np.array([_salt(lang) for lang in langs]).view(np.uint64)[text]
-                found = [(np.full(len(at), size), at, keys) for size, at, keys in due_phrases(w.tokens, salts, shared.value, None, True)]
-                sizes, at, keys = (np.concatenate(c) for c in zip(*found))
-                hits = np.flatnonzero(_in(shared.value, keys))
-                keys, index = np.unique(keys[hits], return_index=True)
-                new = ~np.isin(keys, known, assume_unique=True)
-                keys, index = keys[new], hits[index[new]]
-                if len(keys):
-                    known = np.concatenate((known if len(known) < GROUP_CHARS else known[:0], keys))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(keys.view(np.int64)), pa.array(langs[text[at[index]]]), pa.array(sizes[index].astype(np.int32)),
-                        w.phrases(at[index], sizes[index])], ["key", "lang", "words", "phrase"])
-
-    return texts.mapInArrow(name, "key bigint, lang string, words int, phrase string").groupBy("key").agg(
-        *[F.first(c).alias(c) for c in ("lang", "words", "phrase")])
+                for size, at, keys in due_phrases(w.tokens, salts, shared.value, None, True):
+                    chosen = _in(shared.value, keys) & (at < w.counted[text[at]])
+                    _, index, counts = np.unique(keys[chosen], return_index=True, return_counts=True)
+                    if len(index):
+                        at = at[chosen][index]
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(langs[text[at]]), pa.array(np.full(len(at), size, np.int32)), w.phrases(at, size), pa.array(counts)],
+                            ["lang", "words", "phrase", "n"])
+
+    return texts.mapInArrow(write, "lang string, words int, phrase string, n bigint").groupBy("lang", "words", "phrase").agg(
+        F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -224,30 +221,22 @@ def phrase_counts(docs: DataFrame, least: int = 30, shards: int = SHARDS) -> tup
 
     The first table has ``lang``, ``words``, ``phrase`` and ``n``, the second ``lang`` and ``n``.  A-Z count as a-z; phrases have
     up to four words and don't run across punctuation or line ends.  A null ``lang`` counts as ``und``, a null text as empty.
-
-    A phrase counts as having reached the threshold once one shard holds its share of it: of ``least``
-    occurrences in all, some shard has that many.  Phrases are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    with Scratch(spark, "phrases") as scratch:
+    share = -(-least // shards)
+    with Scratch(docs.sparkSession, "phrases") as scratch:
         dealt = scratch.keep(_tokens(texts).withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")), "shard")
         sizes = checkpointed(dealt.groupBy("lang").agg(F.sum("words").alias("n")), "sizes")
         total = sizes.agg(F.sum("n")).first()[0] or 0
-        size_bits = min(max(total.bit_length(), LEAST_BITS), MOST_BITS)
-        share = -(-least // shards)
+        size_bits = min(max(total.bit_length() - 3, LEAST_BITS), MOST_BITS)
         bitmaps = deque([np.zeros(1 << size_bits - 3, np.uint8)], shards + 1)   # now, and back to one circle ago
-        steps: list[DataFrame] = []
-        while len(steps) < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
-            first = len(steps) < shards
-            due = _count(dealt.where(F.col("shard") == len(steps) % shards), bitmaps[-1], None if first else bitmaps[0], first)
-            steps.append(scratch.keep(due))
-            bitmaps.append(_bitmap(steps[-1].where(F.col("n") >= share), size_bits, bitmaps[-1]))
-        counted = reduce(DataFrame.union, steps)
-        reached = counted.where(F.col("n") >= share).select("key").distinct()
-        frequent = scratch.keep(counted.join(reached, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-        names = _named(texts, _bitmap(frequent, size_bits))
-        return checkpointed(frequent.join(names, "key").drop("key"), "phrases"), sizes
+        step = 0
+        while step < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
+            counts = _count(dealt.where(F.col("shard") == step % shards), bitmaps[-1], bitmaps[0] if step >= shards else None,
+                            step < shards)
+            bitmaps.append(_bitmap(counts.where(F.col("n") >= share).select("key"), size_bits, bitmaps[-1]))
+            step += 1
+        return checkpointed(_written(texts, bitmaps[-1]).where(F.col("n") >= least), "phrases"), sizes
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2_000) -> DataFrame:
