@@ -188,29 +188,64 @@ def _bitmap(keys: DataFrame, size_bits: int, bits: np.ndarray) -> np.ndarray:
     parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = bits.copy()
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         bits[(row["part"] - 1) * 4096:row["part"] * 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)
     return bits
 
 
+class _Known:
+    """The phrases that a task has met: their numbers, and what is written out of each once."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, np.uint64)   # sorted
+        self.counts = np.zeros(0, np.int64)
+        self.order = np.zeros(0, np.int64)   # place of each key in the rows
+        self.rows: list[tuple | None] = []   # languages, numbers of words and phrases
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add to the numbers of some phrases (sorted, distinct keys); returns the places of those not met before."""
+        place = np.searchsorted(self.keys, keys)
+        met = np.zeros(len(keys), bool)
+        inner = place < len(self.keys)
+        met[inner] = self.keys[place[inner]] == keys[inner]
+        self.counts[place[met]] += counts[met]
+        new = np.flatnonzero(~met)
+        self.order = np.insert(self.order, place[new], len(self.keys) + np.arange(len(new)))
+        self.counts = np.insert(self.counts, place[new], counts[new])
+        self.keys = np.insert(self.keys, place[new], keys[new])
+        return new
+
+    def counted(self) -> pa.RecordBatch:
+        langs, sizes, phrases = zip(*[row for row in self.rows if row])
+        counts = np.zeros(len(self.counts), np.int64)
+        counts[self.order] = self.counts
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(langs)), pa.array(np.concatenate(sizes)), pa.concat_arrays(phrases), pa.array(counts)],
+            ["lang", "words", "phrase", "n"])
+
+
 def _written(texts: DataFrame, reached: np.ndarray) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and the exact ``n`` of the phrases that are in the bitmap with all their parts."""
     shared = texts.sparkSession.sparkContext.broadcast(reached)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known()
         for batch in batches:
             for group in _groups(batch):
                 w, langs = Words(group), np.array([lang for lang, _, _ in group], object)
                 text = np.repeat(np.arange(len(group)), np.diff(w.firsts))
                 salts = np.array([_salt(lang) for lang in langs]).view(np.uint64)[text]
                 for size, at, keys in due_phrases(w.tokens, salts, shared.value, None, True):
-                    chosen = _in(shared.value, keys) & (at < w.counted[text[at]])
-                    _, index, counts = np.unique(keys[chosen], return_index=True, return_counts=True)
-                    if len(index):
-                        at = at[chosen][index]
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(langs[text[at]]), pa.array(np.full(len(at), size, np.int32)), w.phrases(at, size), pa.array(counts)],
-                            ["lang", "words", "phrase", "n"])
+                    chosen = np.flatnonzero(_in(shared.value, keys) & (at < w.counted[text[at]]))
+                    keys, index, counts = np.unique(keys[chosen], return_index=True, return_counts=True)
+                    new = known.add(keys, counts)
+                    at = at[chosen[index[new]]]
+                    known.rows.append((langs[text[at]], np.full(len(at), size, np.int32), w.phrases(at, size)) if len(at) else None)
+                if len(known.keys) > GROUP_CHARS:
+                    yield known.counted()
+                    known = _Known()
+        if len(known.keys):
+            yield known.counted()
 
     return texts.mapInArrow(write, "lang string, words int, phrase string, n bigint").groupBy("lang", "words", "phrase").agg(
         F.sum("n").alias("n"))
