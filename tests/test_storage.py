@@ -12,7 +12,8 @@ def _rows(df):
 def test_reset_frees_the_storage(spark, sf_small):
     wh = star_jobs.built_warehouse(spark, sf_small, "reset-test")
     before = {r["table_name"]: r["row_count"] for r in wh.counts().collect()}
-    rows = storage.reset_schema(wh).collect()
+    later = star_jobs.Warehouse(spark.newSession(), wh.root)
+    rows = storage.reset_schema(later).collect()
     assert {r["table_name"]: r["rows_dropped"] for r in rows} == before
     assert all(r["rows_left"] == r["files_left"] == 0 for r in rows)
 
@@ -22,11 +23,13 @@ def test_erased_listeners_leave_no_trace(spark, sf_small):
     fact = wh.read(SONGPLAYS).collect()
     ids = {r[0] for r in storage.cancelled_listeners(raw.log_events(spark, sf_small)).collect()}
     assert ids
-    removed = {r["table_name"]: r["rows_removed"] for r in storage.erase_listeners(wh).collect()}
+    later = star_jobs.Warehouse(spark.newSession(), wh.root)
+    removed = {r["table_name"]: r["rows_removed"] for r in storage.erase_listeners(later).collect()}
     assert removed["songplays"] and removed["events_staging"] and removed["songs"] == 0
     assert _rows(wh.read(SONGPLAYS)) == sorted((tuple(r) for r in fact if r["user_id"] not in ids), key=repr)
-    for spec in (SONGPLAYS, TIME, USERS, EVENTS_STAGING):
-        assert wh.dropped_files(spec).count() == 0
+    for column, spec in (("user_id", SONGPLAYS), ("user_id", USERS), ("userId", EVENTS_STAGING)):
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.root}/{spec.name}*")
+        assert stored.where(F.col(column).isin(list(ids))).count() == 0
     clean = star_jobs.fresh_warehouse(spark, "erase-clean")
     events = raw.log_events(spark, sf_small).where(~F.col("userId").isin(list(ids)))
     star_jobs.pipeline.run_etl(clean, events, raw.song_docs(spark, sf_small))

@@ -1,6 +1,8 @@
 import datetime
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tunestar.functions import timeparts as tp
@@ -29,18 +31,55 @@ def test_time_parts_are_utc_and_iso(spark):
     assert (cal["week"], cal["year"], cal["weekday"]) == (1, 2018, False)
 
 
-def test_reset_hides_rows_without_deleting_them(spark, scratch):
-    wh = Warehouse(spark, scratch)
+def test_tables_are_in_the_catalog_and_a_drop_frees_them(spark, scratch):
+    wh = Warehouse(spark, scratch, database="catalog_test")
     wh.create_all()
     rows = spark.createDataFrame([("1", "Ada", None, "F", "free")], USERS.struct)
     wh.append(USERS, rows)
-    first = wh.path(USERS)
-    assert wh.count(USERS) == 1
-    wh.reset(USERS)
+    assert [r["first_name"] for r in spark.newSession().table("catalog_test.users").collect()] == ["Ada"]
+    assert wh.data_files(USERS) == 1
+    other = Warehouse(spark.newSession(), scratch, database="catalog_test")
+    other.drop(USERS)
+    other.drop(USERS)
+    assert not os.path.exists(f"{scratch}/users") and wh.data_files(USERS) == 0
     assert wh.count(USERS) == 0
-    assert wh.path(USERS) != first and os.path.isdir(first)
-    assert Warehouse(spark, scratch).count(USERS) == 0  # a new handle sees the same generation
-    wh.create(USERS)
+
+
+def test_repeated_batch_replaces_a_partial_one(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([(str(i), "Ada", None, "F", "free") for i in range(20)], USERS.struct).repartition(4)
+    wh.append(USERS, rows, "b1")
+    # What a stop during the commit leaves: some of the files, and no marker.
+    folder = f"{scratch}/users/batch=b1"
+    parts = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(parts) > 1
+    os.remove(f"{folder}/{parts[0]}")
+    wh.append(USERS, rows, "b1")
+    assert sorted(map(tuple, wh.read(USERS).collect())) == sorted(map(tuple, rows.collect()))
+    wh.append(USERS, rows.where("false"), "b1")
+    assert wh.count(USERS) == 0
+
+
+def test_stopped_replacement_leaves_old_or_new_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([("1", "Ada", None, "F", "free"), ("2", "Bo", "X", "M", "paid")], USERS.struct)
+    wh.append(USERS, rows)
+    wh.replace(USERS, wh.with_batches(USERS).where("user_id = '2'"))
+    assert [r["user_id"] for r in wh.read(USERS).collect()] == ["2"]
+    # A stop before the old table goes, and one after it.
+    half = wh.name(USERS).replace("users", "users_rewritten")
+    spark.sql(f"CREATE TABLE {half} LIKE {wh.name(USERS)}")
+    assert wh.count(USERS) == 1
+    wh.replace(USERS, rows)
+    assert wh.count(USERS) == 2
+    spark.sql(f"ALTER TABLE {wh.name(USERS)} RENAME TO {half}")
+    assert Warehouse(spark, scratch).count(USERS) == 2
+
+
+def test_spark_refuses_too_long_values(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        wh.append(USERS, spark.createDataFrame([("1" * 11, "Ada", None, "F", "free")], USERS.struct))
     assert wh.count(USERS) == 0
 
 

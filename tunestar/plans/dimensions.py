@@ -1,12 +1,10 @@
 """Upserted dimensions, physical layouts and the partitioned fact.
 
 * ``merge_users``: a current users dimension keyed by user id, attributes
-  from each listener's latest event.  The merge keeps, per listener, the
-  ordering key of the chosen event, so merging batches in any split or
-  order, or the same batch again, gives the same table.
+  from each listener's latest event.
 * ``merge_song_catalog``: one current row per song id, taken from the
   document with the greatest path, merged the same way.
-* ``write_staging_layout``: staging and dimension tables stored clustered by
+* ``write_staging_layout``: staging and dimension tables stored in buckets of
   their distribution keys and ordered by their sort keys.
 * ``write_songplays_partitioned``: the fact in year/month folders.
 """
@@ -15,81 +13,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar.functions.timeparts import ms_timestamp, timestamp_date
 from tunestar.operators.star import artist_rows, conform, song_rows
 from tunestar.plans import pipeline
-from tunestar.plans.snapshots import SnapshotTable
 from tunestar.plans.star_jobs import fresh_warehouse, staged_warehouse
 from tunestar.plans.warehouse import Warehouse
-from tunestar.schemas import ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING
+from tunestar.schemas import ARTISTS, BIG, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, Column, S, TableSpec
 from tunestar.session import scratch_path
 from tunestar.sources import raw
 
-USERS_STATE = (
-    "user_id string, first_name string, last_name string, gender string, level string, location string, "
-    "first_ms bigint, last_ms bigint, latest_file string"
-)
-CATALOG_STATE = "song_id string, title string, artist_id string, year int, duration double, doc_path string"
+USERS_CURRENT = TableSpec("users_current", (
+    Column("user_id", S), Column("first_ms", BIG), Column("last_ms", BIG), Column("log_file", S), Column("first_name", S),
+    Column("last_name", S), Column("gender", S), Column("level", S), Column("location", S)))
+SONGS_CURRENT = TableSpec("songs_current", (
+    Column("song_id", S), Column("doc_path", S), Column("title", S), Column("artist_id", S), Column("year", T.IntegerType()),
+    Column("duration", T.DoubleType())))
 
-_ATTRS = ["first_name", "last_name", "gender", "level", "location"]
+# What decides between a listener's events, and between a song's documents: the greatest value, column by column.
+_LATEST_EVENT = ["last_ms", "log_file", "first_name", "last_name", "gender", "level", "location"]
+_CURRENT_DOC = ["doc_path", "title", "artist_id", "year", "duration"]
 
 
-def users_state(events: DataFrame) -> DataFrame:
-    """Per listener: attributes of the latest event (ts, then log_file), first and last ts."""
-    e = events.where((F.col("userId") != "") & F.col("ts").isNotNull())
-    latest = F.struct(F.col("ts"), F.col("log_file"))
-    attrs = F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                     "gender", "level", "location")
-    return e.groupBy(F.col("userId").alias("user_id")).agg(
-        F.max_by(attrs, latest).alias("a"), F.max(latest).alias("k"),
-        F.min("ts").alias("first_ms"), F.max("ts").alias("last_ms"),
-    ).select("user_id", *[F.col(f"a.{c}").alias(c) for c in _ATTRS], "first_ms", "last_ms",
-             F.col("k.log_file").alias("latest_file"))
+def merge_users(wh: Warehouse, events: DataFrame) -> DataFrame:
+    """Merge log events into the stored users dimension and return it.
 
-
-def _combine_users(state: DataFrame) -> DataFrame:
-    key = F.struct(F.col("last_ms"), F.col("latest_file"))
-    return state.groupBy("user_id").agg(
-        F.max_by(F.struct(*_ATTRS), key).alias("a"), F.max(key).alias("k"),
-        F.min("first_ms").alias("first_ms"),
-    ).select("user_id", *[F.col(f"a.{c}").alias(c) for c in _ATTRS], "first_ms",
-             F.col("k.last_ms").alias("last_ms"), F.col("k.latest_file").alias("latest_file"))
-
-
-def merge_users(table: SnapshotTable, events: DataFrame) -> DataFrame:
-    """Upsert one batch of log events into the users dimension; returns the new state."""
-    merged = _combine_users(table.read().unionByName(users_state(events)))
-    table.replace(merged)
-    return table.read()
+    Each listener's attributes come from the latest event; of several at the same time, from the one with the greatest log
+    file, then names, gender, level and location.  So batches can come in any order, split or repeated.
+    """
+    batch = events.where((F.col("userId") != "") & F.col("ts").isNotNull()).select(
+        F.col("userId").alias("user_id"), F.col("ts").alias("first_ms"), F.col("ts").alias("last_ms"), "log_file",
+        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level", "location")
+    merged = wh.read(USERS_CURRENT).unionByName(batch).groupBy("user_id").agg(
+        F.min("first_ms").alias("first_ms"), F.max(F.struct(*_LATEST_EVENT)).alias("latest"))
+    wh.replace(USERS_CURRENT, merged.select("user_id", "first_ms", "latest.*"))
+    return wh.read(USERS_CURRENT)
 
 
 def users_view(state: DataFrame) -> DataFrame:
-    return state.select("user_id", *_ATTRS, ms_timestamp("first_ms").alias("first_seen"),
-                        ms_timestamp("last_ms").alias("last_seen"))
+    return state.select("user_id", "first_name", "last_name", "gender", "level", "location",
+                        ms_timestamp("first_ms").alias("first_seen"), ms_timestamp("last_ms").alias("last_seen"))
+
 
+def merge_song_catalog(wh: Warehouse, docs: DataFrame) -> DataFrame:
+    """Merge song documents into the stored catalog and return it: per song the document with the greatest path.
 
-def merge_song_catalog(table: SnapshotTable, docs: DataFrame) -> DataFrame:
-    """Upsert song documents: per song_id the document with the greatest path is current."""
-    batch = docs.where(F.col("song_id").isNotNull()).select(
-        "song_id", "title", "artist_id", "year", "duration", "doc_path")
-    merged = table.read().unionByName(batch).groupBy("song_id").agg(
-        F.max_by(F.struct("title", "artist_id", "year", "duration", "doc_path"), F.col("doc_path")).alias("d")
-    ).select("song_id", "d.title", "d.artist_id", "d.year", "d.duration", "d.doc_path")
-    table.replace(merged)
-    return table.read()
+    Documents without a song id are left out; of several under one path, the one with the greatest title, artist, year and
+    duration counts.
+    """
+    merged = wh.read(SONGS_CURRENT).unionByName(docs.where("song_id is not null").select(*SONGS_CURRENT.names)).groupBy(
+        "song_id").agg(F.max(F.struct(*_CURRENT_DOC)).alias("current"))
+    wh.replace(SONGS_CURRENT, merged.select("song_id", "current.*"))
+    return wh.read(SONGS_CURRENT)
 
 
 def write_staging_layout(wh: Warehouse, events: DataFrame, docs: DataFrame) -> DataFrame:
-    """Store staging, songs and artists laid out by their keys; return their row counts."""
-    laid = Warehouse(wh.spark, wh.root, layout=True)
-    laid.create_all()
-    laid.append(EVENTS_STAGING, conform(events, EVENTS_STAGING))
-    laid.append(SONGS_STAGING, conform(docs, SONGS_STAGING))
-    staged = laid.read(SONGS_STAGING)
-    laid.append(SONGS, song_rows(staged))
-    laid.append(ARTISTS, artist_rows(staged))
-    return laid.counts([EVENTS_STAGING, SONGS_STAGING, SONGS, ARTISTS])
+    """Store staging, songs and artists in a warehouse with a layout; return their row counts."""
+    wh.append(EVENTS_STAGING, conform(events, EVENTS_STAGING))
+    wh.append(SONGS_STAGING, conform(docs, SONGS_STAGING))
+    staged = wh.read(SONGS_STAGING)
+    wh.append(SONGS, song_rows(staged))
+    wh.append(ARTISTS, artist_rows(staged))
+    return wh.counts([EVENTS_STAGING, SONGS_STAGING, SONGS, ARTISTS])
 
 
 def write_songplays_partitioned(fact: DataFrame, path: str) -> DataFrame:
@@ -104,14 +90,12 @@ def write_songplays_partitioned(fact: DataFrame, path: str) -> DataFrame:
 
 def merge_users_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current users dimension: attributes from each listener's latest event."""
-    table = SnapshotTable(spark, scratch_path(spark, "users-dim"), USERS_STATE)
-    return users_view(merge_users(table, raw.log_events(spark, data_dir)))
+    return users_view(merge_users(Warehouse(spark, scratch_path(spark, "users-dim")), raw.log_events(spark, data_dir)))
 
 
 def merge_song_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song catalog with one current row per song id."""
-    table = SnapshotTable(spark, scratch_path(spark, "song-catalog"), CATALOG_STATE)
-    return merge_song_catalog(table, raw.song_docs(spark, data_dir))
+    return merge_song_catalog(Warehouse(spark, scratch_path(spark, "song-catalog")), raw.song_docs(spark, data_dir))
 
 
 def write_staging_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS
 from tunestar.operators.star import conform, time_rows, user_rows
@@ -23,14 +22,7 @@ from tunestar.plans import pipeline
 from tunestar.plans.runlog import RunLog, record_log_files, without_applied_files
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import EVENTS_STAGING, SONGPLAYS, TIME, USERS
-
-
-def _batch_rows(wh: Warehouse, spec, batch: str) -> DataFrame:
-    return wh.read_folder(spec, f"batch-{batch}")
-
-
-def _other_rows(wh: Warehouse, spec, batch: str) -> DataFrame:
-    return wh.read(spec).where(~F.col("_metadata.file_path").contains(f"/batch-{batch}/"))
+from tunestar.session import checkpointed
 
 
 def _new_only(rows: DataFrame, existing: DataFrame, cols: list[str]) -> DataFrame:
@@ -51,7 +43,7 @@ def apply_log_batch(wh: Warehouse, events: DataFrame, batch: str,
         wh.append(EVENTS_STAGING, conform(events, EVENTS_STAGING), batch)
         record_log_files(wh, events, batch)
         log.mark(batch, EVENTS_STAGING.name)
-    staged = _batch_rows(wh, EVENTS_STAGING, batch)
+    staged = wh.read_batch(EVENTS_STAGING, batch)
     if "songplays" not in done:
         start = done.get("songplays_start")
         if start is None:
@@ -60,13 +52,13 @@ def apply_log_batch(wh: Warehouse, events: DataFrame, batch: str,
         n = pipeline.build_songplays(wh, events=staged, batch=batch, start=start)
         log.mark(batch, "songplays", n)
     if "users" not in done:
-        users = _new_only(user_rows(staged), _other_rows(wh, USERS, batch), USERS.names)
-        wh.append(USERS, users, batch)
+        users = _new_only(user_rows(staged), wh.read_other_batches(USERS, batch), USERS.names)
+        wh.append(USERS, checkpointed(users, "users"), batch)
         log.mark(batch, "users")
     if "time" not in done:
-        seconds = _batch_rows(wh, SONGPLAYS, batch).select("start_time").distinct()
-        fresh = seconds.join(_other_rows(wh, TIME, batch).select("start_time"), "start_time", "left_anti")
-        wh.append(TIME, time_rows(fresh, weekday_days), batch)
+        seconds = wh.read_batch(SONGPLAYS, batch).select("start_time").distinct()
+        fresh = seconds.join(wh.read_other_batches(TIME, batch).select("start_time"), "start_time", "left_anti")
+        wh.append(TIME, checkpointed(time_rows(fresh, weekday_days), "time"), batch)
         log.mark(batch, "time")
     log.mark(batch, "complete")
     return log.steps(batch)

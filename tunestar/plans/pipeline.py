@@ -20,8 +20,8 @@ from tunestar.operators.star import artist_rows, conform, song_rows, songplay_ro
 from tunestar.plans import reports
 from tunestar.plans.runlog import RunLog, record_log_files
 from tunestar.plans.warehouse import Warehouse
-from tunestar.schemas import (ALL_TABLES, ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
-from tunestar.session import write_once
+from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
+from tunestar.session import read_partitions, write_partition
 from tunestar.sources.json_loader import parse_documents
 
 # Folders under the warehouse root that keep rejected lines and files with a reason.
@@ -45,18 +45,17 @@ class LoadOutcome:
 
 
 def reset_schema(wh: Warehouse) -> None:
-    """Drop all seven tables, free the storage that ``wh`` used for them and create them empty."""
+    """Drop all seven tables with their data and create them empty."""
     wh.reset_all()
-    for spec in ALL_TABLES:
-        wh.free_dropped(spec)
 
 
 def _append_parsed(wh: Warehouse, parsed: DataFrame, spec, keys: list[str], quarantine: str,
                    strict: bool, run: str | None) -> LoadOutcome:
     """Store the parsed documents once with their provenance; the table and the quarantine are filled from that copy."""
-    store = f"{wh.root}/{spec.name}_parsed/{run or uuid.uuid4().hex}"
-    write_once(parsed.where(~F.col("blank")), store)
-    parsed = wh.spark.read.schema(parsed.schema).option("recursiveFileLookup", "true").parquet(store)
+    run = run or uuid.uuid4().hex
+    store = f"{wh.root}/{spec.name}_parsed"
+    write_partition(parsed.where(~F.col("blank")), store, run)
+    parsed = read_partitions(wh.spark, store, parsed.schema).where(F.col("batch") == run)
     tally = parsed.agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("good"), F.count("reason").alias("bad")).first()
     good, bad = int(tally["good"]), int(tally["bad"])
     if strict and bad:
@@ -64,10 +63,7 @@ def _append_parsed(wh: Warehouse, parsed: DataFrame, spec, keys: list[str], quar
     loaded = parsed.where(F.col("reason").isNull()).select(*keys, *spec.names)
     rejected = parsed.where(F.col("reason").isNotNull()).select(*keys, "reason")
     wh.append(spec, loaded, run)
-    if run is None:
-        rejected.write.mode("append").parquet(f"{wh.root}/{quarantine}")
-    else:
-        write_once(rejected, f"{wh.root}/{quarantine}_of_runs/{run}")
+    write_partition(rejected, f"{wh.root}/{quarantine}", run)
     return LoadOutcome(spec.name, good, bad, loaded, rejected)
 
 
@@ -104,9 +100,7 @@ def stage_parsed(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None:
 
 def next_songplay_id(wh: Warehouse, excluding_batch: str | None = None) -> int:
     """One more than the largest stored songplay id (0 for an empty table)."""
-    fact = wh.read(SONGPLAYS)
-    if excluding_batch is not None:
-        fact = fact.where(~F.col("_metadata.file_path").contains(f"/batch-{excluding_batch}/"))
+    fact = wh.read(SONGPLAYS) if excluding_batch is None else wh.read_other_batches(SONGPLAYS, excluding_batch)
     top = fact.agg(F.max("songplay_id").alias("m")).first()["m"]
     return 0 if top is None else int(top) + 1
 
@@ -117,8 +111,8 @@ def build_songplays(wh: Warehouse, max_broadcast_bytes: int = DEFAULT_BROADCAST_
     """Append the title-matched fact with ids continuing after the stored maximum.
 
     ``events`` defaults to all of events_staging.  With ``batch`` the rows
-    are written at most once under that batch name (the batch's own folder
-    is left out when finding the next id, so a repeat numbers the same way);
+    take the place of those that an earlier attempt stored under that name (the batch's own
+    rows are left out when finding the next id, so a repeat numbers the same way);
     ``start`` fixes the first id.
     """
     events = wh.read(EVENTS_STAGING) if events is None else events
@@ -133,7 +127,7 @@ def build_songplays(wh: Warehouse, max_broadcast_bytes: int = DEFAULT_BROADCAST_
 
 
 def _append_counted(wh: Warehouse, spec, df: DataFrame, batch: str | None = None) -> int:
-    return wh.read_folder(spec, wh.append(spec, df, batch)).count()
+    return wh.read_batch(spec, wh.append(spec, df, batch)).count()
 
 
 STAR_STEPS = ("songplays", "users", "songs", "artists", "time")
@@ -241,9 +235,8 @@ def stored_reports(wh: Warehouse, gender: str = "F", artists_k: int = 3, locatio
 def restart_after_stop(wh: Warehouse, events: DataFrame, songs: DataFrame, run: str, **run_args) -> RunResult:
     """Finish a stopped run so the tables equal one clean run.
 
-    Steps recorded in the run log are kept; every other step is redone under
-    its own batch name, which a stopped attempt may already have committed
-    (the batch is then not written again).  Restarting a finished run
+    Steps recorded in the run log are kept; every other step is redone and takes
+    the place of whatever a stopped attempt stored.  Restarting a finished run
     changes nothing.
     """
     return run_etl(wh, events, songs, run=run, **run_args)

@@ -19,12 +19,12 @@ from tunestar.plans import pipeline
 from tunestar.plans.runlog import RunLog
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS, TableSpec
-from tunestar.session import checkpointed, write_once
+from tunestar.session import checkpointed, write_partition
 
 
-def set_aside_path(wh: Warehouse, spec: TableSpec, run: str) -> str:
-    """Folder of the rows of ``spec`` that the run could not store, with a ``reason``."""
-    return f"{wh.root}/{spec.name}_set_aside/{run}"
+def set_aside_path(wh: Warehouse, spec: TableSpec) -> str:
+    """Folder of the rows of ``spec`` that runs could not store, with a ``reason`` and the run as ``batch``."""
+    return f"{wh.root}/{spec.name}_set_aside"
 
 
 def _append_complete(wh: Warehouse, spec: TableSpec, rows: DataFrame, run: str, strict: bool) -> int:
@@ -36,7 +36,7 @@ def _append_complete(wh: Warehouse, spec: TableSpec, rows: DataFrame, run: str,
     rejected = bad.count()
     if strict and rejected:
         raise pipeline.BadInputError(f"{spec.name}: {rejected} rows lack a required value; the table is unchanged")
-    write_once(bad, set_aside_path(wh, spec, run))
+    write_partition(bad, set_aside_path(wh, spec), run)
     good = rows.where("reason is null").drop("reason")
     if spec is not SONGPLAYS:
         wh.append(spec, good, run)

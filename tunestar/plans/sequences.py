@@ -73,15 +73,12 @@ def update_level_history(wh: Warehouse, events: DataFrame, batch: str) -> None:
     The table of level points keeps what was logged, so that late events correct earlier periods.  Only the periods of
     listeners in the batch are computed again.  Batches may come in any order.
     """
-    for spec in (LEVEL_POINTS, LEVEL_HISTORY):
-        wh.create(spec)
-    folder = wh.append(LEVEL_POINTS, level_points(events), batch)
-    touched = wh.read_folder(LEVEL_POINTS, folder).select("userId").distinct()
+    wh.append(LEVEL_POINTS, level_points(events), batch)
+    touched = wh.read_batch(LEVEL_POINTS, batch).select("userId").distinct()
     points = wh.read(LEVEL_POINTS).join(touched, "userId", "left_semi").groupBy("userId", "level", "ts").agg(
         F.sum("events").alias("events"))
     others = wh.read(LEVEL_HISTORY).join(touched.withColumnRenamed("userId", "user_id"), "user_id", "left_anti")
     wh.replace(LEVEL_HISTORY, others.unionByName(user_level_history(points)))
-    wh.free_dropped(LEVEL_HISTORY)
 
 
 def level_changes(events: DataFrame) -> DataFrame:

@@ -21,15 +21,14 @@ def _row_counts(wh: Warehouse) -> dict[str, int]:
 def reset_schema(wh: Warehouse) -> DataFrame:
     """Drop all tables with their data and create them empty.
 
-    Returns per table ``table_name``, ``rows_dropped``, ``rows_left`` and ``files_left``, the data files of dropped
-    rows still in storage.  Files that another run wrote stay there: ``wh.dropped_files`` lists them.
+    Returns per table ``table_name``, ``rows_dropped``, ``rows_left`` and ``files_left``, the data files that are still
+    in the table's folder.
     """
-    wh.create_all()
     before = _row_counts(wh)
     pipeline.reset_schema(wh)
     after = _row_counts(wh)
     return wh.spark.createDataFrame(
-        [(s.name, before[s.name], after[s.name], wh.dropped_files(s).count()) for s in ALL_TABLES],
+        [(s.name, before[s.name], after[s.name], wh.data_files(s)) for s in ALL_TABLES],
         "table_name string, rows_dropped bigint, rows_left bigint, files_left bigint")
 
 
@@ -42,21 +41,19 @@ def cancelled_listeners(events: DataFrame) -> DataFrame:
 def erase_listeners(wh: Warehouse, listeners: DataFrame | None = None) -> DataFrame:
     """Rewrite the tables as if no event of the ``listeners`` (``user_id``) had ever been loaded.
 
-    By default these are all who confirmed a cancellation.  Other rows keep their values, ids included.  The old files
-    are deleted if ``wh`` wrote them; ``wh.dropped_files`` lists others, which still hold the erased rows.  The events are
-    rewritten last, so a repeat after a stop finds the same listeners.  Returns per table ``table_name``,
-    ``rows_removed`` and ``rows_left``.
+    By default these are all who confirmed a cancellation.  Other rows keep their values, ids included.  Each table
+    is written anew without the erased rows and the old one is dropped with its files.  The events are rewritten
+    last, so a repeat after a stop finds the same listeners.  Returns per table ``table_name``, ``rows_removed`` and
+    ``rows_left``.
     """
     before = _row_counts(wh)
     ids = checkpointed((cancelled_listeners(wh.read(EVENTS_STAGING)) if listeners is None else listeners)
                        .select("user_id").distinct(), "listeners")
-    wh.replace(SONGPLAYS, wh.read(SONGPLAYS).join(ids, "user_id", "left_anti"))
-    wh.replace(TIME, wh.read(TIME).join(wh.read(SONGPLAYS).select("start_time").distinct(), "start_time", "left_semi"))
-    wh.replace(USERS, wh.read(USERS).join(ids, "user_id", "left_anti"))
-    events = wh.read(EVENTS_STAGING)
+    wh.replace(SONGPLAYS, wh.with_batches(SONGPLAYS).join(ids, "user_id", "left_anti"))
+    wh.replace(TIME, wh.with_batches(TIME).join(wh.read(SONGPLAYS).select("start_time").distinct(), "start_time", "left_semi"))
+    wh.replace(USERS, wh.with_batches(USERS).join(ids, "user_id", "left_anti"))
+    events = wh.with_batches(EVENTS_STAGING)
     wh.replace(EVENTS_STAGING, events.join(ids, events["userId"] == ids["user_id"], "left_anti"))
-    for spec in (SONGPLAYS, TIME, USERS, EVENTS_STAGING):
-        wh.free_dropped(spec)
     after = _row_counts(wh)
     return wh.spark.createDataFrame([(s.name, before[s.name] - after[s.name], after[s.name]) for s in ALL_TABLES],
                                     "table_name string, rows_removed bigint, rows_left bigint")

@@ -1,173 +1,161 @@
-"""A folder of Parquet tables addressed by name: the staging and star store.
-
-Each table lives in ``<root>/<name>/gen-<n>``.  Every append writes one new
-sub-folder through Spark's job commit and readers take all files below the
-table's current generation, so a failed append leaves the table as it was.
-An append under a fixed batch name is written at most once: repeating it
-after a stop finds the committed batch and adds nothing.  ``reset`` drops a
-table's rows by starting a new, empty generation (recorded in
-``<root>/generations``) and ``replace`` starts one with new rows.
-``free_dropped`` then deletes the files of earlier generations, but only those
-that the same ``Warehouse`` object wrote; ``dropped_files`` lists the others,
-which an operator can remove.
+"""The staging and star tables, as managed tables of Spark's catalog.
+
+A warehouse is one database.  Its tables are plain Parquet tables that any session
+can query by name (``spark.table("music.users")``), partitioned by the batch that brought
+their rows in.  An append overwrites its batch's partition, so repeating a batch after
+a stop at any point leaves each of its rows once.  ``DROP TABLE`` frees a table's storage, whichever
+session wrote it.  Text columns are ``VARCHAR``, so Spark itself refuses longer values.
+
+With ``layout`` the tables are bucketed by their distribution key and sorted by their sort key within
+each bucket: joins and aggregations on the distribution key then need no shuffle.
+
+Tables outlive the application if the session's catalog does (a Hive metastore, for example).
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from functools import reduce
+from zlib import crc32
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.schemas import ALL_TABLES, TABLES, TableSpec
-from tunestar.session import write_once
+from tunestar.schemas import ALL_TABLES, APPLIED_FILES, TABLES, Column, TableSpec
 
-_EMPTY_BATCH = "batch-empty"
-_GENERATIONS = "table_name string, generation bigint"
+BUCKETS = 32
+SPLITS = 4            # tasks that write one bucket, so that a hot key's rows are not sorted by a single one
+_REWRITTEN = "_rewritten"
 
 
 def _spec(table) -> TableSpec:
     return table if isinstance(table, TableSpec) else TABLES[table]
 
 
+def _declared(column: Column) -> str:
+    return f"`{column.name}` " + (f"VARCHAR({column.width})" if column.width else column.dtype.simpleString())
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, layout: bool = False):
-        """``layout`` stores rows clustered by each table's distribution key
-        and ordered by its sort key (range-partitioned, so one hot key still
-        spreads over several files)."""
+    def __init__(self, spark: SparkSession, root: str, layout: bool = False, database: str | None = None,
+                 buckets: int = BUCKETS):
+        """``root`` is the database's folder; ``database`` its name (default: one made from the folder)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
-        self._generations: dict[str, int] | None = None
-        self._written: dict[str, list[str]] = {}   # by generation folder, what this object wrote there
-
-    def _load_generations(self) -> dict[str, int]:
-        if self._generations is None:
-            try:
-                log = self.spark.read.schema(_GENERATIONS).option("recursiveFileLookup", "true").parquet(
-                    f"{self.root}/generations")
-                rows = log.groupBy("table_name").agg(F.max("generation").alias("g")).collect()
-                self._generations = {r["table_name"]: int(r["g"]) for r in rows}
-            except AnalysisException:  # no table was ever reset
-                self._generations = {}
-        return self._generations
-
-    def generation(self, table) -> int:
-        return self._load_generations().get(_spec(table).name, 0)
-
-    def path(self, table) -> str:
-        spec = _spec(table)
-        return f"{self.root}/{spec.name}/gen-{self.generation(spec):06d}"
+        self.buckets = buckets
+        self.database = database or f"warehouse_{crc32(self.root.encode()):08x}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+
+    def name(self, table) -> str:
+        """The table's name in the catalog."""
+        return f"`{self.database}`.`{_spec(table).name}`"
+
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(name)
 
-    def _empty(self, spec: TableSpec) -> DataFrame:
-        return self.spark.createDataFrame([], spec.struct)
+    def _create(self, spec: TableSpec, name: str) -> None:
+        columns = ", ".join(_declared(c) for c in spec.columns)
+        key = spec.dist_key or spec.sort_key
+        layout = f" CLUSTERED BY (`{key}`) SORTED BY (`{spec.sort_key or key}`) INTO {self.buckets} BUCKETS" if self.layout and key else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, batch STRING) USING parquet PARTITIONED BY (batch){layout}")
+
+    def _rewritten(self, spec: TableSpec) -> str:
+        return f"`{self.database}`.`{spec.name}{_REWRITTEN}`"
 
     def create(self, table) -> None:
         """Create the table with no rows unless it already exists."""
         spec = _spec(table)
-        self._note(self.path(spec), write_once(self._empty(spec), f"{self.path(spec)}/{_EMPTY_BATCH}"))
+        if not self._exists(self.name(spec)) and self._exists(self._rewritten(spec)):   # a replacement stopped half way
+            self.spark.sql(f"ALTER TABLE {self._rewritten(spec)} RENAME TO {self.name(spec)}")
+        self._create(spec, self.name(spec))
 
     def create_all(self) -> None:
         for spec in ALL_TABLES:
             self.create(spec)
 
-    def reset(self, table) -> None:
-        """Drop the table's rows: start a new, empty generation."""
-        spec = _spec(table)
-        self._start(spec, self.generation(spec) + 1)
-        self.create(spec)
-
-    def _start(self, spec: TableSpec, generation: int) -> None:
-        self.spark.createDataFrame([(spec.name, generation)], _GENERATIONS).coalesce(1).write.parquet(
-            f"{self.root}/generations/{uuid.uuid4().hex}")
-        self._load_generations()[spec.name] = generation
+    def drop(self, table) -> None:
+        """Drop the table, if there is one, and free its storage."""
+        for name in (self._rewritten(_spec(table)), self.name(table)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def replace(self, table, rows: DataFrame) -> None:
-        """Give the table other rows, which may be computed from its present ones.
-
-        They are written to a new generation, which readers see once it is whole.
-        Its number is the time, so what a stopped attempt left is never read.
-        """
-        spec = _spec(table)
-        generation = max(self.generation(spec) + 1, time.time_ns())
-        folder = f"{self.root}/{spec.name}/gen-{generation:06d}"
-        path = f"{folder}/append-{uuid.uuid4().hex}"
-        rows.select(*spec.names).write.parquet(path)
-        self._note(folder, path)
-        self._start(spec, generation)
-
-    def _note(self, generation_folder: str, written: str | None) -> None:
-        if written is not None:
-            self._written.setdefault(generation_folder, []).append(written)
-
-    def free_dropped(self, table) -> None:
-        """Delete what this object wrote to earlier generations of the table."""
-        spec = _spec(table)
-        for folder in [f for f in self._written if f.startswith(f"{self.root}/{spec.name}/") and f != self.path(spec)]:
-            for written in self._written.pop(folder):
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    def dropped_files(self, table) -> DataFrame:
-        """``path`` of every data file that earlier generations of the table still have in storage."""
-        spec = _spec(table)
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-            "pathGlobFilter", "*.parquet").load(f"{self.root}/{spec.name}").select("path")
-        return files.where(~F.col("path").contains(f"/{spec.name}/gen-{self.generation(spec):06d}/"))
+    def reset(self, table) -> None:
+        """Drop the table and create it empty."""
+        self.drop(table)
+        self.create(table)
 
     def reset_all(self) -> None:
         for spec in ALL_TABLES:
             self.reset(spec)
+        self.drop(APPLIED_FILES)
+
+    def data_files(self, table) -> int:
+        """Data files in the table's folder."""
+        try:
+            return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+                "pathGlobFilter", "*.parquet").load(f"{self.root}/{_spec(table).name}").count()
+        except AnalysisException:   # no such folder
+            return 0
 
     def read(self, table) -> DataFrame:
-        spec = _spec(table)
-        return self.spark.read.schema(spec.struct).option("recursiveFileLookup", "true").parquet(self.path(spec))
+        return self.with_batches(table).drop("batch")
 
-    def read_folder(self, table, name: str) -> DataFrame:
-        """Rows of one append folder (as returned by :meth:`append`)."""
-        spec = _spec(table)
-        return self.spark.read.schema(spec.struct).option("recursiveFileLookup", "true").parquet(
-            f"{self.path(spec)}/{name}")
+    def with_batches(self, table) -> DataFrame:
+        """The table's rows with the ``batch`` that brought them in."""
+        self.create(table)
+        self.spark.catalog.refreshTable(self.name(table))   # other sessions may have changed it
+        return self.spark.table(self.name(table))
+
+    def read_batch(self, table, batch: str) -> DataFrame:
+        return self.with_batches(table).where(F.col("batch") == batch).drop("batch")
+
+    def read_other_batches(self, table, batch: str) -> DataFrame:
+        return self.with_batches(table).where(F.col("batch") != batch).drop("batch")
 
     def count(self, table) -> int:
         return self.read(table).count()
 
-    def laid_out(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        keys = [k for k in (spec.dist_key, spec.sort_key) if k]
-        if not keys:
-            return df
-        return df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    def _laid_out(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        """Few files per bucket: the rows of a bucket go to a few tasks."""
+        key = spec.dist_key or spec.sort_key
+        if not self.layout or not key:
+            return rows
+        return rows.repartition(self.buckets * SPLITS, F.pmod(F.hash(key), F.lit(self.buckets)),
+                                F.pmod(F.xxhash64(*spec.names), F.lit(SPLITS)))
 
     def append(self, table, df: DataFrame, batch: str | None = None) -> str:
-        """Append rows, taking the table's columns by name and declared type.
+        """Store rows as ``batch``, in place of what an earlier attempt stored under that name.
 
-        With ``batch`` the rows go to that named batch folder, written at most
-        once.  Returns the folder name.
+        Columns are taken by name.  ``df`` must not read the same table.  Returns the name of the batch.
         """
-        spec = _spec(table)
+        spec, batch = _spec(table), batch or uuid.uuid4().hex
+        self.create(spec)
         rows = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        if self.layout:
-            rows = self.laid_out(rows, spec)
-        if batch is None:
-            name = f"append-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.path(spec)}/{name}")
-            self._note(self.path(spec), f"{self.path(spec)}/{name}")
-        else:
-            name = f"batch-{batch}"
-            self._note(self.path(spec), write_once(rows, f"{self.path(spec)}/{name}"))
-        return name
+        rows.sparkSession.sql(   # micro-batches of a stream come with a session of their own
+            f"INSERT OVERWRITE TABLE {self.name(spec)} PARTITION (batch = {{batch}}) SELECT * FROM {{rows}}",
+            batch=batch, rows=self._laid_out(rows, spec))
+        return batch
+
+    def replace(self, table, rows: DataFrame) -> None:
+        """Give the table other rows, which may be computed from its present ones.
+
+        They are written to a second table first, which then takes the old one's place, so a stop leaves either
+        the old rows or the new ones.  Rows with a column ``batch`` keep it.
+        """
+        spec = _spec(table)
+        self.create(spec)
+        name = self._rewritten(spec)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._create(spec, name)
+        if "batch" not in rows.columns:
+            rows = rows.withColumn("batch", F.lit("merged"))
+        self._laid_out(rows.select(*spec.names, "batch"), spec).write.insertInto(name)
+        self.spark.sql(f"DROP TABLE {self.name(spec)}")
+        self.create(spec)
 
     def counts(self, tables=ALL_TABLES) -> DataFrame:
         """(table_name, row_count) for each table, 0 for an empty one."""
-        parts = [
-            self.read(spec).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(_spec(spec).name).alias("table_name"), "row_count"
-            )
-            for spec in tables
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, [
+            self.read(spec).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(_spec(spec).name).alias("table_name"), "row_count")
+            for spec in tables])

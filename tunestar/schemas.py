@@ -219,6 +219,10 @@ SONG_FILES = T.StructType([T.StructField("path", S), T.StructField("body", S)])
 # The app page that records a song being played.
 PLAY_PAGE = "NextSong"
 
+# What the jobs record beside the seven tables: completed steps of runs, and log files by the batch that brought them in.
+RUN_LOG = TableSpec("run_log", (Column("run", S), Column("step", S), Column("value", BIG)))
+APPLIED_FILES = TableSpec("applied_log_files", (Column("log_file", S),))
+
 # The stored history of subscription levels, kept beside the seven tables.
 LEVEL_POINTS = TableSpec("level_points", (Column("userId", S), Column("level", S), Column("ts", BIG), Column("events", BIG)))
 LEVEL_HISTORY = TableSpec("level_history", (

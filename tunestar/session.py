@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -84,24 +86,20 @@ class Scratch:
         self.free(*[table for table, _ in self._kept])
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True when some write attempt under ``folder`` committed (left its _SUCCESS marker)."""
-    try:
-        spark.read.text(f"{folder.rstrip('/')}/*/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+def write_partition(df: DataFrame, path: str, batch: str | int) -> None:
+    """Store rows as one batch of the Parquet table at ``path``, in place of an earlier attempt at it.
 
+    Each batch is a partition.  Spark puts a partition in place once all of it is written, so repeating a
+    batch after a stop at any point leaves each of its rows once.
+    """
+    df.withColumn("batch", F.lit(batch)).write.mode("overwrite").partitionBy("batch").option(
+        "partitionOverwriteMode", "dynamic").parquet(path)
 
-def write_once(df: DataFrame, folder: str) -> str | None:
-    """Write ``df`` under ``folder`` unless an earlier attempt already committed there.
 
-    Each attempt writes its own ``attempt-<id>`` sub-folder.  An attempt that
-    never committed leaves only hidden temporary files, which readers skip,
-    so a repeat needs to delete nothing.  Returns the folder that this call wrote, if it did.
-    """
-    if is_committed(df.sparkSession, folder):
-        return None
-    path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return path
+def read_partitions(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All rows that :func:`write_partition` stored at ``path``, and their ``batch``; none if there are no batches yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names, "batch")
+    except AnalysisException:   # nothing was stored yet
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("string"))
