@@ -182,3 +182,21 @@ def test_jsonpaths_mapping_fills_columns_in_order(spark, sf_small, scratch):
     texts = spark.createDataFrame([("x", 1, '{"UserId": "7", "userId": "8"}')], "path string, line_no bigint, text string")
     row = pipeline.load_events(Warehouse(spark, scratch + "/b"), texts, jsonpaths=renamed).loaded.first()
     assert row["userId"] == "7"
+
+
+def test_one_large_log_file_is_read_by_many_tasks(spark, scratch):
+    lines = [f'{{"n": {i}}}' + ("\r" if i % 7 == 0 else "") for i in range(5000)] + ["", "last"]
+    os.makedirs(f"{scratch}/logs/2024")
+    for name, part in (("2024/large.json", lines), ("small.json", lines[:3]), ("none.json", [])):
+        with open(f"{scratch}/logs/{name}", "w", newline="") as f:
+            f.write("".join(line + "\n" for line in part))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = raw.read_log_files(spark, f"{scratch}/logs").collect()
+        assert spark.read.text(f"{scratch}/logs/2024").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, part in (("large.json", lines), ("small.json", lines[:3]), ("none.json", [])):
+        rows = sorted((r["line_no"], r["text"]) for r in found if r["path"].endswith(name))
+        assert rows == [(i, line.rstrip("\r")) for i, line in enumerate(part, 1)]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tunestar.schemas import LOG_EVENTS, LOG_LINES, SONG_DOCS, SONG_FILES
+from tunestar.session import checkpointed
 
 _SCHEMAS = {"log_events": LOG_EVENTS, "song_docs": SONG_DOCS, "log_lines": LOG_LINES, "song_files": SONG_FILES}
 
@@ -54,13 +54,17 @@ def _whole_files(spark: SparkSession, root: str) -> DataFrame:
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON log files under ``root`` (any depth) as (path, line_no, text).
 
-    Each file is read whole and split into numbered lines; a final line
-    break does not create an extra line.
+    Large files are read by many tasks, a block each.  The lines of every block are counted, and the sum over the
+    blocks before it gives its first line number.  A final line break does not create an extra line.
     """
-    body = F.regexp_replace(F.col("text"), r"\r?\n\z", "")
-    return _whole_files(spark, root).select(
-        "path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text")
-    ).select("path", (F.col("pos") + 1).cast(T.LongType()).alias("line_no"), "text")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.regexp_replace("value", r"\r\z", "").alias("text"))
+    lines = checkpointed(lines, "lines")   # later readings could cut the files into other blocks
+    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("path", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("start"))
+    return lines.join(starts, ["path", "block"]).select("path", (F.col("row") + F.col("start")).alias("line_no"), "text")
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
