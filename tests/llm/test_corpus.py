@@ -110,6 +110,44 @@ def test_language_spans_of_mixed_text(spark):
     assert found[3].lang_pred == found[4].lang_pred == "und"
 
 
+def plain_viterbi(scores, penalty):
+    """The best path by its definition, word by word."""
+    best, paths = list(scores[0]), [[k] for k in range(len(scores[0]))]
+    for row in scores[1:]:
+        top = max(range(len(best)), key=lambda k: (best[k], -k))
+        came = [k if best[k] >= best[top] - penalty else top for k in range(len(row))]
+        paths = [paths[c] + [k] for k, c in enumerate(came)]
+        best = [max(best[k], best[top] - penalty) + row[k] for k in range(len(row))]
+    return paths[max(range(len(best)), key=lambda k: (best[k], -k))]
+
+
+def test_language_of_a_text_depends_on_it_alone(spark):
+    german, english = "der und nicht ist ein auch sich mit dem", "the and that with have this from they would"
+    train = spark.createDataFrame([(i, t * 3, lang) for i in range(20) for t, lang in ((german, "de"), (english, "en"))],
+                                  "doc_id bigint, text string, lang string")
+    model = language.fit(train)
+    texts = [english.upper(), "İ " + german, f"{english} {german} {english}", "ΣΑΣ ΟΔΟΣ", "x", None, german.upper() + " ẞ İİ"]
+    together, per_text, _, _ = model.word_scores(texts)
+    labels = model.label_words(together, per_text)
+    at = 0
+    for text, n in zip(texts, per_text):
+        alone, own, _, _ = model.word_scores([text])
+        assert (alone == together[at:at + n]).all() and list(model.label_words(alone, own)) == list(labels[at:at + n])
+        if n:
+            assert list(labels[at:at + n]) == plain_viterbi(alone.astype(float), language.SWITCH_PENALTY)
+        at += n
+    asked = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id: r.lang_pred for r in language.identify(asked, model).collect()}[0] == "en"
+
+
+def test_many_languages(spark):
+    rows = [(f"l{k:03d}", " ".join("".join(chr(97 + (k * 31 + j * (i % 5 + 1) * 7 + k // 26 * j) % 26) for j in range(6)) for i in range(40)))
+            for k in range(140)]
+    frame = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(frame, language.fit(frame)).collect()}
+    assert sum(found[i] == lang for i, (lang, _) in enumerate(rows)) >= 135 and sum(found[i] == rows[i][0] for i in range(128, 140)) >= 11
+
+
 def test_personal_data_patterns():
     # Invented numbers and addresses.
     text = "a.b@mail.example.com 10.0.0.255 10.0.0.256 4539 1488 0343 6467 4539148803436468 +1 (578) 555-6437 x@y"
@@ -205,6 +243,16 @@ def test_benchmark_excerpts_are_found_at_every_offset(spark):
     assert found == set(range(2 * len(excerpts)))
 
 
+def test_stages_leave_extra_columns_alone(spark, scratch):
+    names = ["rate", "cdf", "kept", "n_words", "host_rate", "_host", "node", "component", "key"]
+    rows = [(i, words(i * 500, 60), "web", *[i * 10 + k for k in range(len(names))]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"{n} bigint" for n in names))
+    spark.createDataFrame([(1, words(90_000, 60))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        found = {tuple(r)[:len(rows[0])] for r in stage(spark, docs, scratch).collect()}
+        assert found <= set(rows) and (len(found) == 40 or name == "source mixing"), name
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, scratch):
     spark.createDataFrame([(1, words(7000, 60))], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for rows in (docs, docs.where("false")):
@@ -212,3 +260,10 @@ def test_stages_take_odd_and_empty_tables(spark, docs, scratch):
             result = stage(spark, rows, scratch)
             assert set(docs.columns) <= set(result.columns), name
             result.collect()
+
+
+def test_shingles_of_a_text_in_parts():
+    texts = [words(0, 400) + "\n" + words(3, 50) + " end", "a b", " x ", "", None, "one\ttwo\n" * 90]
+    whole = shingle_sets(texts, 4)
+    for limit in (1, 5, 60, 700):
+        assert all((a == b).all() and len(a) == len(b) for a, b in zip(whole, shingle_sets(texts, 4, limit)))

@@ -21,6 +21,7 @@ from tunestar.llm.words import grouped
 
 FEATURE_BITS = 16
 SWITCH_PENALTY = 12.0
+GROUP_SCORES = 16_000_000     # characters labelled together, times languages
 SAMPLE_PER_LANGUAGE = 2_000   # labelled documents that the model is fitted on
 
 #: First code points of the ranges of larger scripts; a range ends where the next one starts.
@@ -40,14 +41,19 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
+def _lower(text: str) -> str:
+    """The text in lower case; a character that would become several stays as it is."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Trigram feature of every letter, first letter of every word, words per text, and letter positions.
 
     Texts are joined with a line feed, and positions count from there.
     """
-    joined = "\n".join(t or "" for t in texts) + "\n"
-    lower = joined.lower()
-    points = np.frombuffer((lower if len(lower) == len(joined) else joined).encode("utf-32-le", "surrogatepass"), np.uint32)
+    joined = "\n".join(_lower(t or "") for t in texts) + "\n"
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _letters()[points]
     at = np.flatnonzero(letter)
     shown = np.where(letter, points, np.uint32(0))
@@ -89,14 +95,14 @@ class LanguageModel:
         order = np.argsort(-per_text, kind="stable")
         first = (np.cumsum(per_text) - per_text)[order]
         lengths = per_text[order]
-        labels = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int16)
         if not len(scores):
             return labels
         active = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), "right")
         best = scores[first[:active[0]]].astype(np.float64)
-        came_from = np.zeros(scores.shape, np.int8)
-        own = np.arange(scores.shape[1], dtype=np.int8)
-        last = np.zeros(len(order), np.int8)
+        came_from = np.zeros(scores.shape, np.int16)
+        own = np.arange(scores.shape[1], dtype=np.int16)
+        last = np.zeros(len(order), np.int16)
         for step in range(1, lengths[0]):
             n = active[step]
             if n < len(best):
@@ -119,8 +125,8 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 17) -> LanguageModel:
     """Fit a model on about ``sample_per_language`` documents of every ``lang``.
 
-    The documents are chosen by a hash of their text.  Only counts of fixed size
-    per language reach the driver.
+    The documents are chosen by a hash of their text, and equal ones count once.  Only counts of
+    fixed size per language reach the driver.
     """
     rows = labelled.where("lang is not null and text is not null").select(
         F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -131,28 +137,31 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, see
         chosen = chosen | ((F.col("lang") == lang) & (place * n < sample_per_language))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features: dict[str, np.ndarray] = {}
-        scripts: dict[str, np.ndarray] = {}
         for frame in frames:
             for lang, part in frame.groupby("lang"):
                 for texts in grouped(part["text"]):
                     feature, words, _, at = _features(texts)
-                    features[lang] = features.get(lang, 0) + np.bincount(feature, minlength=1 << FEATURE_BITS)
-                    scripts[lang] = scripts.get(lang, 0) + np.bincount(_scripts(texts, at[words]), minlength=len(SCRIPT_NAMES))
-        for lang in features:
-            yield pd.DataFrame({"lang": [lang], "features": [features[lang].astype(np.int64).tobytes()],
-                                "scripts": [scripts[lang].astype(np.int64).tobytes()]})
-
-    counts = sorted(rows.where(chosen).repartition("lang").mapInPandas(
-        count, "lang string, features binary, scripts binary").collect(), key=lambda r: r["lang"])
+                    found = np.concatenate((feature, _scripts(texts, at[words]) + (1 << FEATURE_BITS)))
+                    places, n = np.unique(found, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "place": places, "n": n})
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros((1 << FEATURE_BITS) + len(SCRIPT_NAMES), np.int64)
+        total[part["place"]] = part["n"]
+        return pd.DataFrame({"lang": part["lang"].iloc[:1], "counts": [total.tobytes()]})
+
+    summed = rows.where(chosen).distinct().mapInPandas(count, "lang string, place int, n bigint").groupBy("lang", "place").agg(
+        F.sum("n").alias("n"))
+    packed = summed.groupBy("lang").applyInPandas(pack, "lang string, counts binary").collect()
+    counts = {r["lang"]: np.frombuffer(bytes(r["counts"]), np.int64) for r in sorted(packed, key=lambda r: r["lang"])}
     if not counts:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
-    features = np.stack([np.frombuffer(bytes(r["features"]), np.int64) for r in counts], axis=1) + 0.5
+    features, scripts = np.split(np.stack(list(counts.values()), axis=1), [1 << FEATURE_BITS])
+    features = features + 0.5
     scores = np.log(features / features.sum(axis=0))
-    scripts = np.stack([np.frombuffer(bytes(r["scripts"]), np.int64) for r in counts], axis=1)
     possible = scripts >= np.maximum(1, 0.01 * scripts.sum(axis=0))
     possible |= ~possible.any(axis=1, keepdims=True)   # a script that no language uses excludes none
-    return LanguageModel([r["lang"] for r in counts], (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32), possible)
+    return LanguageModel(list(counts), (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32), possible)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, "und"], object)
         for frame in frames:
             at = 0
-            for texts in grouped(frame["text"], 4_000_000):
+            for texts in grouped(frame["text"], GROUP_SCORES // max(len(model.languages), 4)):
                 scores, per_text, letters, starts = model.word_scores(texts)
                 if not model.languages:
                     scores, per_text, letters, starts = scores[:0], per_text * 0, letters[:0], starts[:0]

@@ -78,11 +78,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     names = [c for c in docs.columns if c != "copy"]
     rates = checkpointed(source_rates(docs, weights, exponent), "rates")
     place = _uniform(F.col("_key"), F.lit(seed))
-    drawn = docs.select(*names, row_key().alias("_key")).join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source"))).withColumn(
+    rows = docs.select(F.struct(*names).alias("_doc"), row_key().alias("_key"), F.col("source").cast("string").alias("_of"))
+    drawn = rows.join(rates, F.col("_of").eqNullSafe(F.col("_source"))).withColumn(
         "_n", F.size(F.filter("cdf", lambda c: c <= place)))
-    copies = drawn.where("_n > 0").select(*names, "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+    copies = drawn.where("_n > 0").select("_doc", "_key", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
     order = copies.withColumn("_order", F.xxhash64("_key", "copy", F.lit(seed + 1)))
-    return order.repartition("_order").sortWithinPartitions("_order").drop("_order", "_key")
+    return order.repartition("_order").sortWithinPartitions("_order").select("_doc.*", "copy")
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

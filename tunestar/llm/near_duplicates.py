@@ -1,8 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
-Every document becomes its set of word shingles.  A fixed-size table of
-bucket counts over the whole corpus splits shingles into rare and frequent
-ones, and every set is ordered rare shingles first.  Two sets that are similar
+Every document becomes its set of word shingles.  A table of bucket counts over
+the whole corpus, which grows with it, tells rare shingles from frequent ones, and
+every set is ordered by it, rarest shingles first.  Two sets that are similar
 enough share a shingle within a short prefix of that order:
 
 * if it is a rare one, indexing the prefix's rare shingles one by one finds
@@ -27,6 +27,7 @@ rather than stored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -36,11 +37,11 @@ from pyspark.sql.types import LongType
 
 from tunestar.llm.words import codes, grouped, mix, shingle_sets
 from tunestar.operators.components import connected_components
-from tunestar.session import checkpointed
+from tunestar.session import Scratch, checkpointed
 
-BUCKET_BITS = 22           # the table of bucket counts has 4 million entries, whatever the corpus size
-BUCKET_SLICES = 16
-FREQUENT_ABOVE_MEAN = 50   # a bucket with this many more sets than the mean holds a frequent shingle
+LEAST_BUCKET_BITS, MOST_BUCKET_BITS = 18, 26   # the table of bucket counts has a place for about 60 bytes of text
+SLICE_BITS = 18                                # places of the table that are added up together
+FREQUENT_ABOVE_MEAN = 50   # a bucket with this many more sets than usual holds a frequent shingle
 BITMAP_PLACES = 1 << 23    # size of the bitmap that preselects sets
 NODE_CODE = codes(1, 3000)[0] | np.uint64(1)
 SKETCH_WORDS = 16          # 64-bit words of a set's sketch
@@ -69,8 +70,14 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.col("text").cast("string"))
 
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _bucket(shingles: np.ndarray, places: int) -> np.ndarray:
+    """The place of each shingle in a table with ``places`` (a power of two) entries."""
+    return (shingles >> np.uint64(65 - places.bit_length())).astype(np.int64)
+
+
+def _bucket_bits(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return min(max(size.bit_length() - 6, LEAST_BUCKET_BITS), MOST_BUCKET_BITS)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -83,20 +90,19 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
                        row_key().alias("row_key"))
 
 
-def shingle_table(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document: the size, the content id and the sketch of its shingle set.
+def shingle_table(docs: DataFrame, width: int, bucket_bits: int) -> DataFrame:
+    """One row per document: the size, the content id and the sketches of its shingle set.
 
-    Further rows, with ``slice``, hold how many sets of a task have a shingle in each
-    hash bucket.  Their number depends on the number of tasks only.
+    Further rows, with ``slice``, hold how many sets of a task have a shingle in each hash bucket (255: that many or more).
     """
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BUCKET_BITS, np.int32)
+        total = np.zeros(1 << bucket_bits, np.uint32)
         for frame in frames:
             at = 0
             for texts in grouped(frame["text"]):
                 sets = shingle_sets(texts, width)
-                total += np.bincount(_bucket(np.concatenate(sets)), minlength=len(total)).astype(np.int32)
+                np.add.at(total, _bucket(np.concatenate(sets), len(total)), np.uint32(1))
                 rows = frame.iloc[at:at + len(texts)]
                 wide = [_wide_sketch(s) for s in sets]
                 yield pd.DataFrame({
@@ -106,35 +112,45 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
                     "wide": [w.tobytes() for w in wide], "slice": pd.array([None] * len(sets), "Int32"), "counts": None})
                 at += len(texts)
         if total.any():
-            empty = pd.array([None] * BUCKET_SLICES, "Int64")
-            yield pd.DataFrame({
-                "doc_id": empty, "row_key": empty, "n_shingles": empty, "node": empty, "sketch": None, "wide": None,
-                "slice": pd.array(range(BUCKET_SLICES), "Int32"),
-                "counts": [s.tobytes() for s in total.reshape(BUCKET_SLICES, -1)]})
+            for i, part in enumerate(total.reshape(-1, 1 << SLICE_BITS)):
+                empty = pd.array([None], "Int64")
+                yield pd.DataFrame({
+                    "doc_id": empty, "row_key": empty, "n_shingles": empty, "node": empty, "sketch": None, "wide": None,
+                    "slice": pd.array([i], "Int32"), "counts": [compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)]})
 
     return _keyed_texts(docs).mapInPandas(build, SET_SCHEMA)
 
 
-def frequent_buckets(table: DataFrame) -> bytes:
-    """A bit per hash bucket: whether more sets than usual have a shingle in it.
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale from 0 to 255 whose steps grow with the count."""
+    return np.minimum(12 * np.log2(1.0 + counts), 255).astype(np.uint8)
 
-    The arrays of all tasks are added slice by slice.  The result has 512 KB for any corpus.
-    """
-    slices = (
-        table.where("slice is not null").select("slice", "counts").rdd
-        .map(lambda r: (r["slice"], np.frombuffer(bytes(r["counts"]), np.int32).astype(np.int64)))
-        .reduceByKey(np.add, BUCKET_SLICES).persist()
-    )
-    limit = slices.map(lambda kv: int(kv[1].sum())).sum() / (1 << BUCKET_BITS) + FREQUENT_ABOVE_MEAN
-    bits = dict(slices.mapValues(lambda c: np.packbits(c > limit).tobytes()).collect())
-    slices.unpersist()
-    return b"".join(bits.get(i, bytes((1 << BUCKET_BITS) // BUCKET_SLICES // 8)) for i in range(BUCKET_SLICES))
 
+def bucket_levels(table: DataFrame, bucket_bits: int) -> tuple[np.ndarray, int]:
+    """How common the shingles in each hash bucket are, and the level from which they are frequent.
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    The arrays of all tasks are added slice by slice.  The result has at most 64 MB.
+    """
+    slices = table.where("slice is not null").select("slice", "counts").rdd
+    slices = (
+        slices.coalesce(max(1, slices.getNumPartitions() // 4))   # adds up several tasks' arrays before they are sent
+        .map(lambda row: (row["slice"], np.frombuffer(decompress(bytes(row["counts"])), np.uint8).astype(np.uint32)))
+        .reduceByKey(np.add, 1 << max(bucket_bits - SLICE_BITS, 0))
+        .mapValues(lambda counts: (int(counts.sum()), _level(counts).tobytes())))
+    levels, total = np.zeros(1 << bucket_bits, np.uint8), 0
+    for i, (size, part) in slices.collect():
+        levels[i << SLICE_BITS:(i + 1) << SLICE_BITS] = np.frombuffer(part, np.uint8)
+        total += size
+    mean = total / len(levels)
+    return levels, int(_level(np.array(mean + 8 * mean ** 0.5 + FREQUENT_ABOVE_MEAN))) + 1
+
+
+def index_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> np.ndarray:
     """The keys under which a set is indexed; similar sets share at least one."""
     n = len(shingles)
-    hot = frequent[_bucket(shingles)]
+    level = levels[_bucket(shingles, len(levels))]
+    order = np.argsort(level, kind="stable")
+    shingles, hot = shingles[order], level[order] >= frequent
     cold = shingles[~hot]
     prefix = n - -(-percent * n // 100) + 1
     keys = [cold[:prefix]]
@@ -153,23 +169,26 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
-def postings(docs: DataFrame, width: int, frequent: bytes, percent: int) -> DataFrame:
-    """(``key``, ``node``) for every index key that at least two different sets share."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def index_table(docs: DataFrame, width: int, levels: np.ndarray, frequent: int, percent: int) -> DataFrame:
+    """(``key``, ``node``) for every index key of every set."""
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
         for frame in frames:
             for texts in grouped(frame["text"].drop_duplicates()):
                 sets = [s for s in shingle_sets(texts, width) if len(s)]
-                keys = [index_keys(s, table, percent) for s in sets]
+                keys = [index_keys(s, shared.value, frequent, percent) for s in sets]
                 if keys:
                     yield pd.DataFrame({"key": np.concatenate(keys),
                                         "node": np.repeat([_node(s) for s in sets], [len(k) for k in keys])})
 
-    rows = _keyed_texts(docs).select("text").mapInPandas(index, "key bigint, node bigint")
-    several = rows.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
-    return rows.join(several, "key", "left_semi").distinct()
+    return _keyed_texts(docs).select("text").mapInPandas(index, "key bigint, node bigint")
+
+
+def shared_keys(index: DataFrame) -> DataFrame:
+    """The rows of the index whose key belongs to at least two different sets."""
+    several = index.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
+    return index.join(several, "key", "left_semi").distinct()
 
 
 def _difference() -> Column:
@@ -226,7 +245,8 @@ def _wanted_sets(docs: DataFrame, width: int, table: DataFrame, nodes: DataFrame
     return found.repartition("node").dropDuplicates(["node"])
 
 
-def _links(docs: DataFrame, width: int, table: DataFrame, sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _links(scratch: Scratch, docs: DataFrame, width: int, table: DataFrame, sketches: DataFrame, pairs: DataFrame,
+           percent: int) -> DataFrame:
     """The ``pairs`` (``src``, ``dst``, ``both`` = sum of set sizes) whose similarity is high enough.
 
     The wide sketches settle most pairs of long texts that share a passage only.
@@ -235,16 +255,16 @@ def _links(docs: DataFrame, width: int, table: DataFrame, sketches: DataFrame, p
         pairs.distinct().join(sketches.select(F.col("node").alias("src"), F.col("wide").alias("a")), "src")
         .join(sketches.select(F.col("node").alias("dst"), F.col("wide").alias("b")), "dst")
         .select("src", "dst", "both", least_difference("a", "b").alias("apart")))
-    pairs = checkpointed(sketched.where((F.col("both") - F.col("apart")) * (100 + percent) >= 2 * percent * F.col("both"))
-                         .drop("apart"), "pairs")
+    pairs = scratch.keep(sketched.where((F.col("both") - F.col("apart")) * (100 + percent) >= 2 * percent * F.col("both"))
+                         .drop("apart"))
     nodes = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct()
     known = _wanted_sets(docs, width, table, nodes)
-    return checkpointed(
+    return scratch.keep(
         pairs.join(known.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
         .join(known.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst")
         .select("src", "dst", "both", common_shingles("a", "b").alias("common"))
         .where(F.col("common") * (100 + percent) >= percent * F.col("both"))
-        .select("src", "dst"), "links")
+        .select("src", "dst"))
 
 
 def _pair() -> list[Column]:
@@ -266,11 +286,13 @@ def _nearest_partners(members: DataFrame, sketches: DataFrame, order: Column, co
     return best.select(F.explode("pairs").alias("pair")).select("pair.src", "pair.dst", "pair.both")
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _still_apart(scratch: Scratch, members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` with their component so far, under the keys that several components share."""
     labelled = members.select("key", "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return checkpointed(labelled.join(several.select("key"), "key", "left_semi"), "apart")
+    apart = scratch.keep(labelled.join(several.select("key"), "key", "left_semi"))
+    scratch.free(members)
+    return apart
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -290,26 +312,36 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
-    whole = checkpointed(shingle_table(docs, width), "shingles")
-    table = whole.where("slice is null")
-    sketches = checkpointed(table.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")), "sketches")
-    members = checkpointed(postings(docs, width, frequent_buckets(whole), percent), "postings")
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        return checkpointed(_components(scratch, docs, width, percent), "near-duplicates")
+
+
+def _components(scratch: Scratch, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    bits = _bucket_bits(docs)
+    whole = scratch.keep(shingle_table(docs, width, bits))
+    levels, frequent = bucket_levels(whole, bits)
+    table = scratch.keep(whole.where("slice is null").select("doc_id", "row_key", "n_shingles", "node"))
+    sketches = scratch.keep(whole.where("n_shingles > 0").groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")))
+    scratch.free(whole)
+    index = scratch.keep(index_table(docs, width, levels, frequent, percent))
+    members = scratch.keep(shared_keys(index))
+    scratch.free(index)
 
     alone = members.withColumn("component", F.col("node"))
-    links = _links(docs, width, table, sketches, _nearest_partners(alone, sketches, F.col("node"), 1, percent), percent)
-    apart = _still_apart(members, links)
+    links = _links(scratch, docs, width, table, sketches, _nearest_partners(alone, sketches, F.col("node"), 1, percent), percent)
+    apart = _still_apart(scratch, members, links)
     random = F.xxhash64("key", "node")
-    links = links.union(_links(docs, width, table, sketches, _nearest_partners(apart, sketches, random, 2, percent), percent))
-    apart = _still_apart(apart, links).join(sketches.drop("wide"), "node")
+    links = links.union(_links(scratch, docs, width, table, sketches, _nearest_partners(apart, sketches, random, 2, percent), percent))
+    apart = _still_apart(scratch, apart, links).join(sketches.drop("wide"), "node")
     rest = apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
                                  & _may_link(percent)).select(*_pair())
-    components = connected_components(links.union(_links(docs, width, table, sketches, rest, percent)))
+    components = connected_components(links.union(_links(scratch, docs, width, table, sketches, rest, percent)))
 
     of_doc = table.select("doc_id", "row_key", "n_shingles", "node").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    smallest = checkpointed(of_doc.where("n_shingles > 0").groupBy("component").agg(
-        F.min("doc_id").alias("component_id")), "smallest")   # stored, so that the join can split a large component
+    smallest = scratch.keep(of_doc.where("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id")))   # stored, so that the join can split a large component
     return of_doc.join(smallest, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),

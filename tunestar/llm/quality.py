@@ -159,8 +159,9 @@ def with_verdicts(rows: DataFrame, host: str = "source") -> DataFrame:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    return with_verdicts(checkpointed(measured(docs), "measured")).where("kept").select(*docs.columns)
+    """``docs`` without the documents that the rules reject; columns keep their values, whatever their names."""
+    rows = measured(docs.select(F.struct(*docs.columns).alias("_doc"), "text", "source")).drop("text")
+    return with_verdicts(checkpointed(rows, "measured")).where("kept").select("_doc.*")
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ a few passes over its bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ MIX_2 = np.uint64(0x94D049BB133111EB)
 #: Characters hashed together; bounds the memory of one call to about 50 bytes each.
 GROUP_CHARS = 300_000
 
+_BLANK = re.compile(r"[ \t-\r]")
 IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -76,12 +78,31 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(BYTE_CODES[data[solid]] * (weights | np.uint64(1))[offset], first))
 
 
-def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
+def _pieces(text: str, width: int, limit: int) -> Iterator[str]:
+    """Parts of a long text that together have its shingles and no others."""
+    few, enough = (re.compile(rf"(?:[ \t-\r]*+[^ \t-\r]++){{{n}}}") for n in (width - 1, width))
+    at = 0
+    while len(text) - at > limit and (gap := _BLANK.search(text, at + limit)):
+        more = few.match(text, gap.start())
+        if more is None:   # the shingles that start here run to the end of the text
+            break
+        if enough.match(text, at, more.end()):
+            yield text[at:more.end()]
+        at = gap.start()
+    if at == 0 or enough.match(text, at):
+        yield text[at:]
+
+
+def shingle_sets(texts: list[str | None], width: int, limit: int = 4 * GROUP_CHARS) -> list[np.ndarray]:
     """For each text the sorted distinct 64-bit hashes of its ``width``-word shingles.
 
     A-Z count as a-z.  A text with fewer words gives its whole word sequence
-    as one shingle; a null text or one without words gives an empty array.
+    as one shingle; a null text or one without words gives an empty array.  Texts of more than ``limit``
+    characters are read in parts.
     """
+    if any(len(t or "") > limit for t in texts):
+        return [np.unique(np.concatenate([shingle_sets([p], width, len(p))[0] for p in _pieces(t or "", width, limit)]))
+                for t in texts]
     parts = [encoded(t) for t in texts]
     data = LOWER[np.frombuffer(b" ".join(parts) + b" ", np.uint8)]
     starts, words = word_hashes(data)
