@@ -8,6 +8,8 @@ WARC record byte by byte, and the pages it was made from.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record_id(uid: Column) -> Column:
-    h = F.md5(uid.cast("string"))
+def _record_id(archive: str, uid: Column) -> Column:
+    """An id that no other record has, in this archive or another."""
+    h = F.md5(F.concat(F.lit(archive), uid.cast("string")))
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *[F.substring(h, a, n) for a, n in (
         (1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]), F.lit(">"))
 
@@ -42,6 +45,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     rows) is a response and the others are revisits that refer to it.  A null
     html is an empty payload.  Line breaks in a url are percent-encoded in the header.
     """
+    archive = uuid4().hex
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     captures = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                             payload.alias("payload"))
@@ -60,12 +64,12 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
-        _header("WARC-Record-ID", _record_id(F.col("uid"))),
+        _header("WARC-Record-ID", _record_id(archive, F.col("uid"))),
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", safe_url),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         _header("WARC-Profile", F.when(F.col("revisit"), REVISIT_PROFILE)),
-        _header("WARC-Refers-To", F.when(F.col("revisit"), _record_id(F.col("first.uid")))),
+        _header("WARC-Refers-To", F.when(F.col("revisit"), _record_id(archive, F.col("first.uid")))),
         _header("Page-ID", F.col("page_id").cast("string")),
         _header("Refers-To-Page-ID", refers.cast("string")),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
