@@ -1,7 +1,11 @@
+import json
+import os
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tunestar.plans import raw_run, star_jobs, storage
-from tunestar.schemas import EVENTS_STAGING, SONGPLAYS, TIME, USERS
+from tunestar.schemas import ALL_TABLES, EVENTS_STAGING, SONGPLAYS, TIME, USERS
 from tunestar.sources import raw
 
 
@@ -39,6 +43,35 @@ def test_erased_listeners_leave_no_trace(spark, sf_small):
     assert all(r["rows_removed"] == 0 for r in again.collect())
 
 
+def test_profile_counts_every_stored_column(spark, odd_dir):
+    wh = star_jobs.built_warehouse(spark, odd_dir, "profile-test")
+    wh.reset(USERS)
+    found = {(r["table_name"], r["column_name"]): r for r in storage.profile_tables(wh).collect()}
+    assert len(found) == 59
+    for spec in ALL_TABLES:
+        rows = wh.read(spec).collect()
+        for i, name in enumerate(spec.names):
+            values = [r[i] for r in rows]
+            r = found[spec.name, name]
+            assert (r["position"], r["row_count"], r["null_count"], r["distinct_values"]) == (
+                i + 1, len(rows), values.count(None), len(set(values) - {None})), (spec.name, name)
+    assert found["events_staging", "artist"]["data_type"] == "varchar(200)" and found["songs", "duration"]["data_type"] == "decimal(9,5)"
+
+
+def test_export_holds_what_erasure_removes(spark, sf_small, scratch):
+    wh = star_jobs.built_warehouse(spark, sf_small, "export-test")
+    records = storage.export_listeners(wh, f"{scratch}/export").collect()
+    stored = {s.name: [r for r in wh.read(s).collect()] for s in (EVENTS_STAGING, SONGPLAYS, USERS)}
+    for folder in (f for f in os.listdir(f"{scratch}/export") if f.startswith("user_id=")):
+        held = spark.read.parquet(f"{scratch}/export/{folder}").select("record").collect()
+        assert {json.loads(r[0]).get("userId", json.loads(r[0]).get("user_id")) for r in held} == {folder[8:]}
+    for r in records:
+        row = json.loads(r["record"])
+        assert list(row) == list(stored[r["table_name"]][0].asDict())
+    removed = {r["table_name"]: r["rows_removed"] for r in storage.erase_listeners(wh).collect()}
+    assert Counter(r["table_name"] for r in records) == {name: removed[name] for name in stored}
+
+
 def test_raw_run_resumes_to_the_same_tables(spark, scratch):
     # Made-up log lines and song files: a bad line, plays without a listener or a time, a song without an artist.
     lines = spark.createDataFrame([

@@ -23,6 +23,7 @@ from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import (ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS)
 from tunestar.session import read_partitions, write_partition
 from tunestar.sources.json_loader import parse_documents
+from tunestar.sources.raw import read_log_files
 
 # Folders under the warehouse root that keep rejected lines and files with a reason.
 EVENTS_QUARANTINE = "events_quarantine"
@@ -84,6 +85,15 @@ def load_songs(wh: Warehouse, files: DataFrame, strict: bool = False, run: str |
     return _append_parsed(wh, parsed, SONGS_STAGING, ["path"], SONGS_QUARANTINE, strict, run)
 
 
+def load_log_archive(wh: Warehouse, path: str, strict: bool = False, run: str | None = None) -> DataFrame:
+    """Load one large text file of log lines into events_staging; many tasks read it, a block each.
+
+    Returns the good rows with their ``line_no`` in the file; bad lines go to the quarantine with theirs.
+    """
+    lines = read_log_files(wh.spark, path)
+    return load_events(wh, lines, strict, run=run).loaded.drop("path")
+
+
 def load_staging(wh: Warehouse, lines: DataFrame, files: DataFrame, strict: bool = False) -> DataFrame:
     """Load log lines, then song files; one (table_name, rows_loaded, rows_rejected) row each."""
     outcomes = [load_events(wh, lines, strict), load_songs(wh, files, strict)]

@@ -1,7 +1,9 @@
-"""Jobs that take stored data away: a reset of the schema and the erasure of listeners."""
+"""Jobs over the stored tables: a reset of the schema, erasure and export of listeners, and a profile of all columns."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tunestar.plans import pipeline
 from tunestar.plans.star_jobs import built_warehouse
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import ALL_TABLES, EVENTS_STAGING, SONGPLAYS, TIME, USERS
-from tunestar.session import checkpointed
+from tunestar.session import checkpointed, scratch_path
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 
@@ -59,6 +61,51 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame | None = None) -> DataFr
                                     "table_name string, rows_removed bigint, rows_left bigint")
 
 
+def export_listeners(wh: Warehouse, path: str, listeners: DataFrame | None = None) -> DataFrame:
+    """Write what the stored tables hold about each of the ``listeners`` (``user_id``) to files of their own.
+
+    By default these are all who confirmed a cancellation.  Each has a folder ``user_id=...`` under ``path``.  Returns
+    ``user_id``, ``table_name`` and ``record``, one stored row as JSON with all its columns.
+    """
+    ids = checkpointed((cancelled_listeners(wh.read(EVENTS_STAGING)) if listeners is None else listeners)
+                       .select("user_id").distinct(), "listeners")
+    parts = []
+    for spec, key in ((EVENTS_STAGING, "userId"), (SONGPLAYS, "user_id"), (USERS, "user_id")):
+        record = F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        rows = wh.read(spec).select(F.col(key).alias("user_id"), F.lit(spec.name).alias("table_name"), record.alias("record"))
+        parts.append(rows.join(ids, "user_id", "left_semi"))
+    records = parts[0].union(parts[1]).union(parts[2])
+    # Few files for each listener, written by several tasks where there is much.
+    dealt = records.repartition("user_id", F.pmod(F.xxhash64("record"), F.lit(4)))
+    dealt.write.partitionBy("user_id").parquet(path)
+    return wh.spark.read.schema("user_id string, table_name string, record string").parquet(path).select(
+        "user_id", "table_name", "record")
+
+
+def profile_tables(wh: Warehouse) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the seven tables, with its declared type.
+
+    The tables are read by their names in the catalog, as any other session would.  Equal values are counted together before
+    they are sent, so a column with one value costs no more than others.
+    """
+    spark, parts, declared = wh.spark, [], []
+    for spec in ALL_TABLES:
+        wh.create(spec)
+        types = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE {wh.name(spec)}").collect() if r["col_name"] in spec.names}
+        declared += [(spec.name, name, i, types[name]) for i, name in enumerate(spec.names, 1)]
+        values = [F.unix_micros(c.name) if c.dtype.typeName() == "timestamp" else F.col(c.name) for c in spec.columns]
+        parts.append(spark.table(wh.name(spec)).select(F.lit(spec.name).alias("table_name"), F.posexplode(
+            F.array(*[v.cast("string") for v in values])).alias("at", "value")))
+    counts = reduce(DataFrame.union, parts).groupBy("table_name", "at", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("table_name", (F.col("at") + 1).alias("position")).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_values"))
+    columns = spark.createDataFrame(declared, "table_name string, column_name string, position int, data_type string")
+    return columns.join(found, ["table_name", "position"], "left").select(
+        "table_name", "column_name", "position", "data_type",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_values")])
+
+
 def reset_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows dropped and files left per table after resetting a built warehouse."""
     return reset_schema(built_warehouse(spark, data_dir, "reset"))
@@ -67,3 +114,13 @@ def reset_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and left per table after erasing all listeners who cancelled."""
     return erase_listeners(built_warehouse(spark, data_dir, "erase"))
+
+
+def export_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row about the listeners who cancelled, as JSON, each listener's in files of their own."""
+    return export_listeners(built_warehouse(spark, data_dir, "export"), scratch_path(spark, "listener-files"))
+
+
+def profile_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of the seven tables after one whole run."""
+    return profile_tables(built_warehouse(spark, data_dir, "profile"))
