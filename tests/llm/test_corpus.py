@@ -232,6 +232,15 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert decontaminate.find_leaks(asked, benchmark.where("false")).count() == 0
 
 
+def test_short_benchmark_items_must_occur_unchanged(spark):
+    items = [(1, "Which planet has 62 moons now?"), (2, "seventeen blue ox"), (3, "how are you")]
+    texts = [f"{words(i, 30)} {t} {words(i, 30)}" for i, t in enumerate(
+        ["which planet has 62 moons, now", "which planet has 63 moons now", "Seventeen  BLUE ox", "seventeen blue fox", "how are you"])]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontaminate.find_leaks(asked, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2)}
+
+
 def test_benchmark_excerpts_are_found_at_every_offset(spark):
     item = " ".join(f"{i * i * 7919 % 99991}q" for i in range(90))
     excerpts = [item[at:at + 160] for at in range(len(item) - 159)]

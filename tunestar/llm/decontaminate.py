@@ -24,7 +24,8 @@ from tunestar.session import checkpointed
 Q = 10
 STRETCH = 160
 STRIDE = 80               # a probe holds the stretches that start within one stride
-MIN_PROBE = 40            # shorter items are too common to prove a leak
+MIN_PROBE = 16            # shorter items are everyday phrases and prove no leak
+EXACT_BELOW = 40          # characters under which an item must occur unchanged
 EDITS_PER_CHAR = 1 / 16
 TABLE_BITS = 22
 BLOCK_CHARS = 4_000_000   # benchmark characters compared in one pass over the documents
@@ -103,7 +104,7 @@ class Probes:
                     self.texts.append(data[at:min(at + STRIDE - 1, last) + STRETCH])
         grams = [qgrams(t) for t in self.texts]
         self.sizes = np.array([min(len(t), STRETCH) for t in self.texts], np.int64)
-        self.edits = (self.sizes * EDITS_PER_CHAR).astype(np.int64)
+        self.edits = np.where(self.sizes < EXACT_BELOW, 0, self.sizes * EDITS_PER_CHAR).astype(np.int64)
         self.needed = np.maximum(1, self.sizes - Q + 1 - self.edits * Q)
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every)
@@ -218,8 +219,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
     ``docs`` has ``key`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  An item occurs in a document if a stretch of 160 characters of
     it (the whole item, if shorter) is there with at most one edit per 16
-    characters; case, punctuation and spacing do not count.  Items under 40
-    characters and null texts are never found.  Returns ``key``, ``item_id``,
+    characters (none in an item under 40); case, punctuation and spacing do not count.  Items under 16
+    characters and null texts are never found.  ``item_id`` is an integer.  Returns ``key``, ``item_id``,
     ``n_probes`` (copies found), ``edits`` (of the best one) and ``end_char``
     (where the first one ends), one row per pair.
     """
