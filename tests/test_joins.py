@@ -2,8 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tunestar.operators.joins import hot_keys, join_per_key, skew_split_join
-from tunestar.operators.star import songplay_rows
+from tunestar.operators.joins import hot_keys, join_per_key, skew_split_join, with_possible_partner
+from tunestar.operators.star import songplay_rows, title_matches
 from tunestar.schemas import SONGS_STAGING
 from tunestar.operators.star import conform
 
@@ -38,3 +38,24 @@ def test_join_per_key_equals_plain_join(spark):
     got = Counter(tuple(r) for r in join_per_key(rows, per_key, "userId", share=0.05).select("userId", "v", "top").collect())
     want = Counter(tuple(r) for r in rows.join(per_key, "userId").select("userId", "v", "top").collect())
     assert got == want
+
+
+def test_filter_keeps_every_row_with_a_partner_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, F.concat(F.lit("t"), "id")).alias("song"), "id")
+    partners = spark.range(0, 20_000, 40).select(F.concat(F.lit("t"), F.col("id") + 3).alias("title")).union(
+        spark.createDataFrame([(None,)], "title string"))
+    for bits, most in ((1 << 26, 510), (1 << 14, 1500), (64, 18_000)):
+        kept = with_possible_partner(rows, "song", partners, "title", bits)
+        assert kept.columns == ["song", "id"]
+        found = {r["song"] for r in kept.collect()}
+        assert {r["title"] for r in partners.collect()} - {None} <= found and None not in found and len(found) <= most
+    assert with_possible_partner(rows, "song", partners.where("false"), "title").count() == 0
+
+
+def test_events_without_a_catalog_title_are_dropped_before_the_shuffle(spark):
+    events = spark.range(2000).select(*[F.col("id").cast("string").alias(c) for c in (
+        "ts", "userId", "level", "sessionId", "location", "userAgent", "song")])
+    songs = spark.createDataFrame([("7", "S7", "A7"), ("7", "S8", "A7"), ("x", "S9", "A9")], "title string, song_id string, artist_id string")
+    joined = title_matches(events, songs, max_broadcast_bytes=0)
+    assert sorted(r["song_id"] for r in joined.collect()) == ["S7", "S8"]
+    assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.session import checkpointed
+
 #: Bytes of a join side that may be copied to every executor.
 DEFAULT_BROADCAST_BYTES = 64 << 20
+#: Bits of the filter that removes rows without a partner before a join; at most 1/64 as many rows are broadcast.
+FILTER_BITS = 1 << 26
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
@@ -28,6 +32,27 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[key] for r in counts.where(F.col("_n") >= share * total).select(key).collect()]
 
 
+def with_possible_partner(rows: DataFrame, key: str, partners: DataFrame, partner_key: str, bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is null or no ``partner_key`` of ``partners``.
+
+    A Bloom filter with one hash function: every partner's key sets one of ``bits`` bits, kept in words of 64, and a
+    row stays if its key's bit is set.  No row with a partner is lost, and the rows needn't be shuffled.  The filter's
+    size doesn't depend on the data; with many more partners than bits it removes little.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    words = checkpointed(
+        partners.where(F.col(partner_key).isNotNull()).select(place(partner_key).alias("_place"))
+        .groupBy(F.shiftright("_place", 6).alias("_word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_place % 64 as int))")).alias("_bits")), "key-filter")
+    return (
+        rows.where(F.col(key).isNotNull()).withColumn("_place", place(key))
+        .join(F.broadcast(words), (F.shiftright("_place", 6) == F.col("_word"))
+              & (F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1), "left_semi")
+        .drop("_place"))
+
+
 def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, share: float = 0.01,
                     salts: int = 32, hot: list | None = None) -> DataFrame:
     """Inner equi-join ``big.big_key = small.small_key`` that splits hot keys.

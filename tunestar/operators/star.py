@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.checks import conformed, required
 from tunestar.functions.timeparts import DEFAULT_WEEKDAY_DAYS, calendar_columns, start_time
-from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast, skew_split_join
+from tunestar.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast, skew_split_join, with_possible_partner
 from tunestar.schemas import ARTISTS, SONGPLAYS, TableSpec
 
 
@@ -34,8 +34,8 @@ def title_matches(events: DataFrame, songs: DataFrame,
     """Every event paired with every song document of exactly the same title.
 
     Only the columns the fact needs are read.  The catalog side is broadcast
-    when its measured size allows; otherwise both sides shuffle on the title
-    and titles holding at least ``hot_share`` of the events are salted so
+    when its measured size allows; otherwise events whose title the catalog lacks are
+    mostly filtered out first, both sides shuffle on the title, and titles holding at least ``hot_share`` of the events are salted so
     that no single task receives a hot title's events.
     """
     e = events.select("ts", "userId", "level", "sessionId", "location", "userAgent", "song").where(
@@ -44,7 +44,7 @@ def title_matches(events: DataFrame, songs: DataFrame,
     s = songs.select("title", "song_id", "artist_id").where(F.col("title").isNotNull())
     if fits_broadcast(s, max_broadcast_bytes):
         return e.join(F.broadcast(s), e["song"] == s["title"], "inner")
-    return skew_split_join(e, s, "song", "title", hot_share)
+    return skew_split_join(with_possible_partner(e, "song", s, "title"), s, "song", "title", hot_share)
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
