@@ -32,6 +32,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)) ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+MOST_LOCAL, MOST_DOMAIN = 64, 253   # characters that mail standards allow on either side of the @
 SIGNS = re.compile(r"[0-9@]|\(at\)")
 
 Span = tuple[int, int, int]   # kind, start, end
@@ -88,48 +90,78 @@ def plausible(kind: int, text: str) -> bool:
 
 
 def rewritten(kind: int, text: str, rng: np.random.Generator) -> str:
-    """The same datum in an irregular form."""
+    """The datum in an irregular form; a phone number gets other digits, as those of one corpus are often alike."""
     digits = digits_of(text)
     if kind == 0:
-        return text.replace("@", str(rng.choice(["(at)", " (at) ", " @ "])))
+        left, right = rng.choice(["", " "], 2)
+        return text.replace("@", f"{left}{rng.choice(['(at)', '@'])}{right}")
     if kind == 1:
         return text.replace(".", str(rng.choice([" . ", "[.]"])))
     if kind == 2:
         return str(rng.choice([".", "/", " - "])).join(digits[i:i + 4] for i in range(0, len(digits), 4))
-    local = digits[-10:]
-    return str(rng.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{}/{} {}"])).format(local[:3], local[3:6], local[6:])
+    local = "".join(map(str, rng.integers(0, 10, 10)))
+    first, second = rng.choice(["-", ".", "/", " "], 2)
+    area = f"({local[:3]}){rng.choice(['', ' '])}" if rng.random() < 0.4 else local[:3] + first
+    return f"{area}{local[3:6]}{second}{local[6:]}"
 
 
-def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and symbols of overlapping windows around every sign of personal data."""
-    signs = np.fromiter((m.start() for m in SIGNS.finditer(text)), np.int64)
-    starts = np.unique(np.concatenate([signs // STRIDE, np.maximum(signs // STRIDE - 1, 0)])) * STRIDE
-    codes = np.append(symbols(text), np.full(WINDOW, PADDING))
-    return starts, codes[starts[:, None] + np.arange(WINDOW)]
+def _marked_windows(text: str) -> set[int]:
+    """Starts of the overlapping windows around every sign of personal data."""
+    near = {m.start() // STRIDE for m in SIGNS.finditer(text)}
+    return {max(i - back, 0) * STRIDE for i in near for back in (0, 1)}
+
+
+def _stitched(pieces: list[Span]) -> list[Span]:
+    """``pieces``, and the unions of pieces of one kind that overlap, as those of neighbouring windows do."""
+    joined: list[Span] = []
+    for kind, start, end in sorted(pieces):
+        if joined and joined[-1][0] == kind and start < joined[-1][2]:
+            joined[-1] = (kind, joined[-1][1], max(end, joined[-1][2]))
+        else:
+            joined.append((kind, start, end))
+    return list({*pieces, *joined})
+
+
+def _whole(span: Span, text: str) -> Span:
+    """The datum that the span cuts or passes by a few characters, as the tagger may; part of an address is an address."""
+    kind, start, end = span
+    for m in ADDRESS.finditer(text, max(0, start - MOST_LOCAL), end + MOST_DOMAIN):
+        if m.end() > start and m.start() < end:
+            return 0, *m.span()
+    before, after = text[max(0, start - 4):start], text[end:end + 4]   # groups of digits are that long
+    return kind, start - len(re.search(r"[+(]?[0-9]*$", before).group()), end + len(re.match("[0-9]*", after).group())
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     """Plausible spans that the tagger finds in each text.
 
-    Windows overlap by half.  A span counts once; of spans that overlap, the
-    longer one stays, then the earlier one, so a span cut off by the end of one
-    window gives way to the whole one from the next.
+    Windows overlap by half.  Where the end of a window cuts a span, the next window is read as well and the
+    pieces are joined, so spans may have any length.  Of plausible spans that overlap, the longer one stays,
+    then the earlier one.
     """
-    parts = [_windows(t) for t in texts]
-    starts = np.concatenate([s for s, _ in parts])
-    owner = np.repeat(np.arange(len(texts)), [len(s) for s, _ in parts])
-    found: list[set[Span]] = [set() for _ in texts]
-    windows = np.concatenate([w for _, w in parts])
-    for at in range(0, len(windows), 2048):
-        tags = tagger.decode(windows[at:at + 2048])
-        for row, begin in zip(*np.nonzero(tags % 2 == 1)):
-            inside = tags[row, begin] + 1
-            after = np.flatnonzero(tags[row, begin + 1:] != inside)
-            end = begin + 1 + (after[0] if len(after) else WINDOW - begin - 1)
-            text, base = owner[at + row], int(starts[at + row])
-            span = (int(tags[row, begin]) // 2, base + int(begin), base + int(end))
-            if plausible(span[0], texts[text][span[1]:span[2]]):
-                found[text].add(span)
+    codes = [np.append(symbols(t), np.full(WINDOW, PADDING)).astype(np.uint8) for t in texts]
+    pieces: list[set[Span]] = [set() for _ in texts]
+    wanted = {(i, start) for i, text in enumerate(texts) for start in _marked_windows(text)}
+    read: set[tuple[int, int]] = set()
+    while wanted:
+        places = sorted(wanted)
+        read |= wanted
+        wanted = set()
+        for at in range(0, len(places), 2048):
+            part = places[at:at + 2048]
+            tags = tagger.decode(np.stack([codes[i][start:start + WINDOW] for i, start in part]))
+            for row, begin in zip(*(x.tolist() for x in np.nonzero(tags % 2 == 1))):
+                after = np.flatnonzero(tags[row, begin + 1:] != tags[row, begin] + 1)
+                end = begin + 1 + int(after[0]) if len(after) else WINDOW
+                i, start = part[row]
+                pieces[i].add((int(tags[row, begin]) // 2, start + begin, start + end))
+                if begin == 0 and start:
+                    wanted.add((i, start - STRIDE))
+                if end == WINDOW and start + STRIDE < len(texts[i]):
+                    wanted.add((i, start + STRIDE))
+        wanted -= read
+    found = [{s for piece in _stitched(list(p)) for s in (piece, _whole(piece, t)) if plausible(s[0], t[s[1]:s[2]])}
+             for p, t in zip(pieces, texts)]
     return [_apart(sorted(s, key=lambda x: (x[1] - x[2], x[1]))) for s in found]
 
 
@@ -186,12 +218,14 @@ def fit_tagger(docs: DataFrame, seed: int = 17) -> Tagger | None:
     rng = np.random.default_rng(seed)
     windows, tags = [], []
     for r in sample:
-        for span in {r["span"], rewritten(r["kind"], r["span"], rng) if r["kind"] >= 0 else r["span"]}:
-            text = (r["before"] + span + r["after"])[:WINDOW]
+        for span in {r["span"]: 0, rewritten(r["kind"], r["span"], rng) if r["kind"] >= 0 else r["span"]: 0}:
+            around = sample[rng.integers(len(sample))]   # the form of a span tells its kind, not the phrase around it
+            before, after = around["before"], around["after"]
+            text = (before + span + after)[:WINDOW]
             row = np.full(WINDOW, PADDING)
             row[:len(text)] = symbols(text)
             marks = np.zeros(WINDOW, np.int64)
-            marked = [(r["kind"], len(r["before"]), len(r["before"]) + len(span))] if r["kind"] >= 0 else []
+            marked = [(r["kind"], len(before), len(before) + len(span))] if r["kind"] >= 0 else []
             for kind, start, end in [*_apart(pattern_spans(text), marked), *marked]:
                 marks[start:end] = 2 + 2 * kind
                 marks[start] = 1 + 2 * kind
