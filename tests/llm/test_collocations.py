@@ -88,3 +88,12 @@ def test_long_documents_are_counted_once(spark, rows):
 
 def test_no_documents(spark, rows):
     assert C.collocations(frame(spark, rows).where("false")).count() == 0
+
+
+def test_a_clash_of_hashes_loses_no_phrase():
+    tokens, salts = np.append(C.codes(3), np.uint64(0)), np.zeros(4, np.uint64)
+    now, old = np.full(1 << 17, 255, np.uint8), np.zeros(1 << 17, np.uint8)
+    pairs = [keys for _, _, keys in C.due_phrases(tokens, salts, now, None, True)][1]
+    for place in (pairs >> np.uint64(44)).tolist():   # set by other phrases, before the words of these were frequent
+        old[place >> 3] |= 1 << (place & 7)
+    assert [len(at) for _, at, _ in C.due_phrases(tokens, salts, now, old, False)] == [0, 2, 1, 0]

@@ -125,7 +125,8 @@ def due_phrases(tokens: np.ndarray, salts: np.ndarray, now: np.ndarray, old: np.
                 words_due: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each number of words, the first tokens and the keys of the phrases to count.
 
-    These are the phrases whose two shorter parts are in the bitmap ``now`` but not both in ``old``.
+    These are the phrases whose two shorter parts are in the bitmap ``now`` but were not both counted and in ``old``.  A
+    part can be in ``old`` by a clash before it was ever counted; the phrase was not counted then either.
     """
     at = np.flatnonzero(tokens)
     fresh = np.full(len(at), words_due)
@@ -138,7 +139,7 @@ def due_phrases(tokens: np.ndarray, salts: np.ndarray, now: np.ndarray, old: np.
         if size == LONGEST:
             return
         reached = np.zeros((2, len(tokens) + 1), bool)
-        reached[0, at], reached[1, at] = _in(now, keys), _in(old, keys)
+        reached[0, at], reached[1, at] = _in(now, keys), _in(old, keys) & ~fresh
         at = np.flatnonzero(reached[0, :-1] & reached[0, 1:])
         fresh = ~(reached[1, at] & reached[1, at + 1])
 
