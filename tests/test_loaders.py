@@ -166,6 +166,13 @@ def test_rejection_reasons_add_up(spark, sf_small):
     assert per_input.get("song_files", 0) == counts["songs_staging"]
 
 
+def test_rejection_reasons_parse_each_document_once(spark):
+    lines = spark.createDataFrame([("a", "{}"), ("a", "[1]"), ("a", " "), ("b", "{")], "path string, text string")
+    reasons = quality.load_rejection_reasons(lines, lines.where("path = 'a'").withColumnRenamed("text", "body"))
+    assert {(r["input"], r["rejected"]) for r in reasons.collect()} == {("log_lines", 2), ("song_files", 1)}
+    assert reasons._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson(") == 2   # one for each input
+
+
 def test_jsonpaths_mapping_fills_columns_in_order(spark, sf_small, scratch):
     from tunestar.sources.json_loader import read_jsonpaths
 

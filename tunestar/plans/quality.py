@@ -100,13 +100,16 @@ def bad_line_counts_job(spark, data_dir):
 
 
 def load_rejection_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw log lines and song files the loaders reject, counted per input and reason."""
+    """Raw log lines and song files the loaders reject, counted per input and reason.
+
+    Good documents are dropped after counting: a condition on ``reason`` itself would be moved below the parsing
+    and parse every document again for each place where the reason mentions a value.
+    """
     events = parse_documents(lines, "text", EVENTS_STAGING, ["path"]).select(
         F.lit("log_lines").alias("input"), "reason")
     songs = parse_documents(files, "body", SONGS_STAGING, ["path"]).select(F.lit("song_files").alias("input"),
                                                                           "reason")
-    return events.unionByName(songs).where(F.col("reason").isNotNull()).groupBy("input", "reason").agg(
-        F.count(F.lit(1)).alias("rejected"))
+    return events.unionByName(songs).groupBy("input", "reason").agg(F.count("reason").alias("rejected")).where("rejected > 0")
 
 
 def load_rejection_reasons_job(spark, data_dir):
