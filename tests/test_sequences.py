@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tunestar.operators import sequence
 from tunestar.operators.sequence import carry_forward, with_previous
 from tunestar.plans import sequences as S
 from tunestar.plans import sequences_sql as Q
@@ -40,3 +41,17 @@ def test_one_hot_group_spread_over_many_partitions(spark):
     for r in seg:
         expected = (r["t"] // 1000) * 1000 if r["g"] == "hot" else 0
         assert r["seg"] == expected
+
+
+def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_PARTITION", 10)
+    prev = with_previous(spark.range(300).select(F.lit("a").alias("g"), "id"), ["g"], ["id"], ["id"])
+    assert prev.select("_pid").distinct().count() > 20
+    assert prev.where("prev_id = id - 1").count() == 299
+
+
+def test_plays_are_copies_only_if_all_columns_agree(spark):
+    rows = [("NextSong", "1", 1, 1, 5, "x", a, b) for a, b in (("u", None), (None, "u"), ("u", None), ("u", "u"))]
+    plays = spark.createDataFrame(rows, "page string, userId string, sessionId int, itemInSession int, ts long, song string, a string, b string")
+    assert S.session_plays(plays, "song").count() == 3
+    assert "a#" not in S.session_plays(plays, "song")._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tunestar.session import checkpointed
 
 PID = "_pid"
+ROWS_PER_PARTITION = 200_000   # bounds the memory of a task, however many rows there are
 
 
 def _keys(group_cols: list[str], order_cols: list[str], descending: bool) -> list[Column]:
@@ -33,10 +34,20 @@ def _keys(group_cols: list[str], order_cols: list[str], descending: bool) -> lis
 
 def range_scan(df: DataFrame, group_cols: list[str], order_cols: list[str], descending: bool = False,
                partitions: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on (group, order) and tag rows with their partition."""
-    keys = _keys(group_cols, order_cols, descending)
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    return ranged.withColumn(PID, F.spark_partition_id())
+    """Range-partition ``df`` on (group, order) and tag rows with their partition.
+
+    By default the number of partitions follows from the number of rows.
+    """
+    if partitions is None:
+        df = checkpointed(df, "unordered")   # counting, finding the ranges and dealing the rows each read it
+        partitions = df.count() // ROWS_PER_PARTITION + 1
+    ranged = df.repartitionByRange(partitions, *_keys(group_cols, order_cols, descending)).withColumn(PID, F.spark_partition_id())
+    return ranged.repartition(partitions, PID)   # a window over the partitions then keeps this number of tasks
+
+
+def _together(df: DataFrame) -> DataFrame:
+    """``df`` with the rows of each range partition in one task, and about as many tasks as range partitions."""
+    return df.repartition((df.agg(F.max(PID)).first()[0] or 0) + 1, PID)
 
 
 def _in_partition(keys: list[Column]):
@@ -90,7 +101,7 @@ def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], f
     keys = _keys(group_cols, order_cols, descending)
     # Rows that tie on the keys share one value, whatever order they arrive in.
     running = _in_partition(keys).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = df.withColumn("_flagged", F.when(flag, value))
+    marked = _together(df).withColumn("_flagged", F.when(flag, value))
     local = checkpointed(
         marked.withColumn("_local", F.last("_flagged", ignorenulls=True).over(running))
         .withColumn("_plast", F.last("_flagged", ignorenulls=True).over(_whole_partition(keys)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.components import connected_components
 from tunestar.operators.graph import bipartite_components, pagerank
-from tunestar.plans.sequences import session_plays, transitions
+from tunestar.plans.sequences import known_plays, transitions
 from tunestar.schemas import PLAY_PAGE
 from tunestar.sources import raw
 
@@ -23,7 +23,7 @@ def artist_transition_edges(events: DataFrame) -> DataFrame:
 
 
 def artist_transition_pagerank(events: DataFrame, damping: float = 0.85) -> DataFrame:
-    nodes = session_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
+    nodes = known_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
     ranks = pagerank(nodes, artist_transition_edges(events), damping)
     return ranks.select(F.col("node").alias("artist"), "rank")
 
@@ -56,7 +56,7 @@ def artist_communities(events: DataFrame) -> DataFrame:
     affinity = F.col("weight") / F.sqrt(F.col("total") * F.col("b_total"))
     strongest = scored.groupBy("a").agg(F.min_by("b", F.struct(-affinity, F.col("b"))).alias("b"))
     components = connected_components(strongest.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    nodes = session_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
+    nodes = known_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
     labels = nodes.join(components, "node", "left").select(
         F.col("node").alias("artist"), F.coalesce("component", F.col("node")).alias("community")
     )

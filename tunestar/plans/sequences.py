@@ -93,13 +93,21 @@ def level_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def known_plays(events: DataFrame, value: str) -> DataFrame:
+    """Play rows of known listeners with a non-null ``value`` column."""
+    return events.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != "") & F.col(value).isNotNull())
+
+
 def session_plays(events: DataFrame, value: str) -> DataFrame:
-    """Distinct play rows of known listeners with a non-null ``value`` column."""
-    return (
-        events.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != "") & F.col(value).isNotNull())
-        .distinct()
-        .select("userId", "sessionId", "itemInSession", "ts", value)
-    )
+    """Distinct play rows of known listeners with a non-null ``value`` column.
+
+    Rows that agree in the returned columns are told apart by a hash of the others, so that no long texts such as
+    user agents are shuffled.  The hash skips nulls, so it also covers which columns are null.
+    """
+    kept = ["userId", "sessionId", "itemInSession", "ts", value]
+    others = [F.col(c) for c in events.columns if c not in kept]
+    rest = F.xxhash64(F.lit(0), *others, *[c.isNull() for c in others])
+    return known_plays(events, value).select(*kept, rest.alias("_rest")).distinct().drop("_rest")
 
 
 def transitions(events: DataFrame, value: str) -> DataFrame:
