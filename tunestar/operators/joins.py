@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.partitions import partitions_for
 from tunestar.session import checkpointed
 
 #: Bytes of a join side that may be copied to every executor.
@@ -19,13 +20,23 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> b
     return (df.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
+def matching(rows: DataFrame, keys: DataFrame, key: str, wanted: bool = True) -> DataFrame:
+    """``rows`` whose ``key`` is in ``keys`` (a column of that name), or with ``wanted=False`` those whose key is not.
+
+    The keys are broadcast when their measured size allows; then the rows are not shuffled.
+    """
+    small = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return rows.join(small, key, "left_semi" if wanted else "left_anti")
+
+
+def hot_keys(df: DataFrame, key: str, share: float, total: int | None = None) -> list:
     """Values of ``key`` held by at least ``share`` of the rows of ``df``.
 
     Counting is combined map-side; at most ``1 / share`` values qualify, so
     the list brought to the driver is bounded by the parameter, not the data.
+    ``total`` is the number of rows, if known.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total == 0:
         return []
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -61,15 +72,17 @@ def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     salt in ``[0, salts)``; the matching ``small`` rows are repeated
     once per salt, so one hot key is joined by ``salts`` tasks.  The salt is a hash of
     the row, so a repeated task deals its rows alike.  All other
-    keys join as usual.  The result has the columns of both sides.  ``hot``
+    keys join as usual.  The number of tasks follows the rows of ``big``.  The result has the columns of both sides.  ``hot``
     gives the hot keys where they are known already.
     """
-    hot = hot_keys(big, big_key, share) if hot is None else hot
+    total = big.count()
+    hot = hot_keys(big, big_key, share, total) if hot is None else hot
+    parts = partitions_for(total)
     if not hot:
-        return big.join(small, big[big_key] == small[small_key], "inner")
+        return big.repartition(parts, big_key).join(small, big[big_key] == small[small_key], "inner")
     is_hot_big = F.col(big_key).isin(hot)
     is_hot_small = F.col(small_key).isin(hot)
-    cold = big.where(~is_hot_big).join(small.where(~is_hot_small), big[big_key] == small[small_key], "inner")
+    cold = big.where(~is_hot_big).repartition(parts, big_key).join(small.where(~is_hot_small), big[big_key] == small[small_key], "inner")
     salted_big = big.where(is_hot_big).withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int"))
     salted_small = small.where(is_hot_small).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     hot_rows = salted_big.join(

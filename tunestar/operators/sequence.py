@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.operators.partitions import ROWS_PER_PARTITION
 from tunestar.session import checkpointed
 
 PID = "_pid"
-ROWS_PER_PARTITION = 200_000   # bounds the memory of a task, however many rows there are
 
 
 def _keys(group_cols: list[str], order_cols: list[str], descending: bool) -> list[Column]:
@@ -42,12 +42,12 @@ def range_scan(df: DataFrame, group_cols: list[str], order_cols: list[str], desc
         df = checkpointed(df, "unordered")   # counting, finding the ranges and dealing the rows each read it
         partitions = df.count() // ROWS_PER_PARTITION + 1
     ranged = df.repartitionByRange(partitions, *_keys(group_cols, order_cols, descending)).withColumn(PID, F.spark_partition_id())
-    return ranged.repartition(partitions, PID)   # a window over the partitions then keeps this number of tasks
+    return ranged.repartitionById(partitions, F.col(PID))   # a window over the partitions then has one of them in each task
 
 
 def _together(df: DataFrame) -> DataFrame:
-    """``df`` with the rows of each range partition in one task, and about as many tasks as range partitions."""
-    return df.repartition((df.agg(F.max(PID)).first()[0] or 0) + 1, PID)
+    """``df`` with the rows of each range partition in a task of their own."""
+    return df.repartitionById((df.agg(F.max(PID)).first()[0] or 0) + 1, F.col(PID))
 
 
 def _in_partition(keys: list[Column]):
@@ -98,10 +98,28 @@ def carry_forward(df: DataFrame, group_cols: list[str], order_cols: list[str], f
     ``flag`` must hold on the first row of every group, so a partition that
     starts without a flagged row continues the previous partition's segment.
     """
-    keys = _keys(group_cols, order_cols, descending)
+    return _carried(_together(df), _keys(group_cols, order_cols, descending), flag, value, name)
+
+
+def latest_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str], flag: Column, value: Column,
+                    name: str) -> DataFrame:
+    """Add ``name``: ``value`` at the latest row at or before each row (in order, same group) where ``flag`` holds.
+
+    It is null where the group has no such row yet.  Rows that tie on all keys should agree in ``value``.
+    """
+    found = _carried(range_scan(df, group_cols, order_cols), _keys(group_cols, order_cols, False), flag,
+                     F.struct(*group_cols, value.alias("_value")), "_found")
+    same_group = F.lit(True)
+    for g in group_cols:
+        same_group = same_group & F.col("_found")[g].eqNullSafe(F.col(g))
+    return found.withColumn(name, F.when(F.col("_found").isNotNull() & same_group, F.col("_found._value"))).drop("_found", PID)
+
+
+def _carried(scanned: DataFrame, keys: list[Column], flag: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name``: ``value`` at the latest flagged row at or before each row, of whichever group."""
     # Rows that tie on the keys share one value, whatever order they arrive in.
     running = _in_partition(keys).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = _together(df).withColumn("_flagged", F.when(flag, value))
+    marked = scanned.withColumn("_flagged", F.when(flag, value))
     local = checkpointed(
         marked.withColumn("_local", F.last("_flagged", ignorenulls=True).over(running))
         .withColumn("_plast", F.last("_flagged", ignorenulls=True).over(_whole_partition(keys)))

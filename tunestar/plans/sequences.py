@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import ms_timestamp
+from tunestar.operators.joins import matching
+from tunestar.operators.partitions import distinct_rows, partitions_for, spread
 from tunestar.operators.sequence import carry_forward, with_previous
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import LEVEL_HISTORY, LEVEL_POINTS, PLAY_PAGE
-from tunestar.session import scratch_path
+from tunestar.session import checkpointed, scratch_path
 from tunestar.sources import raw
 
 DEFAULT_GAP_MS = 30 * 60 * 1000
@@ -42,7 +44,7 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFr
 def level_points(events: DataFrame) -> DataFrame:
     """(userId, level, ts, events): how often each listener logged a level at each moment."""
     e = events.where((F.col("userId") != "") & F.col("level").isNotNull() & F.col("ts").isNotNull())
-    return e.groupBy("userId", "level", "ts").agg(F.count(F.lit(1)).alias("events"))
+    return spread(e.select("userId", "level", "ts")).groupBy("userId", "level", "ts").agg(F.count(F.lit(1)).alias("events"))
 
 
 def level_periods(points: DataFrame) -> DataFrame:
@@ -74,9 +76,11 @@ def update_level_history(wh: Warehouse, events: DataFrame, batch: str) -> None:
     listeners in the batch are computed again.  Batches may come in any order.
     """
     wh.append(LEVEL_POINTS, level_points(events), batch)
-    touched = wh.read_batch(LEVEL_POINTS, batch).select("userId").distinct()
-    points = wh.read(LEVEL_POINTS).join(touched, "userId", "left_semi").groupBy("userId", "level", "ts").agg(
-        F.sum("events").alias("events"))
+    touched = checkpointed(wh.read_batch(LEVEL_POINTS, batch).select("userId").distinct(), "touched")
+    stored = wh.read(LEVEL_POINTS)
+    # Dealt out by all keys: after a join by listener, one with many events would stay in a single task.
+    dealt = matching(stored, touched, "userId").repartition(partitions_for(stored.count()), "userId", "level", "ts")
+    points = dealt.groupBy("userId", "level", "ts").agg(F.sum("events").alias("events"))
     others = wh.read(LEVEL_HISTORY).join(touched.withColumnRenamed("userId", "user_id"), "user_id", "left_anti")
     wh.replace(LEVEL_HISTORY, others.unionByName(user_level_history(points)))
 
@@ -99,15 +103,8 @@ def known_plays(events: DataFrame, value: str) -> DataFrame:
 
 
 def session_plays(events: DataFrame, value: str) -> DataFrame:
-    """Distinct play rows of known listeners with a non-null ``value`` column.
-
-    Rows that agree in the returned columns are told apart by a hash of the others, so that no long texts such as
-    user agents are shuffled.  The hash skips nulls, so it also covers which columns are null.
-    """
-    kept = ["userId", "sessionId", "itemInSession", "ts", value]
-    others = [F.col(c) for c in events.columns if c not in kept]
-    rest = F.xxhash64(F.lit(0), *others, *[c.isNull() for c in others])
-    return known_plays(events, value).select(*kept, rest.alias("_rest")).distinct().drop("_rest")
+    """Distinct play rows of known listeners with a non-null ``value`` column."""
+    return distinct_rows(known_plays(events, value), ["userId", "sessionId", "itemInSession", "ts", value])
 
 
 def transitions(events: DataFrame, value: str) -> DataFrame:
