@@ -64,3 +64,7 @@ def test_latest_flagged_row_of_the_same_group(spark, small_tasks):
 
 def _shuffle_sizes(df):
     return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\)", df._jdf.queryExecution().toString())]
+
+
+def test_weekly_plays_are_told_apart_in_many_tasks(spark, small_tasks):
+    assert max(_shuffle_sizes(charts.weekly_song_chart(_events(spark, 1000)))) > 50

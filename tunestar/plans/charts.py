@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import iso_week_monday, utc_date
+from tunestar.operators.partitions import distinct_rows
 from tunestar.operators.sequence import carry_forward, with_previous
 from tunestar.operators.topk import top_k_per_group
 from tunestar.schemas import PLAY_PAGE
@@ -23,8 +24,8 @@ def weekly_song_chart(events: DataFrame, k: int = 100) -> DataFrame:
 
     A song is a pair of artist and title.  Weeks start on Monday (UTC); equal plays are ordered by artist, then title.
     """
-    plays = events.where((F.col("page") == PLAY_PAGE) & F.col("artist").isNotNull() & F.col("song").isNotNull()
-                         & F.col("ts").isNotNull()).distinct()
+    plays = distinct_rows(events.where((F.col("page") == PLAY_PAGE) & F.col("artist").isNotNull() & F.col("song").isNotNull()
+                                       & F.col("ts").isNotNull()), ["ts", "artist", "song"])
     counts = plays.groupBy(iso_week_monday(utc_date("ts")).alias("week"), "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
     chart = top_k_per_group(counts, ["week"], [F.desc("plays"), F.asc("artist"), F.asc("song")], k, "position")
     history = Window.partitionBy("artist", "song").orderBy("week")   # one row per week at most
