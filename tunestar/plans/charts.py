@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import iso_week_monday, utc_date
 from tunestar.operators.partitions import distinct_rows
-from tunestar.operators.sequence import carry_forward, with_previous
+from tunestar.operators.sequence import latest_in_group
 from tunestar.operators.topk import top_k_per_group
 from tunestar.schemas import PLAY_PAGE
 from tunestar.session import checkpointed
@@ -43,15 +43,14 @@ def song_feedback(events: DataFrame) -> DataFrame:
     The log names no song in a reaction, so it goes to the latest play before it in the listener's session.
     Sessions are read in order across many tasks, so one of any length is no bottleneck.
     """
-    rows = events.where((F.col("userId") != "") & F.col("ts").isNotNull() & F.col("page").isin(PLAY_PAGE, *REACTIONS)).distinct()
+    rows = distinct_rows(events.where((F.col("userId") != "") & F.col("ts").isNotNull() & F.col("page").isin(PLAY_PAGE, *REACTIONS)),
+                         ["userId", "sessionId", "ts", "page", "itemInSession", "song", "artist"])
     is_play = F.col("page") == PLAY_PAGE
     rows = rows.select("userId", "sessionId", "ts", (~is_play).cast("int").alias("reaction"), "page",
                        *[F.when(is_play, F.col(c)).alias(c) for c in ("itemInSession", "song", "artist")])
-    ordered = with_previous(rows, ["userId", "sessionId"], ["ts", "reaction", "itemInSession", "song", "artist"], ["ts"])
-    heard = carry_forward(
-        ordered, ["userId", "sessionId"], ["ts", "reaction", "itemInSession", "song", "artist"],
-        (F.col("reaction") == 0) | F.col("prev_ts").isNull(), F.struct((F.col("reaction") == 0).alias("play"), "artist", "song"), "heard")
-    return heard.where("heard.play").groupBy(F.col("heard.artist").alias("artist"), F.col("heard.song").alias("song")).agg(
+    heard = latest_in_group(rows, ["userId", "sessionId"], ["ts", "reaction", "itemInSession", "song", "artist"],
+                            F.col("reaction") == 0, F.struct("artist", "song"), "heard")
+    return heard.where(F.col("heard").isNotNull()).groupBy(F.col("heard.artist").alias("artist"), F.col("heard.song").alias("song")).agg(
         F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
         *[F.count_if(F.col("page") == page).alias(name) for page, name in REACTIONS.items()])
 
