@@ -62,6 +62,12 @@ def test_latest_flagged_row_of_the_same_group(spark, small_tasks):
         assert r["at"] == (None if r["t"] < first else (r["t"] - 7) // 50 * 50 + 7)
 
 
+def test_many_small_groups_need_no_full_sketch_each(spark):
+    counts = approx_distinct(spark.range(3000).select((F.col("id") % 1000).alias("g"), "id"), ["g"], "id")
+    assert "ObjectHashAggregate" in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r["estimate"] for r in counts.collect()} == {3.0}
+
+
 def _shuffle_sizes(df):
     return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\)", df._jdf.queryExecution().toString())]
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rsd: float = 0.01,
                     name: str = "estimate") -> DataFrame:
-    """HyperLogLog++ distinct counts per group with relative standard error ``rsd``."""
-    return df.groupBy(*group_cols).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+    """HyperLogLog distinct counts per group with relative standard error ``rsd``.
+
+    The sketch of a group grows with its number of values up to a fixed size, so many small groups take little memory.
+    """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    sketch = F.hll_sketch_agg(value, size)
+    return df.groupBy(*group_cols).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float, name: str = "estimate") -> DataFrame:
