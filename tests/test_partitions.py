@@ -74,3 +74,7 @@ def _shuffle_sizes(df):
 
 def test_weekly_plays_are_told_apart_in_many_tasks(spark, small_tasks):
     assert max(_shuffle_sizes(charts.weekly_song_chart(_events(spark, 1000)))) > 50
+
+
+def test_songs_playing_at_once_are_summed_in_many_tasks(spark, small_tasks):
+    assert max(_shuffle_sizes(activity.peak_concurrent_plays(_events(spark, 1000)))) > 50

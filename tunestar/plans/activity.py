@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import MS_PER_DAY, iso_dow, iso_week_monday, ms_timestamp, utc_date, utc_hour
 from tunestar.operators.joins import join_per_key
+from tunestar.operators.partitions import distinct_rows, partitions_for
 from tunestar.operators.topk import top_k, top_k_per_group
 from tunestar.schemas import PLAY_PAGE
 from tunestar.session import checkpointed, scratch_path
@@ -77,7 +78,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     playing, summed per millisecond; a day starts with those still playing at midnight.  Running sums go over the
     minutes of a day and then within each minute, so no task gets more than a minute's 60,000 milliseconds.
     """
-    p = plays(events).distinct().select("ts", F.col("length").try_cast("decimal(38,5)").alias("length")).where(
+    p = distinct_rows(plays(events), ["ts", "length"]).select("ts", F.col("length").try_cast("decimal(38,5)").alias("length")).where(
         (F.col("length") > 0) & (F.col("length") <= F.lit("9999.99999").cast("decimal(9,5)")))
     spans = p.select("ts", (F.col("ts") + F.ceil(F.col("length") * 1000)).cast("bigint").alias("end"))
     midnight = ((F.floor(F.col("ts") / F.lit(MS_PER_DAY)) + 1) * MS_PER_DAY).cast("bigint")
@@ -90,12 +91,13 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         F.when(F.col("end") == midnight, F.slice(today, 1, 1)).when(F.col("end") > midnight, both_days).otherwise(today)
     ).alias("c")).select("c.*")
     minute = F.floor(F.col("ms") / F.lit(60_000))
-    net = checkpointed(changes.groupBy("ms").agg(F.sum("change").alias("change")).withColumn("minute", minute), "changes")
+    # A play makes two changes, and a third one if it goes on at midnight.
+    net = checkpointed(changes.repartition(partitions_for(2 * plays(events).count()), "ms").groupBy("ms").agg(F.sum("change").alias("change")).withColumn("minute", minute), "changes")
     day = F.floor(F.col("minute") / F.lit(1440))
     earlier = Window.partitionBy(day).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     at_start = net.groupBy("minute").agg(F.sum("change").alias("change")).select(
         "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
-    running = net.join(at_start, "minute").select("ms", (F.col("before") + F.sum("change").over(
+    running = net.repartition(partitions_for(net.count()), "minute").join(at_start, "minute").select("ms", (F.col("before") + F.sum("change").over(
         Window.partitionBy("minute").orderBy("ms"))).alias("playing"))
     best = running.groupBy(utc_date("ms").alias("day")).agg(F.max(F.struct("playing", (-F.col("ms")).alias("ms"))).alias("b"))
     return best.select("day", F.col("b.playing").alias("peak_plays"), ms_timestamp(-F.col("b.ms")).alias("peak_at"))
