@@ -36,7 +36,7 @@ def _largest_task(df):
 
 
 @pytest.mark.parametrize("grouped", [
-    sequences.level_points, lambda e: sequences.session_plays(e, "song")])
+    activity.dedupe_log_events, sequences.level_points, lambda e: sequences.session_plays(e, "song")])
 def test_more_rows_make_more_tasks(spark, small_tasks, grouped):
     rows = grouped(_events(spark, 2000))
     assert rows.count() == 2000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import MS_PER_DAY, iso_dow, iso_week_monday, ms_timestamp, utc_date, utc_hour
 from tunestar.operators.joins import join_per_key
-from tunestar.operators.partitions import distinct_rows, partitions_for
+from tunestar.operators.partitions import distinct_rows, partitions_for, spread
 from tunestar.operators.topk import top_k, top_k_per_group
 from tunestar.schemas import PLAY_PAGE
 from tunestar.session import checkpointed, scratch_path
@@ -298,7 +298,7 @@ def late_events(events: DataFrame) -> DataFrame:
 
 def dedupe_log_events(events: DataFrame) -> DataFrame:
     """One row per distinct log row (all columns, nulls equal) with its number of copies."""
-    return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return spread(events).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # Jobs over the input folder.
