@@ -78,3 +78,13 @@ def test_weekly_plays_are_told_apart_in_many_tasks(spark, small_tasks):
 
 def test_songs_playing_at_once_are_summed_in_many_tasks(spark, small_tasks):
     assert max(_shuffle_sizes(activity.peak_concurrent_plays(_events(spark, 1000)))) > 50
+
+
+def test_years_of_plays_are_looked_up_in_many_tasks(spark, small_tasks):
+    fact = spark.range(1000).select(F.lit("1").alias("user_id"), F.lit("A").alias("artist_id"), F.timestamp_seconds("id").alias("start_time"))
+    time = fact.select("start_time", F.lit(1970).alias("year"))
+    artists = spark.createDataFrame([("A", "Artist")], "artist_id string, name string")
+    users = spark.createDataFrame([("1", "F"), ("1", "F")], "user_id string, gender string")
+    top = reports.top_artists_per_gender_year(fact, artists, time, users)
+    assert [tuple(r) for r in top.collect()] == [("F", 1, "Artist", 1970, 2000)]
+    assert max(_shuffle_sizes(top)) > 50
