@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators.joins import matching
+from tunestar.operators.partitions import partitions_for
 from tunestar.plans import pipeline
 from tunestar.plans.star_jobs import built_warehouse
 from tunestar.plans.warehouse import Warehouse
@@ -51,11 +53,10 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame | None = None) -> DataFr
     before = _row_counts(wh)
     ids = checkpointed((cancelled_listeners(wh.read(EVENTS_STAGING)) if listeners is None else listeners)
                        .select("user_id").distinct(), "listeners")
-    wh.replace(SONGPLAYS, wh.with_batches(SONGPLAYS).join(ids, "user_id", "left_anti"))
+    wh.replace(SONGPLAYS, matching(wh.with_batches(SONGPLAYS), ids, "user_id", wanted=False))
     wh.replace(TIME, wh.with_batches(TIME).join(wh.read(SONGPLAYS).select("start_time").distinct(), "start_time", "left_semi"))
-    wh.replace(USERS, wh.with_batches(USERS).join(ids, "user_id", "left_anti"))
-    events = wh.with_batches(EVENTS_STAGING)
-    wh.replace(EVENTS_STAGING, events.join(ids, events["userId"] == ids["user_id"], "left_anti"))
+    wh.replace(USERS, matching(wh.with_batches(USERS), ids, "user_id", wanted=False))
+    wh.replace(EVENTS_STAGING, matching(wh.with_batches(EVENTS_STAGING), ids.withColumnRenamed("user_id", "userId"), "userId", wanted=False))
     after = _row_counts(wh)
     return wh.spark.createDataFrame([(s.name, before[s.name] - after[s.name], after[s.name]) for s in ALL_TABLES],
                                     "table_name string, rows_removed bigint, rows_left bigint")
@@ -72,11 +73,12 @@ def export_listeners(wh: Warehouse, path: str, listeners: DataFrame | None = Non
     parts = []
     for spec, key in ((EVENTS_STAGING, "userId"), (SONGPLAYS, "user_id"), (USERS, "user_id")):
         record = F.to_json(F.struct(*spec.names), {"ignoreNullFields": "false", "timeZone": "UTC"})
-        rows = wh.read(spec).select(F.col(key).alias("user_id"), F.lit(spec.name).alias("table_name"), record.alias("record"))
-        parts.append(rows.join(ids, "user_id", "left_semi"))
+        rows = matching(wh.read(spec), ids.withColumnRenamed("user_id", key), key)   # before any row becomes text
+        parts.append(rows.select(F.col(key).alias("user_id"), F.lit(spec.name).alias("table_name"), record.alias("record")))
     records = parts[0].union(parts[1]).union(parts[2])
-    # Few files for each listener, written by several tasks where there is much.
-    dealt = records.repartition("user_id", F.pmod(F.xxhash64("record"), F.lit(4)))
+    # One file for most listeners; those with many records are split over several tasks.
+    tasks = max(wh.spark.sparkContext.defaultParallelism, partitions_for(records.count()))
+    dealt = records.repartitionByRange(tasks, "user_id", F.xxhash64("record"))
     dealt.write.partitionBy("user_id").parquet(path)
     return wh.spark.read.schema("user_id string, table_name string, record string").parquet(path).select(
         "user_id", "table_name", "record")
