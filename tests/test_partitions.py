@@ -43,6 +43,13 @@ def test_more_rows_make_more_tasks(spark, small_tasks, grouped):
     assert _largest_task(rows) <= 60   # 250 with the session's 8 partitions
 
 
+def test_dense_ids_sort_ranges_of_bounded_size(spark, small_tasks):
+    numbered = assign_dense_ids(spark.range(2000).withColumnRenamed("id", "v"), "n", order_by=["v"])
+    assert numbered.rows.where("n = v").count() == 2000
+    assert _largest_task(numbered.source) <= 60
+    numbered.release()
+
+
 def test_level_history_of_one_listener(spark, scratch, small_tasks):
     wh = Warehouse(spark, f"{scratch}/levels")
     events = _events(spark, 300).withColumn("level", F.when(F.col("ts") < 100, "free").otherwise("paid"))
@@ -51,6 +58,14 @@ def test_level_history_of_one_listener(spark, scratch, small_tasks):
     assert sorted((r["level"], r["events"]) for r in wh.read(LEVEL_HISTORY).collect()) == [("free", 200), ("paid", 400)]
 
 
+def test_a_busy_month_is_written_by_many_tasks(spark, scratch, small_tasks):
+    start = dt.datetime(2024, 11, 3)
+    fact = spark.range(1000).select(F.col("id").alias("songplay_id"), F.lit(start).alias("start_time"))
+    got = dimensions.write_songplays_partitioned(fact.coalesce(1), f"{scratch}/months").collect()
+    assert [tuple(r) for r in got] == [(2024, 11, 1000)]
+    assert len(spark.read.parquet(f"{scratch}/months").inputFiles()) > 20
+
+
 def test_latest_flagged_row_of_the_same_group(spark, small_tasks):
     """Groups of any length over many partitions, and groups that begin without a flagged row."""
     rows = [(g, t, t % 50 == 7) for g in ("a", "b", "c") for t in range(0 if g != "b" else 8, 130)]

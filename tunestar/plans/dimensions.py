@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestar.functions.timeparts import ms_timestamp, timestamp_date
+from tunestar.operators.partitions import partitions_for
 from tunestar.operators.star import artist_rows, conform, song_rows
 from tunestar.plans import pipeline
 from tunestar.plans.star_jobs import fresh_warehouse, staged_warehouse
@@ -81,7 +82,9 @@ def write_staging_layout(wh: Warehouse, events: DataFrame, docs: DataFrame) -> D
 def write_songplays_partitioned(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact under year=/month= folders of start_time (UTC); return rows per folder."""
     day = timestamp_date("start_time")
-    fact.withColumn("year", F.year(day)).withColumn("month", F.month(day)).write.partitionBy(
+    # Ranges of time: a task writes to few folders, and a busy month is split over many tasks.
+    dealt = fact.repartitionByRange(partitions_for(fact.count()), "start_time", "songplay_id")
+    dealt.withColumn("year", F.year(day)).withColumn("month", F.month(day)).write.partitionBy(
         "year", "month").parquet(path)
     stored = fact.sparkSession.read.parquet(path)
     return stored.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
