@@ -58,6 +58,14 @@ def test_level_history_of_one_listener(spark, scratch, small_tasks):
     assert sorted((r["level"], r["events"]) for r in wh.read(LEVEL_HISTORY).collect()) == [("free", 200), ("paid", 400)]
 
 
+def test_a_hot_bucket_is_written_by_many_tasks(spark, scratch, small_tasks):
+    wh = Warehouse(spark, f"{scratch}/layout", layout=True, buckets=4)
+    same_song = _events(spark, 1000).withColumn("song", F.lit("Song"))
+    laid_out = wh._laid_out(same_song.select(*EVENTS_STAGING.names), EVENTS_STAGING)
+    assert laid_out.count() == 2000
+    assert _largest_task(laid_out) <= 120
+
+
 def test_a_busy_month_is_written_by_many_tasks(spark, scratch, small_tasks):
     start = dt.datetime(2024, 11, 3)
     fact = spark.range(1000).select(F.col("id").alias("songplay_id"), F.lit(start).alias("start_time"))
