@@ -111,3 +111,10 @@ def test_years_of_plays_are_looked_up_in_many_tasks(spark, small_tasks):
     top = reports.top_artists_per_gender_year(fact, artists, time, users)
     assert [tuple(r) for r in top.collect()] == [("F", 1, "Artist", 1970, 2000)]
     assert max(_shuffle_sizes(top)) > 50
+
+
+def test_ranks_are_computed_in_many_tasks(spark, small_tasks):
+    edges = spark.range(1000).select(F.col("id").alias("src"), ((F.col("id") + 1) % 1000).alias("dst"), F.lit(1.0).alias("weight"))
+    ranks = graph.pagerank(edges.select(F.col("src").alias("node")), edges, tol=10)
+    assert max(_shuffle_sizes(ranks)) > 50
+    assert {round(r["rank"], 9) for r in ranks.collect()} == {0.001}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.operators.components import connected_components
+from tunestar.operators.partitions import partitions_for
 from tunestar.session import checkpointed
 
 CHECKPOINT_EVERY = 5
@@ -34,8 +35,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    edges = checkpointed(edges, "edges")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions_for(edges.count()))
     share = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
     share = share.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
