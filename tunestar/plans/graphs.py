@@ -10,6 +10,7 @@ from tunestar.operators.components import connected_components
 from tunestar.operators.graph import bipartite_components, pagerank
 from tunestar.plans.sequences import known_plays, transitions
 from tunestar.schemas import PLAY_PAGE
+from tunestar.session import checkpointed
 from tunestar.sources import raw
 
 
@@ -47,14 +48,18 @@ def artist_communities(events: DataFrame) -> DataFrame:
     split into chains of mutually close artists.  Artists without
     transitions form their own community.
     """
-    e = artist_transition_edges(events)
-    both = e.select(F.col("src").alias("a"), F.col("dst").alias("b"), "weight").unionByName(
-        e.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
-    ).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-    totals = both.groupBy("a").agg(F.sum("weight").alias("total"))
-    scored = both.join(totals, "a").join(totals.select(F.col("a").alias("b"), F.col("total").alias("b_total")), "b")
-    affinity = F.col("weight") / F.sqrt(F.col("total") * F.col("b_total"))
-    strongest = scored.groupBy("a").agg(F.min_by("b", F.struct(-affinity, F.col("b"))).alias("b"))
+    # Each pair of artists is counted, stored and scored once, not once for each direction.
+    t = transitions(events, "artist").where(F.col("from_value") != F.col("to_value"))
+    pairs = checkpointed(
+        t.groupBy(F.least("from_value", "to_value").alias("a"), F.greatest("from_value", "to_value").alias("b"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight")), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("a"), "weight")
+    totals = checkpointed(ends.groupBy("a").agg(F.sum("weight").alias("total")), "totals")
+    scored = pairs.join(totals, "a").join(totals.select(F.col("a").alias("b"), F.col("total").alias("b_total")), "b").select(
+        "a", "b", (F.col("weight") / F.sqrt(F.col("total") * F.col("b_total"))).alias("affinity"))
+    affinity = F.col("affinity")
+    strongest = scored.select(F.explode(F.array(F.struct("a", "b", "affinity"), F.struct(
+        F.col("b").alias("a"), F.col("a").alias("b"), "affinity"))).alias("link")).select("link.*").groupBy("a").agg(F.min_by("b", F.struct(-affinity, F.col("b"))).alias("b"))
     components = connected_components(strongest.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     nodes = known_plays(events, "artist").select(F.col("artist").alias("node")).distinct()
     labels = nodes.join(components, "node", "left").select(
