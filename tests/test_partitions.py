@@ -118,3 +118,17 @@ def test_ranks_are_computed_in_many_tasks(spark, small_tasks):
     ranks = graph.pagerank(edges.select(F.col("src").alias("node")), edges, tol=10)
     assert max(_shuffle_sizes(ranks)) > 50
     assert {round(r["rank"], 9) for r in ranks.collect()} == {0.001}
+
+
+def test_rows_are_not_shuffled_to_look_up_a_small_list(spark):
+    rows = spark.range(100).select((F.col("id") % 10).cast("string").alias("k"), "id")
+    listed = spark.createDataFrame([("3",), ("4",)], "k string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for wanted, n in ((True, 20), (False, 80)):
+            found = joins.matching(rows, listed, "k", wanted)
+            assert found.count() == n
+            assert not _shuffle_sizes(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
