@@ -207,3 +207,18 @@ def test_one_large_log_file_is_read_by_many_tasks(spark, scratch):
     for name, part in (("large.json", lines), ("small.json", lines[:3]), ("none.json", [])):
         rows = sorted((r["line_no"], r["text"]) for r in found if r["path"].endswith(name))
         assert rows == [(i, line.rstrip("\r")) for i, line in enumerate(part, 1)]
+
+
+def test_lines_of_a_file_are_numbered_without_a_shuffle(spark, scratch):
+    # Made-up log lines.
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a.json", "w") as f:
+        f.write("{}\n" * 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = raw.read_log_files(spark, f"{scratch}/logs")
+        assert sorted(r["line_no"] for r in lines.collect()) == list(range(1, 101))
+        assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
