@@ -2,6 +2,7 @@ import json
 import os
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tunestar.plans import raw_run, star_jobs, storage
@@ -43,6 +44,22 @@ def test_erased_listeners_leave_no_trace(spark, sf_small):
     assert all(r["rows_removed"] == 0 for r in again.collect())
 
 
+def test_a_table_is_rewritten_without_sorting_its_rows(spark, scratch, monkeypatch):
+    wh = star_jobs.Warehouse(spark, scratch)
+    for batch in ("a", "b"):
+        wh.append(USERS, spark.createDataFrame([(batch, "Ada", None, None, None)], USERS.struct), batch)
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def explained(writer, name):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=writer._df).first()[0])
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    wh.replace(USERS, wh.with_batches(USERS))
+    assert "Insert" in plans[0] and "Sort" not in plans[0]
+    assert sorted((r["user_id"], r["batch"]) for r in wh.with_batches(USERS).collect()) == [("a", "a"), ("b", "b")]
+
+
 def test_profile_counts_every_stored_column(spark, odd_dir):
     wh = star_jobs.built_warehouse(spark, odd_dir, "profile-test")
     wh.reset(USERS)
