@@ -60,6 +60,15 @@ def test_a_table_is_rewritten_without_sorting_its_rows(spark, scratch, monkeypat
     assert sorted((r["user_id"], r["batch"]) for r in wh.with_batches(USERS).collect()) == [("a", "a"), ("b", "b")]
 
 
+def test_profile_reads_each_column_alone(spark, scratch):
+    wh = star_jobs.Warehouse(spark, scratch)
+    wh.append(USERS, spark.createDataFrame([("1", "Ada", None, None, None)] * 2, USERS.struct))
+    profile = storage.profile_tables(wh)
+    found = {r["column_name"]: (r["row_count"], r["null_count"], r["distinct_values"]) for r in profile.collect() if r["table_name"] == "users"}
+    assert found["user_id"] == (2, 0, 1) and found["gender"] == (2, 2, 0)
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()   # no row for each value
+
+
 def test_profile_counts_every_stored_column(spark, odd_dir):
     wh = star_jobs.built_warehouse(spark, odd_dir, "profile-test")
     wh.reset(USERS)

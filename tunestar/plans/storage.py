@@ -87,23 +87,21 @@ def export_listeners(wh: Warehouse, path: str, listeners: DataFrame | None = Non
 def profile_tables(wh: Warehouse) -> DataFrame:
     """Rows, nulls and distinct values of every column of the seven tables, with its declared type.
 
-    The tables are read by their names in the catalog, as any other session would.  Equal values are counted together before
-    they are sent, so a column with one value costs no more than others.
+    The tables are read by their names in the catalog, as any other session would.  Each column is read alone and its equal values
+    are counted together before they are sent, so a column with one value costs no more than others.
     """
     spark, parts, declared = wh.spark, [], []
     for spec in ALL_TABLES:
         wh.create(spec)
         types = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE {wh.name(spec)}").collect() if r["col_name"] in spec.names}
-        declared += [(spec.name, name, i, types[name]) for i, name in enumerate(spec.names, 1)]
-        values = [F.unix_micros(c.name) if c.dtype.typeName() == "timestamp" else F.col(c.name) for c in spec.columns]
-        parts.append(spark.table(wh.name(spec)).select(F.lit(spec.name).alias("table_name"), F.posexplode(
-            F.array(*[v.cast("string") for v in values])).alias("at", "value")))
-    counts = reduce(DataFrame.union, parts).groupBy("table_name", "at", "value").agg(F.count(F.lit(1)).alias("n"))
-    found = counts.groupBy("table_name", (F.col("at") + 1).alias("position")).agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_values"))
+        for i, name in enumerate(spec.names, 1):
+            declared.append((spec.name, name, i, types[name]))
+            counts = spark.table(wh.name(spec)).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(counts.agg(
+                F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+                F.count("value").alias("distinct_values")).select(F.lit(spec.name).alias("table_name"), F.lit(i).alias("position"), "*"))
     columns = spark.createDataFrame(declared, "table_name string, column_name string, position int, data_type string")
-    return columns.join(found, ["table_name", "position"], "left").select(
+    return columns.join(reduce(DataFrame.union, parts), ["table_name", "position"]).select(
         "table_name", "column_name", "position", "data_type",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_values")])
 
