@@ -1,10 +1,11 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunestar.operators.joins import hot_keys, join_per_key, skew_split_join, with_possible_partner
-from tunestar.operators.star import songplay_rows, title_matches
-from tunestar.schemas import SONGS_STAGING
+from tunestar.operators.star import counted_documents, songplay_rows, title_matches
+from tunestar.schemas import EVENTS_STAGING, SONGS_STAGING
 from tunestar.operators.star import conform
 
 
@@ -59,3 +60,13 @@ def test_events_without_a_catalog_title_are_dropped_before_the_shuffle(spark):
     joined = title_matches(events, songs, max_broadcast_bytes=0)
     assert sorted(r["song_id"] for r in joined.collect()) == ["S7", "S8"]
     assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_a_catalog_loaded_twice_is_matched_once(spark, max_bytes):
+    events = conform(spark.createDataFrame([("Harbor", 1000, "1", 5)], "song string, ts long, userId string, sessionId int"), EVENTS_STAGING)
+    songs = conform(spark.createDataFrame([("Harbor", "S1", "A1"), ("Harbor", "S2", "A1"), (None, "S3", "A1")],
+                                          "title string, song_id string, artist_id string"), SONGS_STAGING)
+    matched = songplay_rows(events, counted_documents(songs.union(songs)), max_bytes)
+    assert sorted((r["song_id"], r["copies"]) for r in matched.collect()) == [("S1", 2), ("S2", 2)]
+    assert songplay_rows(events, songs.union(songs), max_bytes).count() == 4

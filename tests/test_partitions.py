@@ -50,6 +50,26 @@ def test_dense_ids_sort_ranges_of_bounded_size(spark, small_tasks):
     numbered.release()
 
 
+def test_ordered_ids_need_no_kept_copy_of_the_sorted_rows(spark, small_tasks):
+    rows = spark.range(2000).select(F.when(F.col("id") >= 5, F.timestamp_seconds("id")).alias("at"), "id")
+    numbered = assign_dense_ids(rows, "n", 10, ["at", "id"])
+    assert not numbered.source.is_cached
+    assert numbered.count == numbered.rows.where("n = id + 10").count() == 2000
+
+
+@pytest.mark.parametrize("first", ["id div 100", "1", "'one'", "cast(if(id < 1000, 'NaN', null) as double)"])
+def test_copies_are_sorted_as_one_row_and_numbered_one_by_one(spark, small_tasks, first):
+    """The first column divides the rows, or one of its values holds too many, or it is a text."""
+    rows = spark.range(2000).select(F.expr(first).alias("k"), "id", (F.col("id") % 3 + 1).alias("times"))
+    numbered = assign_dense_ids(rows, "n", 7, ["k", "id"], copies="times")
+    got = numbered.rows.orderBy(F.col("k").asc_nulls_first(), "id", "n").collect()
+    assert numbered.rows.columns == ["n", "k", "id"]
+    assert [r["n"] for r in got] == list(range(7, 7 + numbered.count))
+    assert sorted(r["id"] for r in got) == [i for i in range(2000) for _ in range(i % 3 + 1)]
+    assert _largest_task(numbered.source) <= 160
+    numbered.release()
+
+
 def test_level_history_of_one_listener(spark, scratch, small_tasks):
     wh = Warehouse(spark, f"{scratch}/levels")
     events = _events(spark, 300).withColumn("level", F.when(F.col("ts") < 100, "free").otherwise("paid"))
